@@ -24,7 +24,7 @@ from flashframe.sources.tables import FACT_CELL_KEY, FACT_COLUMNS, read_table
 PAGES = ("Lower", "Middle", "Upper", "Top")
 RETENTION_GRID = (0, 480, 3)  # DR from 0 to 480 in steps of 3
 FACT_ORDER = ("measured_at", "loaded_at", "DR", "WECyc", "Block", "WL", "String", "Page", "FBC")
-_FACT_ORDER_SQL = ", ".join(FACT_ORDER)
+_FACT_ORDER_LIST = ", ".join(FACT_ORDER)
 
 
 def _facts(spark: SparkSession, d: str) -> DataFrame:
@@ -108,7 +108,7 @@ FROM a FULL JOIN b ON a.Block = b.Block AND a.WL = b.WL AND a.String = b.String
 # --- joins with the device list ------------------------------------------
 
 _JOINED = ("Uid", "DR", "WECyc", "Page", "Block", "WL", "String", "FBC", "measured_at", "lot", "product", "wafer")
-_JOINED_SQL = "f.Uid, f.DR, f.WECyc, f.Page, f.Block, f.WL, f.String, f.FBC, f.measured_at, d.lot, d.product, d.wafer"
+_JOINED_SELECT = "f.Uid, f.DR, f.WECyc, f.Page, f.Block, f.WL, f.String, f.FBC, f.measured_at, d.lot, d.product, d.wafer"
 
 
 def _device_cols(spark: SparkSession, d: str) -> DataFrame:
@@ -123,7 +123,7 @@ def join_inner(spark: SparkSession, d: str) -> DataFrame:
     return j.select(*_JOINED)
 
 
-JOIN_INNER_SQL = f"SELECT {_JOINED_SQL} FROM fbc_facts f JOIN devices d ON d.uid = f.Uid"
+JOIN_INNER_SQL = f"SELECT {_JOINED_SELECT} FROM fbc_facts f JOIN devices d ON d.uid = f.Uid"
 
 
 def join_left(spark: SparkSession, d: str) -> DataFrame:
@@ -132,7 +132,7 @@ def join_left(spark: SparkSession, d: str) -> DataFrame:
     return j.select(*_JOINED)
 
 
-JOIN_LEFT_SQL = f"SELECT {_JOINED_SQL} FROM fbc_facts f LEFT JOIN devices d ON d.uid = f.Uid"
+JOIN_LEFT_SQL = f"SELECT {_JOINED_SELECT} FROM fbc_facts f LEFT JOIN devices d ON d.uid = f.Uid"
 
 
 def join_right(spark: SparkSession, d: str) -> DataFrame:
@@ -141,7 +141,7 @@ def join_right(spark: SparkSession, d: str) -> DataFrame:
     return j.select(F.col("dev_uid").alias("uid"), *_JOINED[1:])
 
 
-JOIN_RIGHT_SQL = f"SELECT d.uid, {_JOINED_SQL.split(', ', 1)[1]} FROM fbc_facts f RIGHT JOIN devices d ON d.uid = f.Uid"
+JOIN_RIGHT_SQL = f"SELECT d.uid, {_JOINED_SELECT.split(', ', 1)[1]} FROM fbc_facts f RIGHT JOIN devices d ON d.uid = f.Uid"
 
 
 def join_full(spark: SparkSession, d: str) -> DataFrame:
@@ -150,7 +150,7 @@ def join_full(spark: SparkSession, d: str) -> DataFrame:
     return j.select("Uid", F.col("dev_uid").alias("uid"), *_JOINED[1:])
 
 
-JOIN_FULL_SQL = f"SELECT f.Uid, d.uid, {_JOINED_SQL.split(', ', 1)[1]} FROM fbc_facts f FULL JOIN devices d ON d.uid = f.Uid"
+JOIN_FULL_SQL = f"SELECT f.Uid, d.uid, {_JOINED_SELECT.split(', ', 1)[1]} FROM fbc_facts f FULL JOIN devices d ON d.uid = f.Uid"
 
 
 def fbc_lot_summary(spark: SparkSession, d: str) -> DataFrame:
@@ -443,7 +443,7 @@ def moving_average(spark: SparkSession, d: str) -> DataFrame:
 
 
 MOVING_AVERAGE_SQL = f"""
-SELECT {", ".join(_MA_COLS)}, avg(FBC) OVER (PARTITION BY Uid ORDER BY {_FACT_ORDER_SQL}
+SELECT {", ".join(_MA_COLS)}, avg(FBC) OVER (PARTITION BY Uid ORDER BY {_FACT_ORDER_LIST}
   ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS avg_fbc FROM fbc_facts
 """
 
@@ -455,7 +455,7 @@ def interpolate_linear(spark: SparkSession, d: str) -> DataFrame:
 
 
 INTERPOLATE_LINEAR_SQL = f"""
-WITH p AS (SELECT *, row_number() OVER (PARTITION BY Uid ORDER BY {_FACT_ORDER_SQL}) AS p FROM fbc_facts),
+WITH p AS (SELECT *, row_number() OVER (PARTITION BY Uid ORDER BY {_FACT_ORDER_LIST}) AS p FROM fbc_facts),
 w AS (SELECT *,
   last_value(CASE WHEN FBC IS NOT NULL THEN p END IGNORE NULLS) OVER (PARTITION BY Uid ORDER BY p ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS p0,
   last_value(FBC IGNORE NULLS) OVER (PARTITION BY Uid ORDER BY p ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS v0,

@@ -17,7 +17,7 @@ from flashframe.sweep.layout import QLC, TLC
 from flashframe.sweep.variants import relabel_in_set as relabel
 
 IDS = ("file_id", "Unit", "seg", "shiftIndex")
-_IDS_SQL = ", ".join(IDS)
+_IDS_LIST = ", ".join(IDS)
 
 
 def _tlc(spark: SparkSession, d: str) -> DataFrame:
@@ -35,7 +35,7 @@ def unpivot(spark: SparkSession, d: str) -> DataFrame:
 
 
 UNPIVOT_SQL = " UNION ALL ".join(
-    f"SELECT {_IDS_SQL}, '{x}' AS level, shift{x} AS shift, fbc{x} AS fbc FROM tlc_rows "
+    f"SELECT {_IDS_LIST}, '{x}' AS level, shift{x} AS shift, fbc{x} AS fbc FROM tlc_rows "
     f"WHERE shift{x} IS NOT NULL OR fbc{x} IS NOT NULL"
     for x in TLC.levels
 )
@@ -45,21 +45,21 @@ def col_add(spark: SparkSession, d: str) -> DataFrame:
     return _tlc(spark, d).select(*IDS, (F.col("fbcA") + F.col("fbcC")).alias("sum_ac"))
 
 
-COL_ADD_SQL = f"SELECT {_IDS_SQL}, fbcA + fbcC AS sum_ac FROM tlc_rows"
+COL_ADD_SQL = f"SELECT {_IDS_LIST}, fbcA + fbcC AS sum_ac FROM tlc_rows"
 
 
 def col_subtract(spark: SparkSession, d: str) -> DataFrame:
     return _tlc(spark, d).select(*IDS, (F.col("fbcB") - F.col("fbcE")).alias("diff_be"))
 
 
-COL_SUBTRACT_SQL = f"SELECT {_IDS_SQL}, fbcB - fbcE AS diff_be FROM tlc_rows"
+COL_SUBTRACT_SQL = f"SELECT {_IDS_LIST}, fbcB - fbcE AS diff_be FROM tlc_rows"
 
 
 def col_multiply(spark: SparkSession, d: str) -> DataFrame:
     return _tlc(spark, d).select(*IDS, (F.col("shiftA") * F.col("fbcA")).cast("long").alias("prod_a"))
 
 
-COL_MULTIPLY_SQL = f"SELECT {_IDS_SQL}, shiftA * fbcA AS prod_a FROM tlc_rows"
+COL_MULTIPLY_SQL = f"SELECT {_IDS_LIST}, shiftA * fbcA AS prod_a FROM tlc_rows"
 
 
 def col_divide(spark: SparkSession, d: str) -> DataFrame:
@@ -67,14 +67,14 @@ def col_divide(spark: SparkSession, d: str) -> DataFrame:
     return _tlc(spark, d).select(*IDS, safe_divide(F.col("fbcA"), F.col("fbcB")).alias("ratio_ab"))
 
 
-COL_DIVIDE_SQL = f"SELECT {_IDS_SQL}, CAST(fbcA AS DOUBLE) / NULLIF(fbcB, 0) AS ratio_ab FROM tlc_rows"
+COL_DIVIDE_SQL = f"SELECT {_IDS_LIST}, CAST(fbcA AS DOUBLE) / NULLIF(fbcB, 0) AS ratio_ab FROM tlc_rows"
 
 
 def col_abs(spark: SparkSession, d: str) -> DataFrame:
     return _tlc(spark, d).select(*IDS, *[F.abs(F.col(TLC.shift(x))).alias(f"abs_shift{x}") for x in TLC.levels])
 
 
-COL_ABS_SQL = f"SELECT {_IDS_SQL}, " + ", ".join(f"abs(shift{x}) AS abs_shift{x}" for x in TLC.levels) + " FROM tlc_rows"
+COL_ABS_SQL = f"SELECT {_IDS_LIST}, " + ", ".join(f"abs(shift{x}) AS abs_shift{x}" for x in TLC.levels) + " FROM tlc_rows"
 
 
 def floor_div_mod(spark: SparkSession, d: str) -> DataFrame:
@@ -127,7 +127,7 @@ def flag_cells(spark: SparkSession, d: str) -> DataFrame:
     return _tlc(spark, d).select(*IDS, *table.flag_cells(cols, [f"flag{x}" for x in TLC.levels]))
 
 
-FLAG_CELLS_SQL = f"SELECT {_IDS_SQL}, " + ", ".join(
+FLAG_CELLS_SQL = f"SELECT {_IDS_LIST}, " + ", ".join(
     f"CASE WHEN shift{x} < 0 THEN 'red' ELSE 'black' END AS flag{x}" for x in TLC.levels
 ) + " FROM tlc_rows"
 
@@ -175,7 +175,7 @@ def relabel_in_set(spark: SparkSession, d: str) -> DataFrame:
     return read_table(spark, d, "qlc_rows").select(*IDS, relabel(F.col("seg")).alias("Page"))
 
 
-RELABEL_IN_SET_SQL = f"SELECT {_IDS_SQL}, CASE WHEN seg IN (1, 2, 3) THEN 'Top' WHEN seg = 0 THEN 'Lower' ELSE 'Top' END AS Page FROM qlc_rows"
+RELABEL_IN_SET_SQL = f"SELECT {_IDS_LIST}, CASE WHEN seg IN (1, 2, 3) THEN 'Top' WHEN seg = 0 THEN 'Lower' ELSE 'Top' END AS Page FROM qlc_rows"
 
 
 def _row_total(rows: pd.DataFrame) -> pd.Series:
@@ -190,7 +190,7 @@ def apply_row(spark: SparkSession, d: str) -> DataFrame:
 
 
 APPLY_ROW_SQL = f"""
-SELECT {_IDS_SQL}, CAST(list_sum(list_filter([{", ".join(TLC.fbc_columns)}], lambda c: c IS NOT NULL)) AS BIGINT) AS fbc_total
+SELECT {_IDS_LIST}, CAST(list_sum(list_filter([{", ".join(TLC.fbc_columns)}], lambda c: c IS NOT NULL)) AS BIGINT) AS fbc_total
 FROM tlc_rows
 """
 
