@@ -6,6 +6,12 @@ job.  :func:`running_total` first sums rows per (key, order value) (partial
 aggregation merges repeats before any shuffle), then splits each key into
 time buckets: per-bucket totals give each bucket's carry-in, and the running
 sum inside a bucket is a window over (key, bucket).
+
+The positional windows (:func:`trailing_mean`, :func:`interpolate_by_position`)
+number the whole table in (key, order) without a single-task window, cut the
+positions into fixed-size buckets and work per (bucket, key); what a frame
+needs from a neighbouring bucket travels as a few context rows or through a
+small per-bucket summary.
 """
 
 from __future__ import annotations
@@ -15,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flashframe.operators import ordering
+
 
 def day_bucket(c: Column) -> Column:
     return F.to_date(c)
@@ -62,45 +70,107 @@ def running_total(
     return df.join(totals, [*keys, order_col], "left")
 
 
+# Rows per position bucket in the positional windows below: a hot key is cut
+# into buckets of this many rows, and each bucket is one window partition.
+BUCKET_ROWS = 1 << 20
+
+
+def _position_buckets(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket_rows: int
+) -> DataFrame:
+    """Add ``_pos`` (row position over the whole table in (keys, order)) and
+    ``_b`` (``_pos`` div ``bucket_rows``).
+
+    Rows of one key get consecutive positions, so differences of ``_pos``
+    within a key equal differences of the key's own row numbers; numbering
+    the whole table avoids a window that holds a key in one task.
+    """
+    key_order = [F.col(k).asc_nulls_last() for k in keys]
+    numbered = ordering.number_rows(df, [*key_order, *order], "_pos")
+    return numbered.withColumn("_b", F.expr(f"_pos div {int(bucket_rows)}"))
+
+
 def trailing_mean(
-    df: DataFrame, keys: Sequence[str], order: Sequence[Column], value_col: str, n: int, out_col: str
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    value_col: str,
+    n: int,
+    out_col: str,
+    bucket_rows: int = BUCKET_ROWS,
 ) -> DataFrame:
-    """Mean of non-NULL ``value_col`` over this row and the ``n - 1`` rows before it."""
-    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(1 - n, 0)
-    return df.withColumn(out_col, F.avg(value_col).over(w))
+    """Mean of non-NULL ``value_col`` over this row and the ``n - 1`` rows
+    before it in ``order`` within the same keys.
+
+    ``order`` with ``keys`` must decide between any two rows that are not
+    identical.  Each key is cut into position buckets; a row is also sent
+    as context to the later buckets whose frames reach back to it (at most
+    ``n - 1`` rows per bucket edge), so every frame is complete inside one
+    (bucket, key) window partition.
+    """
+    if n < 1:
+        raise ValueError("window length must be at least 1")
+    cols = df.columns
+    nb = _position_buckets(df, keys, order, bucket_rows)
+    # A row at position p lies in the frames of rows p .. p + n - 1: it goes to
+    # its own bucket and to each later bucket those rows fall in.
+    reach = F.expr(f"(_pos + {n - 1}) div {int(bucket_rows)}")
+    spread = nb.withColumn("_wb", F.explode(F.sequence(F.col("_b"), reach)))
+    w = Window.partitionBy("_wb", *keys).orderBy("_pos").rowsBetween(1 - n, 0)
+    out = spread.withColumn(out_col, F.avg(value_col).over(w)).where(F.col("_wb") == F.col("_b"))
+    return out.select(*cols, out_col)
 
 
 def interpolate_by_position(
-    df: DataFrame, keys: Sequence[str], order: Sequence[Column], value_col: str, out_col: str
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    value_col: str,
+    out_col: str,
+    bucket_rows: int = BUCKET_ROWS,
 ) -> DataFrame:
     """Fill NULL ``value_col`` linearly by row position within each key.
 
     Between counted rows (p0, v0) and (p1, v1): v0 + (v1 - v0) * (p - p0) / (p1 - p0);
     after the last counted row: v0; before the first: NULL.
+
+    The nearest counted rows are found inside each (bucket, key) window
+    partition with running frames only (the "next" one over descending
+    positions); a per-(key, bucket) summary carries the last counted row of
+    earlier buckets and the first of later ones.
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
-    back = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ahead = w.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    p = F.row_number().over(w)
-    with_p = df.withColumn("_p", p)
-    known_p = F.when(F.col(value_col).isNotNull(), F.col("_p"))
-    filled = with_p.withColumns(
-        {
-            "_p0": F.last(known_p, ignorenulls=True).over(back),
-            "_v0": F.last(F.col(value_col), ignorenulls=True).over(back),
-            "_p1": F.first(known_p, ignorenulls=True).over(ahead),
-            "_v1": F.first(F.col(value_col), ignorenulls=True).over(ahead),
-        }
+    cols = df.columns
+    nb = _position_buckets(df, keys, order, bucket_rows)
+    known = F.when(F.col(value_col).isNotNull(), F.struct(F.col("_pos").alias("p"), F.col(value_col).alias("v")))
+    part = Window.partitionBy("_b", *keys)
+    back = part.orderBy(F.col("_pos").asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ahead = part.orderBy(F.col("_pos").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = nb.withColumns({"_k0": F.last(known, True).over(back), "_k1": F.last(known, True).over(ahead)})
+
+    summary = nb.groupBy(*keys, "_b").agg(F.max(known).alias("_last"), F.min(known).alias("_first"))
+    per_key = Window.partitionBy(*keys)
+    earlier = per_key.orderBy(F.col("_b").asc()).rowsBetween(Window.unboundedPreceding, -1)
+    later = per_key.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(
+        *[F.col(k).alias(f"_ck_{k}") for k in keys],
+        F.col("_b").alias("_cb"),
+        F.last("_last", True).over(earlier).alias("_c0"),
+        F.last("_first", True).over(later).alias("_c1"),
     )
-    v0, v1 = F.col("_v0").cast("double"), F.col("_v1").cast("double")
-    p0, p1, pp = F.col("_p0"), F.col("_p1"), F.col("_p")
+    same = [F.col(k).eqNullSafe(F.col(f"_ck_{k}")) for k in keys] + [F.col("_b") == F.col("_cb")]
+    joined = local.join(carry, same, "left")
+
+    k0 = F.coalesce(F.col("_k0"), F.col("_c0"))
+    k1 = F.coalesce(F.col("_k1"), F.col("_c1"))
+    v0, v1 = k0["v"].cast("double"), k1["v"].cast("double")
+    p0, p1, pp = k0["p"], k1["p"], F.col("_pos")
     value = (
         F.when(F.col(value_col).isNotNull(), F.col(value_col).cast("double"))
-        .when(p0.isNull(), F.lit(None).cast("double"))
-        .when(p1.isNull(), v0)
+        .when(k0.isNull(), F.lit(None).cast("double"))
+        .when(k1.isNull(), v0)
         .otherwise(v0 + (v1 - v0) * (pp - p0).cast("double") / (p1 - p0).cast("double"))
     )
-    return filled.withColumn(out_col, value).drop("_p", "_p0", "_v0", "_p1", "_v1")
+    return joined.select(*cols, value.alias(out_col))
 
 
 def cycle_position(

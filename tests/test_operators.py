@@ -50,6 +50,59 @@ def test_interpolate_by_position(spark):
     assert [r.f for r in out.collect()] == [None, 10.0, 20.0, 30.0, 40.0, 40.0]
 
 
+def _positional_rows(spark):
+    # A hot key with long NULL runs across bucket edges, a NULL key, exact repeats
+    # and a key with no counted value at all.
+    data = [(1, t, None if t % 5 in (1, 2, 3) or 20 <= t < 37 else t * 3) for t in range(90)]
+    data += [(2, 4, 7), (2, 4, 7), (2, 1, None), (2, 9, 2), (2, 9, None)]
+    data += [(None, 1, 5), (None, 2, None), (None, 3, 11), (4, 1, None), (4, 2, None)]
+    return spark.createDataFrame(data, "k bigint, t bigint, v bigint")
+
+
+def _plain_interpolation(df):
+    w = Window.partitionBy("k").orderBy("t", F.col("v").asc_nulls_last())
+    rows = sorted(df.withColumn("p", F.row_number().over(w)).collect(), key=lambda r: (r.k is None, r.k or 0, r.p))
+    out = []
+    for i, r in enumerate(rows):
+        same = [x for x in rows if x.k == r.k]
+        before = [x for x in same if x.p <= r.p and x.v is not None]
+        after = [x for x in same if x.p >= r.p and x.v is not None]
+        if r.v is not None:
+            f = float(r.v)
+        elif not before:
+            f = None
+        elif not after:
+            f = float(before[-1].v)
+        else:
+            a, b = before[-1], after[0]
+            f = a.v + (b.v - a.v) * (r.p - a.p) / (b.p - a.p)
+        out.append((r.k, r.t, r.v, f))
+    return sorted(out, key=repr)
+
+
+@pytest.mark.parametrize("bucket_rows", [1, 4, 7, 1 << 20])
+def test_bucketed_interpolation_matches_per_key_positions(spark, bucket_rows):
+    df = _positional_rows(spark)
+    order = ordering.order_spec(["t", "v"])
+    got = windows.interpolate_by_position(df, ["k"], order, "v", "f", bucket_rows=bucket_rows)
+    assert got.columns == ["k", "t", "v", "f"]
+    got_rows = sorted(((r.k, r.t, r.v, r.f) for r in got.collect()), key=repr)
+    want = _plain_interpolation(df)
+    assert len(got_rows) == len(want) == df.count()
+    for g, w in zip(got_rows, want):
+        assert g[:3] == w[:3] and (g[3] is None) == (w[3] is None) and (g[3] is None or abs(g[3] - w[3]) < 1e-9)
+
+
+@pytest.mark.parametrize("bucket_rows", [1, 2, 5, 1 << 20])
+def test_bucketed_trailing_mean_matches_plain_window(spark, bucket_rows):
+    df = _positional_rows(spark)
+    order = ordering.order_spec(["t", "v"])
+    got = windows.trailing_mean(df, ["k"], order, "v", 3, "m", bucket_rows=bucket_rows)
+    w = Window.partitionBy("k").orderBy(*order).rowsBetween(-2, 0)
+    want = df.withColumn("m", F.avg("v").over(w))
+    assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
+
+
 def test_top_n_per_group_keeps_ties_as_separate_ranks(spark):
     df = spark.createDataFrame([(1, 5), (1, 5), (1, 3), (1, 9), (2, 1)], "g bigint, v bigint")
     out = ordering.top_n_per_group(df, ["g"], [F.col("v").desc()], 3)
