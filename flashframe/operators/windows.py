@@ -7,7 +7,8 @@ aggregation merges repeats before any shuffle), then splits each key into
 time buckets: per-bucket totals give each bucket's carry-in, and the running
 sum inside a bucket is a window over (key, bucket).
 
-The positional windows (:func:`trailing_mean`, :func:`interpolate_by_position`)
+The positional windows (:func:`trailing_mean`, :func:`interpolate_by_position`,
+:func:`cycle_position`)
 number the whole table in (key, order) without a single-task window, cut the
 positions into fixed-size buckets and work per (bucket, key); what a frame
 needs from a neighbouring bucket travels as a few context rows or through a
@@ -174,9 +175,31 @@ def interpolate_by_position(
 
 
 def cycle_position(
-    df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int, pos_col: str, cycle_col: str
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    n: int,
+    pos_col: str,
+    cycle_col: str,
+    bucket_rows: int = BUCKET_ROWS,
 ) -> DataFrame:
-    """0-based position within each group and that position modulo ``n``."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    pos = (F.row_number().over(w) - 1).cast("long")
-    return df.withColumn(pos_col, pos).withColumn(cycle_col, F.pmod(F.col(pos_col), F.lit(n)))
+    """0-based position within each group and that position modulo ``n``.
+
+    A row's place in its group is its position over the whole table minus the
+    group's first position.  The first position comes from a per-(key,
+    bucket) minimum, so the join back is on (key, bucket) and a hot group is
+    spread over its buckets.
+    """
+    cols = df.columns
+    nb = _position_buckets(df, keys, order, bucket_rows)
+    starts = nb.groupBy(*keys, "_b").agg(F.min("_pos").alias("_bmin"))
+    first = starts.select(
+        *[F.col(k).alias(f"_ck_{k}") for k in keys],
+        F.col("_b").alias("_cb"),
+        F.min("_bmin").over(Window.partitionBy(*keys)).alias("_start"),
+    )
+    same = [F.col(k).eqNullSafe(F.col(f"_ck_{k}")) for k in keys] + [F.col("_b") == F.col("_cb")]
+    pos = (F.col("_pos") - F.col("_start")).cast("long")
+    return nb.join(first, same, "inner").select(
+        *cols, pos.alias(pos_col), F.pmod(pos, F.lit(n)).alias(cycle_col)
+    )

@@ -167,3 +167,14 @@ def test_packed_key_orders_like_the_pair(spark):
     got = [(r.a, r.b) for r in sorted(keyed, key=lambda r: r.k)]
     want = sorted(vals, key=lambda p: (p[0] is None, abs(p[0]) if p[0] is not None else 0, p[1]))
     assert got == want
+
+
+@pytest.mark.parametrize("bucket_rows", [1, 3, 1 << 20])
+def test_bucketed_cycle_position_matches_row_number(spark, bucket_rows):
+    df = _positional_rows(spark)
+    order = ordering.order_spec(["t", "v"])
+    got = windows.cycle_position(df, ["k"], order, 4, "pos", "cycle", bucket_rows=bucket_rows)
+    assert got.columns == ["k", "t", "v", "pos", "cycle"]
+    w = Window.partitionBy("k").orderBy(*order)
+    want = df.withColumn("pos", (F.row_number().over(w) - 1).cast("long")).withColumn("cycle", F.col("pos") % 4)
+    assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
