@@ -245,15 +245,17 @@ def fbc_retention_curve(spark: SparkSession, d: str) -> DataFrame:
         .withColumn("DR", F.explode(F.sequence(F.lit(lo).cast("long"), F.lit(hi).cast("long"), F.lit(step).cast("long"))))
     )
     curve = grid.join(observed, ["WECyc", "Page", "DR"], "left")
-    part = Window.partitionBy("WECyc", "Page").orderBy("DR")
-    back = part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ahead = part.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # Running frames both ways (the next observed point over descending DR),
+    # so each point is visited once per direction.
+    part = Window.partitionBy("WECyc", "Page")
+    back = part.orderBy(F.col("DR").asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ahead = part.orderBy(F.col("DR").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     known_dr = F.when(F.col("observed").isNotNull(), F.col("DR"))
     c = curve.withColumns({
         "_d0": F.last(known_dr, ignorenulls=True).over(back),
         "_v0": F.last("observed", ignorenulls=True).over(back),
-        "_d1": F.first(known_dr, ignorenulls=True).over(ahead),
-        "_v1": F.first("observed", ignorenulls=True).over(ahead),
+        "_d1": F.last(known_dr, ignorenulls=True).over(ahead),
+        "_v1": F.last("observed", ignorenulls=True).over(ahead),
     })
     mean = (
         F.when(F.col("observed").isNotNull(), F.col("observed"))
