@@ -83,6 +83,18 @@ SELECT DR, WECyc, Page, Block, WL, String, Uid, FBC, measured_at, loaded_at FROM
 """
 
 
+def distinct_rows(spark: SparkSession, d: str) -> DataFrame:
+    """Fact rows with exact repeats dropped (one of each identical row, NULLs equal).
+
+    The hash aggregate is keyed by every column, so a hot device's rows spread
+    over all shuffle partitions, and repeats merge before the shuffle.
+    """
+    return _facts(spark, d).select(*FACT_COLUMNS).distinct()
+
+
+DISTINCT_ROWS_SQL = f"SELECT DISTINCT {', '.join(FACT_COLUMNS)} FROM fbc_facts"
+
+
 def table_arithmetic(spark: SparkSession, d: str) -> DataFrame:
     """Per (Block, WL, String, Page): sums at wear 1500 (a) and 3000 (b), aligned
     by a full outer join, with a + b, b - a, a * b and b / a."""

@@ -11,7 +11,8 @@ from flashframe.sources.sinks import read_partitioned, write_parquet, write_part
 from flashframe.sources.tables import read_table
 from flashframe.sweep import variants
 from flashframe.sweep.files import CONDITION_PATTERN, accepted_files, classify_files, reject_report
-from flashframe.sweep.job import merge_segments, sweep_job
+from flashframe.operators.joins import maybe_broadcast
+from flashframe.sweep.job import merge_segments, nearest_zero, sweep_job
 from flashframe.sweep.layout import QLC, TLC, Layout
 from flashframe.sweep.routing import route_by_cell_type
 
@@ -95,6 +96,41 @@ def _accepted_lines(spark: SparkSession, tables_dir: str, layout: Layout) -> Dat
     return lines.join(files, "file_id", "inner")
 
 
+def _level_columns(layout: Layout) -> list[str]:
+    return [layout.shift(x) for x in layout.levels] + [layout.fbc(x) for x in layout.levels]
+
+
+def _accepted_file_list(spark: SparkSession, tables_dir: str, layout: Layout) -> DataFrame:
+    """(file_id, path) of the layout's accepted files, broadcast when the list is small."""
+    raw_files, block_map = _inputs(spark, tables_dir)
+    acc = accepted_files(classify_files(raw_files), block_map)
+    return maybe_broadcast(acc.where(F.col("cell_type") == layout.cell_type).select("file_id", "path"))
+
+
+def sweep_merge_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The TLC job's first stage on its own: per accepted file, Unit and
+    shiftIndex, each level's count summed over the segments and the offset of
+    the lowest segment that has one.
+
+    Other files' lines are dropped by a semi join before the aggregate; the
+    path is joined to the aggregated rows, never carried through the shuffle.
+    """
+    files = _accepted_file_list(spark, tables_dir, TLC)
+    lines = read_table(spark, tables_dir, "tlc_rows").join(files.select("file_id"), "file_id", "left_semi")
+    merged = merge_segments(lines, TLC)
+    return merged.join(files, "file_id").select("file_id", "path", "Unit", "shiftIndex", *_level_columns(TLC))
+
+
+def sweep_nearest_zero(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The TLC job's selection stage on its own: per accepted file and Unit,
+    for each level separately, the merged count and offset at the shift
+    nearest zero (ties to the lower shiftIndex; a NULL offset never chosen)."""
+    files = _accepted_file_list(spark, tables_dir, TLC)
+    lines = read_table(spark, tables_dir, "tlc_rows").join(files.select("file_id"), "file_id", "left_semi")
+    selected = nearest_zero(merge_segments(lines, TLC), TLC)
+    return selected.join(files, "file_id").select("file_id", "path", "Unit", *_level_columns(TLC))
+
+
 def sweep_nearest_zero_rowwise(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per merged row of accepted TLC files: the level whose offset is nearest zero."""
     lines = _accepted_lines(spark, tables_dir, TLC)

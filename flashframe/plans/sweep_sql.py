@@ -133,6 +133,34 @@ FROM pages p JOIN accepted a ON p.file_id = a.file_id
 SWEEP_TLC_JOB_SQL = _job_sql(TLC, "tlc_rows")
 SWEEP_QLC_JOB_SQL = _job_sql(QLC, "qlc_rows")
 
+
+def _level_list(layout: Layout) -> str:
+    return ", ".join([layout.shift(x) for x in layout.levels] + [layout.fbc(x) for x in layout.levels])
+
+
+def _nearest(layout: Layout) -> str:
+    cols = []
+    for x in layout.levels:
+        s, f = layout.shift(x), layout.fbc(x)
+        cols.append(f"first({s} ORDER BY abs({s}), shiftIndex) FILTER (WHERE {s} IS NOT NULL) AS {s}")
+        cols.append(f"first({f} ORDER BY abs({s}), shiftIndex) FILTER (WHERE {s} IS NOT NULL) AS {f}")
+    return f"""
+nearest AS (
+  SELECT file_id, path, Unit, {", ".join(cols)}
+  FROM merged GROUP BY file_id, path, Unit
+)"""
+
+
+SWEEP_MERGE_SEGMENTS_SQL = f"""
+WITH {_FILES},{_lines(TLC, "tlc_rows")},{_merged(TLC)}
+SELECT file_id, path, Unit, shiftIndex, {_level_list(TLC)} FROM merged
+"""
+
+SWEEP_NEAREST_ZERO_SQL = f"""
+WITH {_FILES},{_lines(TLC, "tlc_rows")},{_merged(TLC)},{_nearest(TLC)}
+SELECT file_id, path, Unit, {_level_list(TLC)} FROM nearest
+"""
+
 SWEEP_ROUTE_BY_CELL_TYPE_SQL = f"""
 SELECT 'TLC' AS cell_type, * FROM ({SWEEP_TLC_JOB_SQL})
 UNION ALL

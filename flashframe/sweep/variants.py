@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flashframe.functions.ids import DEFAULT_SEED, seeded_int
+from flashframe.operators.table import case_first_match
 from flashframe.sweep.job import merge_segments, nearest_zero, page_count
 from flashframe.sweep.layout import TLC, Layout
 
@@ -47,12 +48,8 @@ def nearest_zero_rowwise(merged: DataFrame, layout: Layout = TLC) -> DataFrame:
 
 def segment_page(seg: Column) -> Column:
     """Segment 0, 1, 2 -> Lower, Middle, Upper; anything else (NULL included) -> Top."""
-    return (
-        F.when(seg == 0, F.lit("Lower"))
-        .when(seg == 1, F.lit("Middle"))
-        .when(seg == 2, F.lit("Upper"))
-        .otherwise(F.lit("Top"))
-    )
+    names = ("Lower", "Middle", "Upper")
+    return case_first_match([seg == i for i in range(len(names))], [F.lit(n) for n in names], F.lit("Top"))
 
 
 def pages_by_segment(lines: DataFrame, layout: Layout = TLC) -> DataFrame:

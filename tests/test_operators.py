@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from flashframe.functions.arrays import elementwise
+from flashframe.functions.arrays import elementwise, repeat_concat
 from flashframe.functions.numeric import floor_div, floor_mod, safe_divide
 from flashframe.operators import ordering, table, windows
 from flashframe.sweep.keys import pack2
@@ -178,3 +178,10 @@ def test_bucketed_cycle_position_matches_row_number(spark, bucket_rows):
     w = Window.partitionBy("k").orderBy(*order)
     want = df.withColumn("pos", (F.row_number().over(w) - 1).cast("long")).withColumn("cycle", F.col("pos") % 4)
     assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
+
+
+def test_repeat_concat_appends_copies(spark):
+    # One large value followed by many tiny ones, as in an order-dependent sum.
+    df = spark.createDataFrame([([1.0e8], 1.0e-8), ([], 2.0), (None, 1.0)], "a array<double>, v double")
+    got = [r.x for r in df.select(repeat_concat(F.col("a"), F.col("v"), 3).alias("x")).collect()]
+    assert got == [[1.0e8, 1.0e-8, 1.0e-8, 1.0e-8], [2.0, 2.0, 2.0], None]

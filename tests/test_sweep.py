@@ -1,10 +1,14 @@
+import pytest
 from pyspark.sql import functions as F
 
+from flashframe.plans import lines as plan_lines
+from flashframe.sources.tables import read_table
 from flashframe.sweep import variants
 from flashframe.sweep.files import accepted_files, classify_files, reject_report
 from flashframe.sweep.job import merge_segments, nearest_zero, sweep_job
 from flashframe.sweep.layout import QLC, TLC
 from flashframe.sweep.routing import route_by_cell_type
+from tests.oracle import data_dir, diff, spark_rows
 from tests.sweep_rows import INDEX_SCHEMA, LINE_SCHEMA, TLC_HEADER, index_row, unit_lines
 
 BLOCKS = "wecyc bigint, block_id bigint"
@@ -145,3 +149,21 @@ def test_expand_plan_is_seeded_and_in_range(spark):
     assert a.agg(F.max("fbcA")).first()[0] <= 1000 and a.agg(F.max("fbcG")).first()[0] <= 10000
     assert at0.agg(F.max("fbcA")).first()[0] <= 100 and at0.agg(F.max("fbcG")).first()[0] <= 1000
     assert a.where(F.col("shiftD") != 3 * F.col("shiftIndex") + 1).count() == 0
+
+
+@pytest.mark.parametrize("size", ["odd", "sf0.001"])
+def test_group_function_matches_native_selection(spark, size):
+    # The per-unit pandas function of apply_group and the two native aggregate
+    # stages must pick the same offset and count for every file, unit and level.
+    d = data_dir(size)
+    lines = read_table(spark, d, "tlc_rows")
+    native = nearest_zero(merge_segments(lines, TLC), TLC)
+    per_level = F.array(
+        *[
+            F.struct(F.lit(x).alias("level"), F.col(TLC.shift(x)).alias("shift"), F.col(TLC.fbc(x)).alias("FBC"))
+            for x in TLC.levels
+        ]
+    )
+    want = native.select("file_id", "Unit", F.inline(per_level))
+    got = plan_lines.apply_group(spark, d)
+    assert spark_rows(got) == spark_rows(want), diff(spark_rows(got), spark_rows(want))
