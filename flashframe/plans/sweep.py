@@ -87,15 +87,6 @@ def sweep_file_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return acc.select("file_id", "path", "cell_type", "WECyc", "DR", "BlockID", "uid")
 
 
-def _accepted_lines(spark: SparkSession, tables_dir: str, layout: Layout) -> DataFrame:
-    """The layout's lines of accepted files, with the file's path."""
-    raw_files, block_map = _inputs(spark, tables_dir)
-    acc = accepted_files(classify_files(raw_files), block_map)
-    files = acc.where(F.col("cell_type") == layout.cell_type).select("file_id", "path")
-    lines = read_table(spark, tables_dir, LINE_TABLES[layout.cell_type])
-    return lines.join(files, "file_id", "inner")
-
-
 def _level_columns(layout: Layout) -> list[str]:
     return [layout.shift(x) for x in layout.levels] + [layout.fbc(x) for x in layout.levels]
 
@@ -107,6 +98,20 @@ def _accepted_file_list(spark: SparkSession, tables_dir: str, layout: Layout) ->
     return maybe_broadcast(acc.where(F.col("cell_type") == layout.cell_type).select("file_id", "path"))
 
 
+def _accepted_layout_lines(spark: SparkSession, tables_dir: str, layout: Layout) -> tuple[DataFrame, DataFrame]:
+    """(lines of the layout's accepted files, the file list (file_id, path)).
+
+    Other files' lines are dropped by a semi join; results are joined to the
+    file list for their path, so the path never travels through a shuffle
+    and the line table is read once.
+    """
+    files = _accepted_file_list(spark, tables_dir, layout)
+    lines = read_table(spark, tables_dir, LINE_TABLES[layout.cell_type]).join(
+        files.select("file_id"), "file_id", "left_semi"
+    )
+    return lines, files
+
+
 def sweep_merge_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The TLC job's first stage on its own: per accepted file, Unit and
     shiftIndex, each level's count summed over the segments and the offset of
@@ -115,8 +120,7 @@ def sweep_merge_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     Other files' lines are dropped by a semi join before the aggregate; the
     path is joined to the aggregated rows, never carried through the shuffle.
     """
-    files = _accepted_file_list(spark, tables_dir, TLC)
-    lines = read_table(spark, tables_dir, "tlc_rows").join(files.select("file_id"), "file_id", "left_semi")
+    lines, files = _accepted_layout_lines(spark, tables_dir, TLC)
     merged = merge_segments(lines, TLC)
     return merged.join(files, "file_id").select("file_id", "path", "Unit", "shiftIndex", *_level_columns(TLC))
 
@@ -125,35 +129,32 @@ def sweep_nearest_zero(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The TLC job's selection stage on its own: per accepted file and Unit,
     for each level separately, the merged count and offset at the shift
     nearest zero (ties to the lower shiftIndex; a NULL offset never chosen)."""
-    files = _accepted_file_list(spark, tables_dir, TLC)
-    lines = read_table(spark, tables_dir, "tlc_rows").join(files.select("file_id"), "file_id", "left_semi")
+    lines, files = _accepted_layout_lines(spark, tables_dir, TLC)
     selected = nearest_zero(merge_segments(lines, TLC), TLC)
     return selected.join(files, "file_id").select("file_id", "path", "Unit", *_level_columns(TLC))
 
 
 def sweep_nearest_zero_rowwise(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per merged row of accepted TLC files: the level whose offset is nearest zero."""
-    lines = _accepted_lines(spark, tables_dir, TLC)
-    paths = lines.select("file_id", "path").distinct()
-    merged = merge_segments(lines.drop("path"), TLC)
-    picked = variants.nearest_zero_rowwise(merged, TLC)
-    return picked.join(paths, "file_id").select("path", "Unit", "shiftIndex", "level", "shift", "FBC")
+    lines, files = _accepted_layout_lines(spark, tables_dir, TLC)
+    picked = variants.nearest_zero_rowwise(merge_segments(lines, TLC), TLC)
+    return picked.join(files, "file_id").select("path", "Unit", "shiftIndex", "level", "shift", "FBC")
 
 
 def sweep_pages_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Step 9 on raw lines of accepted TLC files, page chosen by segment."""
-    lines = _accepted_lines(spark, tables_dir, TLC)
+    lines, files = _accepted_layout_lines(spark, tables_dir, TLC)
     out = variants.pages_by_segment(lines, TLC)
-    return out.join(lines.select("file_id", "path").distinct(), "file_id").select(
+    return out.join(files, "file_id").select(
         "path", "Unit", "seg", "shiftIndex", "Page", "FBC"
     )
 
 
 def sweep_page_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per accepted TLC file and unit: do the page counts add up to the selected counts?"""
-    lines = _accepted_lines(spark, tables_dir, TLC)
-    audit = variants.page_audit(lines.drop("path"), TLC)
-    return audit.join(lines.select("file_id", "path").distinct(), "file_id").select(
+    lines, files = _accepted_layout_lines(spark, tables_dir, TLC)
+    audit = variants.page_audit(lines, TLC)
+    return audit.join(files, "file_id").select(
         "path", "Unit", "selected_total", "page_total", "n_null_levels", "ok"
     )
 
