@@ -7,6 +7,12 @@ position is its partition's offset (from a tiny per-partition count table
 that is broadcast) plus its place in the partition.  Exact repeated rows are
 counted once and expanded at the end, so a block of copies costs one row in
 the shuffle.
+
+The counts and the rows must see the same range buckets.  Two separately
+planned range exchanges each sample their own bounds, and those differ when
+the input order is not fixed, so the sorted buckets are checkpointed once to
+the shared checkpoint folder and both read that copy.  A lost executor
+re-reads the checkpoint instead of re-sampling.
 """
 
 from __future__ import annotations
@@ -16,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flashframe.session import ensure_checkpointing
+
 _LOCAL_BITS = 33  # monotonically_increasing_id = partition index << 33 | row in partition
 
 
@@ -45,7 +53,8 @@ def number_rows(
     spark = df.sparkSession
     n = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    ranged = counted.repartitionByRange(n, *order)
+    ensure_checkpointing(spark)
+    ranged = counted.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint()
     sizes = ranged.groupBy(F.spark_partition_id().alias("_part")).agg(F.sum("_copies").alias("_size"))
     # One row per range bucket: a window over it is tiny.
     offsets = sizes.select(
@@ -56,8 +65,7 @@ def number_rows(
         ).alias("_offset"),
     )
     rows = (
-        ranged.sortWithinPartitions(*order)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
+        ranged.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumns(
             {

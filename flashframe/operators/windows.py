@@ -2,17 +2,14 @@
 
 A window partitioned by a device id sends all of that device's rows to one
 task; a device holding a third of the table would make that task the whole
-job.  :func:`running_total` first sums rows per (key, order value) (partial
-aggregation merges repeats before any shuffle), then splits each key into
-time buckets: per-bucket totals give each bucket's carry-in, and the running
-sum inside a bucket is a window over (key, bucket).
-
-The positional windows (:func:`trailing_mean`, :func:`interpolate_by_position`,
-:func:`cycle_position`)
-number the whole table in (key, order) without a single-task window, cut the
-positions into fixed-size buckets and work per (bucket, key); what a frame
-needs from a neighbouring bucket travels as a few context rows or through a
-small per-bucket summary.
+job.  Every window here instead numbers the whole table in (key, order)
+without a single-task window, cuts the positions into buckets of a fixed
+number of rows and works per (bucket, key); what a frame needs from earlier
+or later buckets travels as a few context rows or through a small per-bucket
+summary.  :func:`running_total` first sums rows per (key, order value)
+(partial aggregation merges repeats before any shuffle), so its buckets
+count distinct order values and a burst of rows with one timestamp costs one
+row.
 """
 
 from __future__ import annotations
@@ -25,8 +22,24 @@ from pyspark.sql import functions as F
 from flashframe.operators import ordering
 
 
-def day_bucket(c: Column) -> Column:
-    return F.to_date(c)
+# Rows per position bucket in the positional windows below: a hot key is cut
+# into buckets of this many rows, and each bucket is one window partition.
+BUCKET_ROWS = 1 << 20
+
+
+def _position_buckets(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket_rows: int
+) -> DataFrame:
+    """Add ``_pos`` (row position over the whole table in (keys, order)) and
+    ``_b`` (``_pos`` div ``bucket_rows``).
+
+    Rows of one key get consecutive positions, so differences of ``_pos``
+    within a key equal differences of the key's own row numbers; numbering
+    the whole table avoids a window that holds a key in one task.
+    """
+    key_order = [F.col(k).asc_nulls_last() for k in keys]
+    numbered = ordering.number_rows(df, [*key_order, *order], "_pos")
+    return numbered.withColumn("_b", F.expr(f"_pos div {int(bucket_rows)}"))
 
 
 def running_total(
@@ -35,60 +48,46 @@ def running_total(
     order_col: str,
     value_col: str,
     out_col: str,
-    bucket: Column | None = None,
+    bucket_rows: int = BUCKET_ROWS,
 ) -> DataFrame:
     """Add ``out_col``: sum of non-NULL ``value_col`` over rows of the same keys
-    whose ``order_col`` is at or before this row's (ties share one total);
-    NULL while no such row has a value.
+    (NULL keys form a group) whose ``order_col`` is at or before this row's,
+    NULL order values last; ties share one total.  NULL while no such row has
+    a value.
 
-    ``bucket`` (default: the day of ``order_col``) must be non-decreasing in
-    ``order_col``; it only splits the work.
+    Each bucket holds at most ``bucket_rows`` distinct (key, order value)
+    pairs; a bucket's carry-in is the sum of the key's earlier buckets, from a
+    window over one summary row per (key, bucket).
     """
-    bucket = bucket if bucket is not None else day_bucket(F.col(order_col))
     keys = list(keys)
     per_value = df.groupBy(*keys, order_col).agg(
         F.sum(value_col).alias("_s"), F.count(value_col).alias("_c")
-    ).withColumn("_b", bucket)
-    per_bucket = per_value.groupBy(*keys, "_b").agg(F.sum("_s").alias("_bs"), F.sum("_c").alias("_bc"))
+    )
+    nb = _position_buckets(per_value, keys, [F.col(order_col).asc_nulls_last()], bucket_rows)
+    per_bucket = nb.groupBy(*keys, "_b").agg(F.sum("_s").alias("_bs"), F.sum("_c").alias("_bc"))
     before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(
-        *keys,
-        "_b",
+        *[F.col(k).alias(f"_ck_{k}") for k in keys],
+        F.col("_b").alias("_cb"),
         F.coalesce(F.sum("_bs").over(before), F.lit(0)).alias("_carry_s"),
         F.coalesce(F.sum("_bc").over(before), F.lit(0)).alias("_carry_c"),
     )
-    within = Window.partitionBy(*keys, "_b").orderBy(order_col).rowsBetween(
+    within = Window.partitionBy("_b", *keys).orderBy("_pos").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    running = per_value.withColumns(
+    local = nb.withColumns(
         {"_rs": F.coalesce(F.sum("_s").over(within), F.lit(0)), "_rc": F.sum("_c").over(within)}
-    ).join(carry, [*keys, "_b"], "inner")
-    totals = running.select(
-        *keys,
-        order_col,
+    )
+    same_bucket = [F.col(k).eqNullSafe(F.col(f"_ck_{k}")) for k in keys] + [F.col("_b") == F.col("_cb")]
+    totals = local.join(carry, same_bucket, "inner").select(
+        *[F.col(k).alias(f"_tk_{k}") for k in keys],
+        F.col(order_col).alias("_t_order"),
         F.when(F.col("_rc") + F.col("_carry_c") > 0, F.col("_rs") + F.col("_carry_s")).alias(out_col),
     )
-    return df.join(totals, [*keys, order_col], "left")
-
-
-# Rows per position bucket in the positional windows below: a hot key is cut
-# into buckets of this many rows, and each bucket is one window partition.
-BUCKET_ROWS = 1 << 20
-
-
-def _position_buckets(
-    df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket_rows: int
-) -> DataFrame:
-    """Add ``_pos`` (row position over the whole table in (keys, order)) and
-    ``_b`` (``_pos`` div ``bucket_rows``).
-
-    Rows of one key get consecutive positions, so differences of ``_pos``
-    within a key equal differences of the key's own row numbers; numbering
-    the whole table avoids a window that holds a key in one task.
-    """
-    key_order = [F.col(k).asc_nulls_last() for k in keys]
-    numbered = ordering.number_rows(df, [*key_order, *order], "_pos")
-    return numbered.withColumn("_b", F.expr(f"_pos div {int(bucket_rows)}"))
+    same_value = [F.col(k).eqNullSafe(F.col(f"_tk_{k}")) for k in keys] + [
+        F.col(order_col).eqNullSafe(F.col("_t_order"))
+    ]
+    return df.join(totals, same_value, "left").select(*df.columns, out_col)
 
 
 def trailing_mean(

@@ -434,7 +434,7 @@ FROM fbc_facts WHERE FBC IS NOT NULL
 # --- order and windows ---------------------------------------------------
 
 def cumulative_sum(spark: SparkSession, d: str) -> DataFrame:
-    """Running FBC total per Uid over measured_at (ties share a total), split by day."""
+    """Running FBC total per Uid over measured_at (ties share a total), in bounded position buckets."""
     f = _facts(spark, d).select("Uid", "measured_at", "Block", "WL", "String", "Page", "FBC")
     return windows.running_total(f, ["Uid"], "measured_at", "FBC", "running_fbc").select(
         "Uid", "measured_at", "Block", "WL", "String", "Page", "FBC", "running_fbc"

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -44,6 +46,22 @@ def test_running_total_equals_plain_window(spark):
     assert sorted(got.select("k", "t", "v", "r").collect()) == sorted(want.collect())
 
 
+@pytest.mark.parametrize("bucket_rows", [1, 2, 3, 7])
+def test_running_total_across_small_buckets(spark, bucket_rows):
+    # A hot key spanning many buckets, repeated order values, NULL values,
+    # a NULL key and NULL order values (which sort last).
+    data = [(1, t // 2, None if t % 4 == 1 else t) for t in range(40)]
+    data += [(2, 5, 3), (2, 5, 3), (2, None, 4), (2, 1, None)]
+    data += [(None, 1, 2), (None, 1, None), (None, 3, 5), (3, 2, None)]
+    df = spark.createDataFrame(data, "k bigint, t bigint, v bigint")
+    got = windows.running_total(df, ["k"], "t", "v", "r", bucket_rows=bucket_rows)
+    w = Window.partitionBy("k").orderBy(F.col("t").asc_nulls_last()).rangeBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    want = df.withColumn("r", F.sum("v").over(w))
+    assert Counter(got.collect()) == Counter(want.collect())
+
+
 def test_interpolate_by_position(spark):
     df = spark.createDataFrame([(1, p, v) for p, v in enumerate([None, 10, None, None, 40, None])], "k bigint, p bigint, v bigint")
     out = windows.interpolate_by_position(df, ["k"], [F.col("p")], "v", "f").orderBy("p")
