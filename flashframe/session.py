@@ -19,17 +19,17 @@ def shared_root(spark: SparkSession) -> str:
     jobs refuse to fall back to a machine-local folder there.  Only a local
     session (tests, a laptop) gets a fresh temporary folder when it is unset.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at shared storage "
                 "(for example an object-store or HDFS folder)"
             )
-        root = tempfile.mkdtemp(prefix="flashframe-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        # A core setting cannot change in a running session; the context's
+        # checkpoint folder can, and later calls read it back.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="flashframe-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
