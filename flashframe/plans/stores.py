@@ -10,11 +10,14 @@ from flashframe.sources.tables import FACT_COLUMNS, read_table
 
 
 def fbc_fact_partitioned_load(spark: SparkSession, d: str) -> DataFrame:
-    """Distinct fact rows stored by (WECyc, DR); loading twice changes nothing."""
+    """Distinct fact rows stored by (WECyc, DR) and read back.
+
+    The load overwrites only the partitions present in its input, so rerunning
+    it after a failure leaves the same table.
+    """
     facts = read_table(spark, d, "fbc_facts")
     path = work_path(spark, "fbc_fact_partitioned_load")
     load_partitioned(facts, path)
-    load_partitioned(facts, path)  # a rerun replaces the same partitions with the same rows
     return read_partitioned_facts(spark, path, facts.schema)
 
 
