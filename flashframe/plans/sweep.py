@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flashframe.functions.ids import DEFAULT_SEED, UID_LOW, UID_SPAN
@@ -87,6 +87,29 @@ def sweep_file_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return acc.select("file_id", "path", "cell_type", "WECyc", "DR", "BlockID", "uid")
 
 
+def sweep_name_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per CSV file in the index, bad names included: the lot folder (first
+    path part), the file name, and the first two '_'-separated fields of the
+    name without its '.csv' ending (the wear and retention text of a sweep
+    file).  A missing field is the empty string."""
+    raw_files, _ = _inputs(spark, tables_dir)
+    name = F.regexp_extract(F.col("path"), r"[^/]*$", 0)
+    stem = F.regexp_replace(name, r"\.csv$", "")
+    return raw_files.where(F.col("path").endswith(".csv")).select(
+        "file_id",
+        "path",
+        _nth_field(F.col("path"), "/", 1).alias("lot"),
+        name.alias("name"),
+        _nth_field(stem, "_", 1).alias("field1"),
+        _nth_field(stem, "_", 2).alias("field2"),
+    )
+
+
+def _nth_field(text: Column, delimiter: str, n: int) -> Column:
+    """The n-th (1-based) ``delimiter``-separated field of ``text``; '' when absent."""
+    return F.split_part(text, F.lit(delimiter), F.lit(n))
+
+
 def _level_columns(layout: Layout) -> list[str]:
     return [layout.shift(x) for x in layout.levels] + [layout.fbc(x) for x in layout.levels]
 

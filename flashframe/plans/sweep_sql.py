@@ -227,3 +227,11 @@ grid AS (
 SELECT g.path, g.WL, g.String, g.Page, j.path IS NOT NULL AS present, COALESCE(j.FBC IS NOT NULL, false) AS has_fbc
 FROM grid g LEFT JOIN job j ON g.path = j.path AND g.WL = j.WL AND g.String = j.String AND g.Page = j.Page
 """
+
+SWEEP_NAME_FIELDS_SQL = r"""
+WITH f AS (SELECT file_id, path, regexp_extract(path, '[^/]*$', 0) AS name FROM raw_files WHERE path LIKE '%.csv')
+SELECT file_id, path, split_part(path, '/', 1) AS lot, name,
+  split_part(regexp_replace(name, '\.csv$', ''), '_', 1) AS field1,
+  split_part(regexp_replace(name, '\.csv$', ''), '_', 2) AS field2
+FROM f
+"""
