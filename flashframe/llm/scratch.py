@@ -1,0 +1,20 @@
+"""Intermediate tables in the cluster's shared folder.
+
+A stage that is read more than once is written as Parquet below the folder
+that ``spark.checkpoint.dir`` names and read back.  That cuts the lineage, so
+a lost executor costs no recomputation, and gives Catalyst the table's real
+size: whether a side is broadcast is then decided by bytes.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from flashframe.session import work_path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new folder for ``name`` and read back."""
+    path = work_path(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
