@@ -1,0 +1,47 @@
+"""Connected components of a graph held as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from flashframe.llm.scratch import stored
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Every larger neighbour of a node is linked to the smallest node around it."""
+    both = links.union(links.select("b", "a")).toDF("node", "other")
+    least = both.groupBy("node").agg(F.min("other").alias("m")).select("node", F.least("node", "m").alias("m"))
+    return both.where("other > node").join(least, "node").select(F.col("other").alias("a"), F.col("m").alias("b"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """A node and its smaller neighbours are linked to the smallest of them."""
+    down = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
+    least = down.groupBy("node").agg(F.min("other").alias("m"))
+    return (
+        down.join(least, "node")
+        .where("other > m")
+        .select(F.col("other").alias("a"), F.col("m").alias("b"))
+        .union(least.select("node", "m"))
+    )
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (its smallest node) for every node that a link
+    leads to, except the smallest node of each component.
+
+    ``links`` has two columns of identifiers.  Stars are contracted in turns, so
+    the number of rounds grows with the logarithm of the longest path; every
+    round is written to the shared folder.
+    """
+    a, b = links.columns
+    links = links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a <> b").distinct()
+    links = stored(links, "links")
+    state = None
+    while True:
+        links = stored(_small_star(_large_star(links)).distinct(), "links")
+        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
+        if now == state:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+        state = now

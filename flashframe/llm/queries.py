@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from flashframe.llm.exact_dedup import exact_duplicates
 from flashframe.llm.html_text import extract_text
+from flashframe.llm.jaccard import similar_documents
 from flashframe.llm.language import identify_languages, train_language_model
 from flashframe.llm.licenses import scan_licenses
 from flashframe.llm.mixing import mix_sources
@@ -79,3 +80,8 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mix_sources(read_table(spark, tables_dir, "documents"), max_repeats=MAX_REPEATS).select(
         "row.doc_id", "row.source", "source_weight", "pass", "position"
     )
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose sets of three-word shingles agree to 90 %."""
+    return similar_documents(read_table(spark, tables_dir, "documents"), words=3, percent=90)
