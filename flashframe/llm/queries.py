@@ -14,6 +14,7 @@ from flashframe.llm.exact_dedup import exact_duplicates
 from flashframe.llm.html_text import extract_text
 from flashframe.llm.jaccard import similar_documents
 from flashframe.llm.language import identify_languages, train_language_model
+from flashframe.llm.lattice import near_duplicate_vectors
 from flashframe.llm.licenses import scan_licenses
 from flashframe.llm.mixing import mix_sources
 from flashframe.llm.packing import pack_documents
@@ -85,3 +86,8 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose sets of three-word shingles agree to 90 %."""
     return similar_documents(read_table(spark, tables_dir, "documents"), words=3, percent=90)
+
+
+def similar_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings of one label whose cosine is 0.98 or more."""
+    return near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"), cosine=0.98)
