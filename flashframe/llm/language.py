@@ -20,7 +20,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from flashframe.llm.textbytes import LOWER, text_slices
 
@@ -115,36 +114,38 @@ def train_language_model(
     return LanguageModel(languages, landmarks.T @ alpha.astype(np.float32), constant)
 
 
+def language_of(text: Column, model: LanguageModel) -> Column:
+    """A struct of ``lang_pred`` and ``score`` (0 to 1) for every text, scored as a whole.
+
+    NULL texts and texts without a letter are ``und`` with score 0, and so is
+    everything if the model knows no language.
+    """
+    languages, weights, constant = model
+    names = np.array([*languages, UNKNOWN], dtype=object)
+
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
+        best = np.full(len(texts), len(languages))
+        score = np.zeros(len(texts))
+        if languages:
+            for run in text_slices(texts, 1 << 18):
+                at = slice(run.first, run.first + len(run.offsets) - 1)
+                marks = _unit(_presence(run.data, run.offsets)) @ weights + constant
+                best[at] = marks.argmax(axis=1)
+                score[at] = np.clip((marks.max(axis=1) + 1) / 2, 0, 1)
+        unread = texts.is_null().to_numpy(zero_copy_only=False)
+        best[unread], score[unread] = len(languages), 0
+        return pa.StructArray.from_arrays(
+            [pa.array(names[best], pa.string()), pa.array(score)], names=["lang_pred", "score"]
+        )
+
+    return predict(F.when(text.rlike(r"\p{L}"), text))
+
+
 def identify_languages(
     docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """One row per document: ``doc_id``, ``lang_pred`` and ``score`` (0 to 1).
-
-    The whole text is scored.  NULL texts and texts without a letter are ``und``
-    with score 0, and so is everything if the model knows no language.
-    """
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).select(
-        "doc_id", F.when(F.col("text").rlike(r"\p{L}"), F.col("text")).alias("text")
+    """One row per document: ``doc_id``, ``lang_pred`` and ``score``."""
+    return docs.select(F.col(id_col).alias("doc_id"), language_of(F.col(text_col), model).alias("found")).select(
+        "doc_id", "found.*"
     )
-    schema = StructType([rows.schema["doc_id"]]).add("lang_pred", "string").add("score", "double")
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        languages, weights, constant = shared.value
-        names = np.array([*languages, UNKNOWN], dtype=object)
-        for b in batches:
-            best = np.full(b.num_rows, len(languages))
-            score = np.zeros(b.num_rows)
-            if languages:
-                for texts in text_slices(b.column(1), 1 << 18):
-                    at = slice(texts.first, texts.first + len(texts.offsets) - 1)
-                    marks = _unit(_presence(texts.data, texts.offsets)) @ weights + constant
-                    best[at] = marks.argmax(axis=1)
-                    score[at] = np.clip((marks.max(axis=1) + 1) / 2, 0, 1)
-            letters = b.column(1).is_valid().to_numpy(zero_copy_only=False)
-            best[~letters], score[~letters] = len(languages), 0
-            yield pa.RecordBatch.from_arrays(
-                [b.column(0), pa.array(names[best], pa.string()), pa.array(score)], names=schema.names
-            )
-
-    return rows.mapInArrow(predict, schema)
