@@ -49,6 +49,7 @@ def _sorted_runs(docs: DataFrame, id_col: str, text: Column, keep: str) -> DataF
         "row",
         "id",
         "text",
+        "salt",
         F.row_number().over(run).alias("run_rank"),
         F.first("id").over(whole).alias("run_keep"),
         F.count(F.lit(1)).over(whole).alias("run_size"),
@@ -65,16 +66,20 @@ def exact_duplicates(
     """
     runs = _sorted_runs(docs.select(id_col, text_col), id_col, F.col(text_col), keep)
     thin = stored(
-        runs.select("id", F.sha2("text", 256).alias("sha"), "run_rank", "run_keep", "run_size"),
+        runs.select("id", F.sha2("text", 256).alias("sha"), "salt", "run_rank", "run_keep", "run_size"),
         "exact-duplicates",
     )
     choose = F.min if keep == "smallest" else F.max
-    groups = (
-        thin.where("run_rank = 1")
-        .groupBy("sha")
-        .agg(choose("run_keep").alias("keep_id"), F.sum("run_size").alias("group_size"))
+    # A text has at most SALTS runs.  Each hears of the whole group by itself, so
+    # the copies of a text stay spread over their runs.
+    group = Window.partitionBy("sha")
+    runs = thin.where("run_rank = 1").select(
+        "sha",
+        "salt",
+        choose("run_keep").over(group).alias("keep_id"),
+        F.sum("run_size").over(group).alias("group_size"),
     )
-    return thin.join(groups, "sha").select(
+    return thin.join(runs, ["sha", "salt"]).select(
         F.col("id").alias("doc_id"),
         "keep_id",
         "group_size",
