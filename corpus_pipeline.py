@@ -37,7 +37,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     """One document of each group whose five-word shingles agree to 80 % from
     document to document.  Rows without a ``doc_id`` stay."""
     dropped = similar_documents(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("dropped"))
-    return docs.join(dropped, F.col("doc_id") == F.col("dropped"), "left_anti")
+    return docs.join(dropped, docs["doc_id"] == dropped["dropped"], "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

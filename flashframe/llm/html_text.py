@@ -7,8 +7,8 @@ and unclear blocks stay open.  In the second pass an open block takes the label
 of its nearest decided neighbour, so a short line between paragraphs stays and
 one among menu entries goes.
 
-If a page marks its article, only blocks inside it can be text, and open blocks
-there count as text where nothing near them is decided.
+If a page marks its article, only its blocks are looked at, without the menus and
+forms inside it; open ones count as text if none of them is decided.
 """
 
 from __future__ import annotations
@@ -186,7 +186,7 @@ def main_text(html: str | None) -> str:
     blocks = page_blocks(html or "")
     marked = any(b.in_article and not b.boilerplate for b in blocks)
     if marked:
-        blocks = [b for b in blocks if b.in_article]
+        blocks = [b for b in blocks if b.in_article and not b.boilerplate]
     labels = [_judge(b) for b in blocks]
     # Second pass: how far back and ahead the nearest decided neighbour is.
     nearest: list[tuple[int, bool]] = [(len(labels) + 1, marked)] * len(labels)

@@ -87,17 +87,19 @@ def train_language_model(
     At most ``per_language`` texts of each language are used, those whose
     identifiers have the smallest hashes; the first of them are the landmarks.
     """
-    order = Window.partitionBy(lang_col).orderBy(F.xxhash64(id_col), id_col)
-    known = docs.where(F.col(text_col).rlike(r"\p{L}") & F.col(lang_col).isNotNull())
+    known = docs.select(
+        F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")
+    ).where(F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull())
     # Choose by identifier alone, then fetch the few texts.
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     chosen = (
-        known.select(id_col, lang_col)
+        known.select("id", "lang")
         .withColumn("choice", F.row_number().over(order))
         .where(F.col("choice") <= per_language)
-        .select(F.col(id_col).alias("chosen"), "choice")
+        .drop("lang")
     )
-    texts = known.join(F.broadcast(chosen), F.col(id_col) == F.col("chosen"))
-    rows = _features(texts, F.col(text_col), F.concat_ws("\t", F.lpad("choice", 9, "0"), lang_col)).collect()
+    label = F.concat_ws("\t", F.lpad("choice", 9, "0"), "lang")
+    rows = _features(known.join(F.broadcast(chosen), "id"), F.col("text"), label).collect()
     if not rows:
         return LanguageModel([], np.zeros((1 << FEATURE_BITS, 0), np.float32), np.zeros(0))
     rows.sort(key=lambda r: (r["label"], r["bits"]))
