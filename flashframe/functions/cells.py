@@ -40,10 +40,22 @@ def parse_float(c: Column) -> Column:
     return F.when(s.rlike(FLOAT_PATTERN), s.try_cast("double"))
 
 
-def parse_decimal(c: Column, precision: int = 38, scale: int = 10) -> Column:
-    """Exact decimal from the same text forms as :func:`parse_float`."""
-    s = strip_ws(c)
-    return F.when(s.rlike(FLOAT_PATTERN), s.try_cast(f"decimal({precision},{scale})"))
+def is_number(c: Column) -> Column:
+    """True for a decimal number with optional exponent, or an integer."""
+    return strip_ws(c).rlike(FLOAT_PATTERN)
+
+
+def parse_decimal(c: Column, scale: int) -> Column:
+    """Decimal with ``scale`` places from the same text forms as :func:`parse_float`;
+    NULL when the whole part needs more than 38 - ``scale`` digits."""
+    return F.when(is_number(c), strip_ws(c).try_cast(f"decimal(38,{scale})"))
+
+
+def truncate_to_integer(c: Column) -> Column:
+    """64-bit integer from a decimal number, truncated toward zero; NULL when it doesn't fit."""
+    # A cast rounds what lies beyond its places, so digits there are cut off first.
+    cut = F.regexp_replace(strip_ws(c), r"^([+-]?[0-9]*\.[0-9]{18})[0-9]+$", "$1")
+    return parse_decimal(cut, 18).try_cast("long")
 
 
 def parse_as(c: Column, kind: str) -> Column:

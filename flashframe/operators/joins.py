@@ -1,10 +1,7 @@
-"""Joins with explicit NULL rules and a checked broadcast.
+"""Joins with explicit NULL rules.
 
-Broadcasting copies a table to every executor, so it is only safe when the
-table's size is bounded.  :func:`small_enough` counts the candidate side (one
-cheap job over a table known to be small, such as a lookup or a per-file
-list) and the join broadcasts only below ``max_rows``; above it Spark plans a
-shuffle join and adaptive execution splits skewed partitions.
+Whether a lookup table is broadcast is Spark's choice, by its size in bytes;
+adaptive execution splits the skewed partitions of a shuffle join.
 
 Outer joins against a large fact table are decomposed so that the fact side
 is never the build side of a shuffle join whose skewed partitions AQE cannot
@@ -20,17 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def small_enough(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counts at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its row count is within ``max_rows``, else ``df``."""
-    return F.broadcast(df) if small_enough(df, max_rows) else df
+from flashframe.functions.numeric import safe_divide
 
 
 def lookup_join(
@@ -38,16 +25,15 @@ def lookup_join(
     small: DataFrame,
     on: str | Sequence[str] | Column,
     how: str = "inner",
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Join a large table to a lookup table, broadcasting the lookup when it is small.
+    """Join a large table to a lookup table.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``: the join
     types for which the right (small) side can be the broadcast build side.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"lookup_join does not support how={how!r}")
-    return big.join(maybe_broadcast(small, max_rows), on, how)
+    return big.join(small, on, how)
 
 
 def right_join_to_dimension(
@@ -55,7 +41,6 @@ def right_join_to_dimension(
     dimension: DataFrame,
     fact_key: str,
     dim_key: str,
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Every dimension row with each matching fact row, or one row of NULL facts.
 
@@ -64,9 +49,7 @@ def right_join_to_dimension(
     dimension; unmatched dimension rows from an anti join with the distinct
     fact keys.
     """
-    matched = facts.join(
-        maybe_broadcast(dimension, max_rows), F.col(fact_key) == F.col(dim_key), "inner"
-    )
+    matched = facts.join(dimension, F.col(fact_key) == F.col(dim_key), "inner")
     fact_keys = facts.select(F.col(fact_key).alias("__k")).where(F.col("__k").isNotNull()).distinct()
     unmatched = dimension.join(fact_keys, F.col(dim_key) == F.col("__k"), "left_anti")
     return matched.unionByName(unmatched, allowMissingColumns=True)
@@ -77,43 +60,27 @@ def full_join_to_dimension(
     dimension: DataFrame,
     fact_key: str,
     dim_key: str,
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """``facts FULL OUTER JOIN dimension ON fact_key = dim_key`` (NULL keys never match).
 
     The left join keeps every fact row (the dimension may be broadcast); the
     dimension rows without facts are added by an anti join.
     """
-    left = facts.join(
-        maybe_broadcast(dimension, max_rows), F.col(fact_key) == F.col(dim_key), "left"
-    )
+    left = facts.join(dimension, F.col(fact_key) == F.col(dim_key), "left")
     fact_keys = facts.select(F.col(fact_key).alias("__k")).where(F.col("__k").isNotNull()).distinct()
     unmatched = dimension.join(fact_keys, F.col(dim_key) == F.col("__k"), "left_anti")
     return left.unionByName(unmatched, allowMissingColumns=True)
 
 
-def table_arithmetic(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    a: str,
-    b: str,
-) -> DataFrame:
-    """Align two tables on ``keys`` with a full outer join and combine ``a`` and ``b``.
-
-    A key present on one side only has NULL for the other side's value.
-    Outputs ``s = a + b``, ``d = b - a``, ``p = a * b`` and ``q = b / a`` (a
-    double, NULL for a zero divisor); any NULL operand gives NULL.  When both
-    inputs are aggregates on the same keys, their hash partitioning is reused
-    and the join adds no shuffle.
-    """
-    joined = left.select(*keys, a).join(right.select(*keys, b), list(keys), "full")
-    return joined.select(
+def combine(df: DataFrame, keys: Sequence[str], a: str, b: str) -> DataFrame:
+    """``keys``, ``a`` and ``b`` with ``s = a + b``, ``d = b - a``, ``p = a * b`` and
+    ``q = b / a`` (a double, NULL for a zero divisor); any NULL operand gives NULL."""
+    return df.select(
         *keys,
         a,
         b,
         (F.col(a) + F.col(b)).alias("s"),
         (F.col(b) - F.col(a)).alias("d"),
         (F.col(a) * F.col(b)).alias("p"),
-        F.try_divide(F.col(b).cast("double"), F.nullif(F.col(a).cast("double"), F.lit(0.0))).alias("q"),
+        safe_divide(F.col(b), F.col(a)).alias("q"),
     )

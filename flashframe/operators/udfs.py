@@ -1,8 +1,9 @@
-"""Callers' own Python functions, run as Arrow-batched pandas UDFs.
+"""Callers' own Python functions, run on Arrow batches as pandas data.
 
 The built-in expressions are always preferred; these wrappers are for
-functions that have no native form.  Each one declares its return type, and
-integer inputs arrive as nullable pandas integers, so NULL stays NULL.
+functions that have no native form.  Each one declares its return type.
+Integers reach the function as nullable pandas integers straight from Arrow, so
+NULL stays NULL and no digit is lost, whatever else the batch holds.
 """
 
 from __future__ import annotations
@@ -10,39 +11,52 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-_INTEGER_TYPES = ("bigint", "int", "smallint", "tinyint")
+_NULLABLE = {
+    pa.int8(): pd.Int8Dtype(),
+    pa.int16(): pd.Int16Dtype(),
+    pa.int32(): pd.Int32Dtype(),
+    pa.int64(): pd.Int64Dtype(),
+}.get
 
 
-def _nullable(s: pd.Series, spark_type: str) -> pd.Series:
-    return s.astype("Int64") if spark_type in _INTEGER_TYPES else s
+def _spark_type(declared: str | DataType) -> DataType:
+    return DataType.fromDDL(declared) if isinstance(declared, str) else declared
 
 
-def apply_column(df: DataFrame, column: str, fn: Callable[[pd.Series], pd.Series], return_type: str | DataType) -> Column:
-    """``fn`` applied to every value of ``column``, vectorised per Arrow batch."""
-    in_type = dict(df.dtypes)[column]
+def apply_column(
+    df: DataFrame, column: str, fn: Callable[[pd.Series], pd.Series], return_type: str | DataType
+) -> Column:
+    """``fn`` applied to every value of ``column``, a batch at a time."""
+    out = _spark_type(return_type)
 
-    @F.pandas_udf(return_type)
-    def _udf(s: pd.Series) -> pd.Series:
-        return fn(_nullable(s, in_type))
+    @F.arrow_udf(out)
+    def _udf(values: pa.Array) -> pa.Array:
+        return pa.array(fn(values.to_pandas(types_mapper=_NULLABLE)), to_arrow_type(out), from_pandas=True)
 
-    return _udf(F.col(column))
+    return _udf(df[column])
 
 
-def apply_row(df: DataFrame, columns: Sequence[str], fn: Callable[[pd.DataFrame], pd.Series], return_type: str | DataType) -> Column:
+def apply_row(
+    df: DataFrame,
+    columns: Sequence[str],
+    fn: Callable[[pd.DataFrame], pd.Series],
+    return_type: str | DataType,
+) -> Column:
     """``fn`` of the named columns of each row (a frame per batch) -> one value per row."""
-    types = dict(df.dtypes)
+    out = _spark_type(return_type)
 
-    @F.pandas_udf(return_type)
-    def _udf(rows: pd.DataFrame) -> pd.Series:
-        for c in rows.columns:
-            rows[c] = _nullable(rows[c], types[c])
-        return fn(rows)
+    @F.arrow_udf(out)
+    def _udf(rows: pa.Array) -> pa.Array:
+        frame = pa.Table.from_arrays(rows.flatten(), names=list(columns)).to_pandas(types_mapper=_NULLABLE)
+        return pa.array(fn(frame), to_arrow_type(out), from_pandas=True)
 
-    return _udf(F.struct(*[F.col(c) for c in columns]))
+    return _udf(F.struct(*[df[c] for c in columns]))
 
 
 def apply_group(
@@ -53,4 +67,10 @@ def apply_group(
     Each group is one task's input and must fit in its memory, so group keys
     should be fine-grained (a unit of a file, not a whole file set).
     """
-    return df.groupBy(*keys).applyInPandas(fn, schema)
+    out = _spark_type(schema)
+
+    def _group(rows: pa.Table) -> pa.Table:
+        result = fn(rows.to_pandas(types_mapper=_NULLABLE))
+        return pa.Table.from_pandas(result, schema=to_arrow_schema(out), preserve_index=False)
+
+    return df.groupBy(*keys).applyInArrow(_group, out)

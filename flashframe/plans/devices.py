@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flashframe.operators import table
 from flashframe.session import work_path
-from flashframe.sources.sinks import write_parquet
+from flashframe.sources.sinks import current_output, publish, read_csv, write_csv, write_parquet
 from flashframe.sources.tables import read_table
 
 DEVICE_COLUMNS = ("uid", "lot", "product", "wafer", "die_x", "die_y", "registered_at", "note")
@@ -111,3 +111,15 @@ def insert_rows(spark: SparkSession, d: str) -> DataFrame:
 
 
 INSERT_ROWS_SQL = "SELECT wecyc, block_id FROM block_map UNION ALL SELECT * FROM (VALUES (1500, 3), (100, 4))"
+
+
+def sink_csv(spark: SparkSession, d: str) -> DataFrame:
+    """The device list exported as CSV, which takes the place of the last export, and read back."""
+    devices = _devices(spark, d).select(*DEVICE_COLUMNS)
+    path = work_path(spark, "device_export")
+    write_csv(devices, path)
+    publish(spark, "device_export", path)
+    return read_csv(spark, current_output(spark, "device_export"), devices.schema)
+
+
+SINK_CSV_SQL = f"SELECT {_DEV} FROM devices"

@@ -12,12 +12,7 @@ from pyspark.sql import functions as F
 from flashframe.functions.cells import strip_ws
 from flashframe.functions.numeric import fixed_point_text
 from flashframe.operators import ordering, table, windows
-from flashframe.operators.joins import (
-    full_join_to_dimension,
-    lookup_join,
-    right_join_to_dimension,
-    table_arithmetic as align_and_combine,
-)
+from flashframe.operators.joins import combine, full_join_to_dimension, lookup_join, right_join_to_dimension
 from flashframe.operators.udfs import apply_column as udf_column
 from flashframe.sources.tables import FACT_CELL_KEY, FACT_COLUMNS, read_table
 
@@ -96,13 +91,15 @@ DISTINCT_ROWS_SQL = f"SELECT DISTINCT {', '.join(FACT_COLUMNS)} FROM fbc_facts"
 
 
 def table_arithmetic(spark: SparkSession, d: str) -> DataFrame:
-    """Per (Block, WL, String, Page): sums at wear 1500 (a) and 3000 (b), aligned
-    by a full outer join, with a + b, b - a, a * b and b / a."""
-    f = _facts(spark, d).where(F.col("WL").isNotNull() & F.col("Page").isNotNull())
+    """Per (Block, WL, String, Page): sums at wear 1500 (a) and 3000 (b) side by
+    side, with a + b, b - a, a * b and b / a.  Both come from one scan."""
     keys = ["Block", "WL", "String", "Page"]
-    a = f.where(F.col("WECyc") == 1500).groupBy(*keys).agg(F.sum("FBC").alias("a"))
-    b = f.where(F.col("WECyc") == 3000).groupBy(*keys).agg(F.sum("FBC").alias("b"))
-    return align_and_combine(a, b, keys, "a", "b")
+    wear = F.col("WECyc")
+    known = F.col("WL").isNotNull() & F.col("Page").isNotNull() & wear.isin(1500, 3000)
+    sums = _facts(spark, d).where(known).groupBy(*keys).agg(
+        F.sum(F.when(wear == 1500, F.col("FBC"))).alias("a"), F.sum(F.when(wear == 3000, F.col("FBC"))).alias("b")
+    )
+    return combine(sums, keys, "a", "b")
 
 
 TABLE_ARITHMETIC_SQL = """
@@ -157,12 +154,16 @@ JOIN_RIGHT_SQL = f"SELECT d.uid, {_JOINED_SELECT.split(', ', 1)[1]} FROM fbc_fac
 
 
 def join_full(spark: SparkSession, d: str) -> DataFrame:
-    """Facts and devices, matched on Uid, with unmatched rows of both sides."""
+    """Facts and devices, matched on Uid, with unmatched rows of both sides.
+
+    The device's identifier is ``device_uid``: stored tables can't have two
+    columns whose names differ only in case.
+    """
     j = full_join_to_dimension(_facts(spark, d), _device_cols(spark, d), "Uid", "dev_uid")
-    return j.select("Uid", F.col("dev_uid").alias("uid"), *_JOINED[1:])
+    return j.select("Uid", F.col("dev_uid").alias("device_uid"), *_JOINED[1:])
 
 
-JOIN_FULL_SQL = f"SELECT f.Uid, d.uid, {_JOINED_SELECT.split(', ', 1)[1]} FROM fbc_facts f FULL JOIN devices d ON d.uid = f.Uid"
+JOIN_FULL_SQL = f"SELECT f.Uid, d.uid AS device_uid, {_JOINED_SELECT.split(', ', 1)[1]} FROM fbc_facts f FULL JOIN devices d ON d.uid = f.Uid"
 
 
 def fbc_lot_summary(spark: SparkSession, d: str) -> DataFrame:
@@ -302,7 +303,7 @@ FROM f
 # --- per-row expressions -------------------------------------------------
 
 def apply_column(spark: SparkSession, d: str) -> DataFrame:
-    """A caller's scalar function (x + 2) run as a pandas UDF over FBC."""
+    """A caller's scalar function (x + 2) run over batches of FBC."""
     f = _facts(spark, d)
     return f.select("Uid", "measured_at", "FBC", udf_column(f, "FBC", lambda s: s + 2, "bigint").alias("fbc_applied"))
 

@@ -7,14 +7,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flashframe.functions.arrays import elementwise
+from flashframe.functions.arrays import elementwise, repeat_concat
 from flashframe.functions.numeric import floor_div, floor_mod, safe_divide
 from flashframe.operators import ordering, table, windows
 from flashframe.operators.udfs import apply_group as udf_group
 from flashframe.operators.udfs import apply_row as udf_row
 from flashframe.sources.tables import read_table
 from flashframe.sweep.layout import QLC, TLC
+from flashframe.sweep.job import merge_segments
 from flashframe.sweep.variants import relabel_in_set as relabel
+from flashframe.sweep.variants import segment_page
 
 IDS = ("file_id", "Unit", "seg", "shiftIndex")
 _IDS_LIST = ", ".join(IDS)
@@ -178,6 +180,49 @@ def relabel_in_set(spark: SparkSession, d: str) -> DataFrame:
 RELABEL_IN_SET_SQL = f"SELECT {_IDS_LIST}, CASE WHEN seg IN (1, 2, 3) THEN 'Top' WHEN seg = 0 THEN 'Lower' ELSE 'Top' END AS Page FROM qlc_rows"
 
 
+def case_first_match(spark: SparkSession, d: str) -> DataFrame:
+    """The page of every sweep line: the first true condition on its segment names it, else Top."""
+    return _tlc(spark, d).select(*IDS, segment_page(F.col("seg")).alias("Page"))
+
+
+CASE_FIRST_MATCH_SQL = f"""
+SELECT {_IDS_LIST}, CASE WHEN seg = 0 THEN 'Lower' WHEN seg = 1 THEN 'Middle' WHEN seg = 2 THEN 'Upper' ELSE 'Top' END AS Page
+FROM tlc_rows
+"""
+
+
+def array_build(spark: SparkSession, d: str) -> DataFrame:
+    """TLC count vectors padded with zeros to one element per QLC read level."""
+    counts = F.array(*[F.col(c) for c in TLC.fbc_columns])
+    padding = len(QLC.levels) - len(TLC.levels)
+    return _tlc(spark, d).select(*IDS, repeat_concat(counts, F.lit(0).cast("long"), padding).alias("counts"))
+
+
+ARRAY_BUILD_SQL = f"""
+SELECT {_IDS_LIST}, list_concat([{", ".join(TLC.fbc_columns)}], [{", ".join(["0"] * (len(QLC.levels) - len(TLC.levels)))}]) AS counts
+FROM tlc_rows
+"""
+
+
+def group_agg_spec(spark: SparkSession, d: str) -> DataFrame:
+    """Lines grouped by file, unit and shift index, with one function per column: the sum
+    of each count and the first offset by segment."""
+    columns = [c(x) for c in (TLC.shift, TLC.fbc) for x in TLC.levels]
+    return merge_segments(_tlc(spark, d), TLC).select("file_id", "Unit", "shiftIndex", *columns)
+
+
+GROUP_AGG_SPEC_SQL = (
+    "SELECT file_id, Unit, shiftIndex, "
+    + ", ".join(
+        f"first({TLC.shift(x)} ORDER BY seg NULLS LAST, {TLC.shift(x)}) FILTER (WHERE {TLC.shift(x)} IS NOT NULL) AS {TLC.shift(x)}"
+        for x in TLC.levels
+    )
+    + ", "
+    + ", ".join(f"CAST(coalesce(sum({TLC.fbc(x)}), 0) AS BIGINT) AS {TLC.fbc(x)}" for x in TLC.levels)
+    + " FROM tlc_rows WHERE Unit IS NOT NULL AND shiftIndex IS NOT NULL GROUP BY ALL"
+)
+
+
 def _row_total(rows: pd.DataFrame) -> pd.Series:
     """A caller's row function: total of the seven counts, NULLs skipped, NULL if all are."""
     return rows.sum(axis=1, min_count=1).astype("Int64")

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flashframe.functions.cells import FLOAT_PATTERN, INTEGER_PATTERN, parse_decimal, parse_float
+from flashframe.functions.cells import FLOAT_PATTERN, INTEGER_PATTERN, truncate_to_integer
+from flashframe.operators.sums import exact_sum
 from flashframe.quality import validate
 from flashframe.quality.contracts import CONDITION, QUOTATION, Contract
 from flashframe.quality.load import check_stored, validated_load
 from flashframe.session import work_path
-from flashframe.sources.sinks import write_parquet
+from flashframe.sources.sinks import current_output, publish, write_parquet
 from flashframe.sources.tables import read_table
 
 
@@ -50,8 +51,9 @@ def quotation_parquet_roundtrip(spark: SparkSession, d: str) -> DataFrame:
     """Typed quotation rows written as Parquet, read back and checked."""
     rows, _ = validated_load(_raw(spark, d), _quotations(spark, d), QUOTATION)
     path = work_path(spark, "quotation_parquet")
-    write_parquet(rows, path, mode="overwrite")
-    stored = spark.read.parquet(path)
+    write_parquet(rows, path)
+    publish(spark, "quotation_parquet", path)
+    stored = spark.read.parquet(current_output(spark, "quotation_parquet"))
     check_stored(stored, QUOTATION)
     return stored.select("file_id", *QUOTATION.names)
 
@@ -68,16 +70,13 @@ def reconcile_precision(spark: SparkSession, d: str) -> DataFrame:
 
 def stable_sum(spark: SparkSession, d: str) -> DataFrame:
     """Exact per-tape totals of read_crinkle as decimal(38,10): independent of order."""
-    q = _quotations(spark, d).select("tape", parse_decimal(F.col("read_crinkle"), 38, 10).alias("v"))
-    return q.where(F.col("v").isNotNull()).groupBy("tape").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("v").cast("decimal(38,10)").alias("total")
-    )
+    return exact_sum(_quotations(spark, d), ["tape"], F.col("read_crinkle"))
 
 
 def cast_column(spark: SparkSession, d: str) -> DataFrame:
     """tape_temp text to an integer, truncated toward zero; non-numbers give NULL."""
     q = _quotations(spark, d)
-    return q.select("file_id", "ID", "tape_temp", parse_float(F.col("tape_temp")).try_cast("long").alias("tape_temp_int"))
+    return q.select("file_id", "ID", "tape_temp", truncate_to_integer(F.col("tape_temp")).alias("tape_temp_int"))
 
 
 # --- reference SQL -------------------------------------------------------

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flashframe.functions.ids import DEFAULT_SEED, UID_LOW, UID_SPAN
 from flashframe.session import work_path
-from flashframe.sources.sinks import read_partitioned, write_parquet, write_partitioned
+from flashframe.sources.sinks import current_output, publish, read_partitioned, write_parquet, write_partitioned
 from flashframe.sources.tables import read_table
 from flashframe.sweep import variants
 from flashframe.sweep.files import CONDITION_PATTERN, accepted_files, classify_files, reject_report
-from flashframe.operators.joins import maybe_broadcast
 from flashframe.sweep.job import merge_segments, nearest_zero, sweep_job
 from flashframe.sweep.layout import QLC, TLC, Layout
 from flashframe.sweep.routing import route_by_cell_type
@@ -27,7 +26,10 @@ def _inputs(spark: SparkSession, tables_dir: str):
 
 
 def _store(spark: SparkSession, df: DataFrame, job: str, partition_by: tuple[str, ...]) -> DataFrame:
-    """Write ``df`` partitioned (replacing earlier output) and return the stored table.
+    """Write ``df`` partitioned, make it the job's current output and return the stored table.
+
+    A job has one current output.  Each run writes to a folder of its own, so readers of
+    the earlier output are not disturbed and an interrupted run leaves it current.
 
     Rows are rebalanced on the partition columns first: adaptive execution
     splits a hot condition over several tasks and merges small ones, so each
@@ -35,7 +37,8 @@ def _store(spark: SparkSession, df: DataFrame, job: str, partition_by: tuple[str
     """
     path = work_path(spark, job)
     write_partitioned(df.hint("rebalance", *partition_by), path, partition_by, mode="overwrite")
-    return read_partitioned(spark, path, df.schema)
+    publish(spark, job, path)
+    return read_partitioned(spark, current_output(spark, job), df.schema)
 
 
 def run_layout_job(spark: SparkSession, tables_dir: str, layout: Layout) -> tuple[DataFrame, DataFrame]:
@@ -115,10 +118,10 @@ def _level_columns(layout: Layout) -> list[str]:
 
 
 def _accepted_file_list(spark: SparkSession, tables_dir: str, layout: Layout) -> DataFrame:
-    """(file_id, path) of the layout's accepted files, broadcast when the list is small."""
+    """(file_id, path) of the layout's accepted files."""
     raw_files, block_map = _inputs(spark, tables_dir)
     acc = accepted_files(classify_files(raw_files), block_map)
-    return maybe_broadcast(acc.where(F.col("cell_type") == layout.cell_type).select("file_id", "path"))
+    return acc.where(F.col("cell_type") == layout.cell_type).select("file_id", "path")
 
 
 def _accepted_layout_lines(spark: SparkSession, tables_dir: str, layout: Layout) -> tuple[DataFrame, DataFrame]:
@@ -192,6 +195,45 @@ def sweep_address_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return variants.address_grid(files, produced, TLC)
 
 
+def sweep_read_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cell type, wear, retention and read level: the offset with the lowest median
+    fail bit count, next to the median at the offset nearest zero.
+
+    Readings are first counted per distinct count, so medians are exact and no group
+    of readings has to be held.
+    """
+    raw_files, _ = _inputs(spark, tables_dir)
+    files = classify_files(raw_files).where(F.col("reason").isNull())
+    parts = []
+    for layout in (TLC, QLC):
+        levels = F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(x).alias("level"), F.col(layout.shift(x)).alias("shift"), F.col(layout.fbc(x)).alias("fbc"))
+                    for x in layout.levels
+                ]
+            )
+        )
+        own = files.where(F.col("cell_type") == layout.cell_type).select("file_id", "cell_type", "WECyc", "DR")
+        lines = read_table(spark, tables_dir, LINE_TABLES[layout.cell_type])
+        parts.append(lines.join(own, "file_id").select("cell_type", "WECyc", "DR", levels))
+    group = ["cell_type", "WECyc", "DR", "level"]
+    counts = parts[0].union(parts[1]).where("shift is not null and fbc is not null").groupBy(*group, "shift", "fbc").count()
+    shift = Window.partitionBy(*group, "shift")
+    ranked = counts.withColumns({"upto": F.sum("count").over(shift.orderBy("fbc")), "n": F.sum("count").over(shift)})
+    # The middle reading, or the mean of the two in the middle.
+    lower = F.min(F.when(F.col("upto") * 2 >= F.col("n"), F.col("fbc")))
+    upper = F.min(F.when(F.col("upto") * 2 > F.col("n"), F.col("fbc")))
+    medians = ranked.groupBy(*group, "shift").agg(((lower + upper) / 2).alias("median"), F.max("n").alias("n"))
+    distance = F.abs(F.col("shift").cast("decimal(20,0)"))
+    return medians.groupBy(*group).agg(
+        F.min_by("shift", F.struct("median", distance, "shift")).alias("best_shift"),
+        F.min("median").alias("best_fbc"),
+        F.min_by("median", F.struct(distance, "shift")).alias("default_fbc"),
+        F.sum("n").alias("n_readings"),
+    )
+
+
 def sweep_expand_plan(
     spark: SparkSession, tables_dir: str, wecyc: int = 3000, dr: int = 0, seed: int = DEFAULT_SEED
 ) -> DataFrame:

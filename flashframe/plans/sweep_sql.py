@@ -235,3 +235,22 @@ SELECT file_id, path, split_part(path, '/', 1) AS lot, name,
   split_part(regexp_replace(name, '\.csv$', ''), '_', 2) AS field2
 FROM f
 """
+
+
+def _readings(layout: Layout, table: str) -> str:
+    return " UNION ALL ".join(
+        f"SELECT a.cell_type, a.WECyc, a.DR, '{x}' AS level, l.{layout.shift(x)} AS shift, l.{layout.fbc(x)} AS fbc "
+        f"FROM {table} l JOIN accepted a ON a.file_id = l.file_id AND a.cell_type = '{layout.cell_type}'"
+        for x in layout.levels
+    )
+
+
+SWEEP_READ_OFFSETS_SQL = f"""
+WITH {_FILES},
+r AS ({_readings(TLC, "tlc_rows")} UNION ALL {_readings(QLC, "qlc_rows")}),
+m AS (SELECT cell_type, WECyc, DR, level, shift, median(fbc) AS med, count(*) AS n
+      FROM r WHERE shift IS NOT NULL AND fbc IS NOT NULL GROUP BY ALL)
+SELECT cell_type, WECyc, DR, level, first(shift ORDER BY med, abs(shift), shift) AS best_shift, min(med) AS best_fbc,
+  first(med ORDER BY abs(shift), shift) AS default_fbc, CAST(sum(n) AS BIGINT) AS n_readings
+FROM m GROUP BY ALL
+"""

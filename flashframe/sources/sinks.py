@@ -9,8 +9,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flashframe.session import shared_root
+
 
 def write_partitioned(
     df: DataFrame,
@@ -45,10 +48,41 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> Data
     return df.select(*schema.fieldNames())
 
 
+# Quotes are doubled inside quoted text, NULL is an empty cell and empty text is "".
+_CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "nullValue": "",
+    "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write CSV with a header line; the output is a folder of part files."""
-    df.write.mode(mode).option("header", True).csv(path)
+    """Write UTF-8 CSV with a header line; the output is a folder of part files."""
+    df.write.mode(mode).options(**_CSV_OPTIONS).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Rows that :func:`write_csv` has written, equal in every value (line breaks included)."""
+    options = _CSV_OPTIONS | {"emptyValue": "", "multiLine": "true"}
+    return spark.read.schema(schema).options(**options).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
+
+
+def publish(spark: SparkSession, job: str, path: str) -> None:
+    """Make ``path`` the current output of ``job``, in place of any earlier one."""
+    row = spark.range(1).select(F.lit(path).alias("path"), F.current_timestamp().alias("written_at"))
+    row.write.mode("append").parquet(f"{shared_root(spark)}/flashframe/{job}/outputs")
+
+
+def current_output(spark: SparkSession, job: str) -> str:
+    """The folder that ``job`` published last."""
+    outputs = spark.read.parquet(f"{shared_root(spark)}/flashframe/{job}/outputs")
+    return outputs.agg(F.max_by("path", F.struct("written_at", "path"))).first()[0]

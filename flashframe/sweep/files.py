@@ -139,7 +139,9 @@ def accepted_files(
     """
     kwargs = {} if seed is None else {"seed": seed}
     ok = classified.where(F.col("reason").isNull())
-    lookup = block_map.select(F.col("wecyc").alias("_wecyc"), F.col("block_id").alias("_block_id"))
+    # One block per condition: Spark can then leave the lookup out of plans that
+    # need no block, and sees how small the file list is.
+    lookup = block_map.groupBy(F.col("wecyc").alias("_wecyc")).agg(F.min("block_id").alias("_block_id"))
     joined = lookup_join(ok, lookup, F.col("WECyc") == F.col("_wecyc"), "left")
     return joined.select(
         "file_id",

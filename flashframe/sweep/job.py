@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flashframe.functions.numeric import floor_div, floor_mod
-from flashframe.operators.joins import DEFAULT_BROADCAST_ROWS, small_enough
 from flashframe.sweep.keys import pack2
 from flashframe.sweep.layout import Layout
 
@@ -101,27 +100,17 @@ def page_table(lines: DataFrame, layout: Layout) -> DataFrame:
     return address(pages(selected, layout), layout)
 
 
-def sweep_job(
-    lines: DataFrame,
-    accepted: DataFrame,
-    layout: Layout,
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def sweep_job(lines: DataFrame, accepted: DataFrame, layout: Layout) -> DataFrame:
     """Fail bit counts per accepted file, page and address.
 
     ``lines``: the layout's sweep lines (file_id, Unit, seg, shiftIndex and the
     level columns).  ``accepted``: the accepted files of this layout with
     their condition and ids (see :func:`flashframe.sweep.files.accepted_files`).
-    Lines of other files are dropped by the join.  Above ``max_rows`` files
-    the file list is joined after the aggregates with a shuffle join.
+    Lines of other files are dropped before the aggregates; the file's columns
+    are joined to the few rows that the aggregates leave.
     """
     files = accepted.where(F.col("cell_type") == layout.cell_type).select(
         "file_id", "path", "DR", "WECyc", "BlockID", "uid"
     )
-    if small_enough(files, max_rows):
-        # The file list fits in memory: drop other files' lines before the
-        # aggregates and join the file columns without a shuffle.
-        files = F.broadcast(files)
-        lines = lines.join(files.select("file_id"), "file_id", "left_semi")
-    table = page_table(lines, layout)
+    table = page_table(lines.join(files.select("file_id"), "file_id", "left_semi"), layout)
     return table.join(files, "file_id", "inner").select(*OUTPUT_COLUMNS)

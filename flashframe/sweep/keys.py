@@ -6,9 +6,10 @@ would force a sort-based aggregate; two parts packed into a
 mutable in Spark's aggregation map) and make the choice unique, so a task
 retried after an executor loss picks the same row.
 
-Each part is mapped to a rank in ``0 .. 2**63 + 1``; the major rank is
-multiplied by 10**19, which exceeds every minor rank, so the packed order is
-the lexicographic order of the parts.
+The major part is shifted to lie around zero and multiplied by 2**64, which
+exceeds the range of the minor part, so the packed order is the lexicographic
+order of the parts.  A minor part may be any 64-bit value, and so may a major
+part that is ordered by magnitude.
 """
 
 from __future__ import annotations
@@ -16,32 +17,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_D = "decimal(20,0)"
-_OFFSET = 2**62  # a signed part must have magnitude below 2**62
-_NULL_RANK = 2**63 + 1  # a NULL part sorts after every value
-_SCALE = 10**19
+_HALF = 2**62
 
 
-def _lit(v: int) -> Column:
+def _integer(v: int) -> Column:
     return F.expr(f"CAST({v} AS DECIMAL(20,0))")
 
 
-def _rank(c: Column, absolute: bool, nulls_last: bool) -> Column:
-    d = c.cast(_D)
-    if absolute:
-        r = F.abs(d)  # 0 .. 2**63, no overflow in decimal
-        ok = F.lit(True)
-    else:
-        r = d + _lit(_OFFSET)
-        ok = (r >= 0) & (r < _lit(2 * _OFFSET))
-    r = F.when(ok | r.isNull(), r).otherwise(
-        F.raise_error(F.lit("ordering key out of range: |value| must be below 2**62"))
-    )
-    if nulls_last:
-        r = F.coalesce(r, _lit(_NULL_RANK))
-    return r
-
-
 def pack2(
     major: Column,
     minor: Column,
@@ -51,10 +33,14 @@ def pack2(
     """A key ordering by ``major`` (or ``|major|``) then ``minor``.
 
     NULL when ``minor`` is NULL, or ``major`` is NULL and ``major_nulls_last``
-    is false; ``min_by`` skips rows whose key is NULL.
+    is false; ``min_by`` skips rows whose key is NULL.  A signed ``major``
+    beyond 2**62 in magnitude ranks as 2**62.
     """
-    hi = _rank(major, major_abs, major_nulls_last)
-    lo = _rank(minor, False, False)
-    return (hi.cast("decimal(38,0)") * F.expr(f"CAST({_SCALE} AS DECIMAL(38,0))") + lo).cast(
-        "decimal(38,0)"
-    )
+    rank = major.cast("decimal(20,0)")
+    if major_abs:
+        rank = F.abs(rank) - _integer(_HALF)
+    else:
+        rank = F.when(rank.isNotNull(), F.greatest(_integer(-_HALF), F.least(_integer(_HALF), rank)))
+    if major_nulls_last:
+        rank = F.coalesce(rank, _integer(_HALF + 1))
+    return (rank.cast("decimal(38,0)") * _integer(2**64) + minor.cast("decimal(20,0)")).cast("decimal(38,0)")

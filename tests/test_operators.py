@@ -1,12 +1,15 @@
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from flashframe.functions import cells
 from flashframe.functions.arrays import elementwise, repeat_concat
 from flashframe.functions.numeric import floor_div, floor_mod, safe_divide
-from flashframe.operators import ordering, table, windows
+from flashframe.operators import ordering, table, udfs, windows
+from flashframe.operators.sums import exact_sum
 from flashframe.sweep.keys import pack2
 
 
@@ -179,7 +182,7 @@ def test_elementwise_arrays(spark):
 
 
 def test_packed_key_orders_like_the_pair(spark):
-    vals = [(a, b) for a in (-3, 0, 2, None) for b in (-5, 0, 7)]
+    vals = [(a, b) for a in (-(2**63), -3, 0, 2, 2**62, None) for b in (-(2**63), -5, 7, 2**63 - 1)]
     df = spark.createDataFrame(vals, "a bigint, b bigint")
     keyed = df.select("a", "b", pack2(F.col("a"), F.col("b"), major_abs=True, major_nulls_last=True).alias("k")).collect()
     got = [(r.a, r.b) for r in sorted(keyed, key=lambda r: r.k)]
@@ -203,3 +206,30 @@ def test_repeat_concat_appends_copies(spark):
     df = spark.createDataFrame([([1.0e8], 1.0e-8), ([], 2.0), (None, 1.0)], "a array<double>, v double")
     got = [r.x for r in df.select(repeat_concat(F.col("a"), F.col("v"), 3).alias("x")).collect()]
     assert got == [[1.0e8, 1.0e-8, 1.0e-8, 1.0e-8], [2.0, 2.0, 2.0], None]
+
+
+def test_numbers_keep_all_digits(spark):
+    # Made-up cells at the edge of what doubles can hold.
+    big = 9007199254740993
+    df = spark.createDataFrame([(1, big, None), (1, None, 1), (2, big, big)], "k long, a long, b long").coalesce(1)
+    assert {r[0] for r in df.select(udfs.apply_column(df, "a", lambda s: s + 2, "bigint")).collect()} == {big + 2, None}
+    total = udfs.apply_row(df, ["a", "b"], lambda rows: rows.sum(axis=1, min_count=1), "bigint")
+    assert [r[0] for r in df.select(total).collect()] == [big, 1, 2 * big]
+    largest = udfs.apply_group(df, ["k"], lambda g: g[["k", "a"]].sort_values("a").head(1), "k bigint, a bigint")
+    assert {tuple(r) for r in largest.collect()} == {(1, big), (2, big)}
+
+    texts = [str(big), " -2.7 ", "62.5", "1e3", "nan", None, "0." + "9" * 30, "9223372036854775807", "1e30"]
+    cells_ = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in cells_.select(cells.truncate_to_integer(F.col("t"))).collect()]
+    assert got == [big, -2, 62, 1000, None, None, 0, 2**63 - 1, None]
+
+
+def test_exact_sums(spark):
+    def total(*texts):
+        df = spark.createDataFrame([("x", t) for t in texts], "k string, t string").repartition(3)
+        return tuple(exact_sum(df, ["k"], F.col("t")).first())[1:]
+
+    assert total(*["0.00000000004"] * 10) == (10, Decimal("0.0000000004"))
+    assert total("1e25", "-0.5", "0.25", "abc", None) == (3, Decimal("9999999999999999999999999.75"))
+    with pytest.raises(Exception, match="too large"):
+        total("1e30", "1")

@@ -109,5 +109,5 @@ def test_reconcile_precision_and_exact_sum(spark):
     # Exact decimal sums do not depend on order: one large value and many small ones.
     vals = ["100000000"] + ["0.00000001"] * 127
     d = spark.createDataFrame([(v,) for v in vals], "v string")
-    total = lambda frame: frame.select(F.sum(parse_decimal(F.col("v"), 38, 10))).first()[0]
+    total = lambda frame: frame.select(F.sum(parse_decimal(F.col("v"), 10))).first()[0]
     assert total(d) == total(d.repartition(7).orderBy(F.rand(3))) and str(total(d)) == "100000000.0000012700"
