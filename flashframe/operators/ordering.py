@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 from flashframe.session import ensure_checkpointing
 
+BUCKET_ROWS = 1 << 21
+MAX_COPIES = 1 << 20
 _LOCAL_BITS = 33  # monotonically_increasing_id = partition index << 33 | row in partition
 
 
@@ -36,6 +38,12 @@ def order_spec(cols: Sequence[str], descending: Sequence[str] = ()) -> list[Colu
     return out
 
 
+def bucket_count(df: DataFrame) -> int:
+    """How many range buckets keep each near ``BUCKET_ROWS`` rows, whatever the table's size."""
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(least, -(-df.count() // BUCKET_ROWS))
+
+
 def number_rows(
     df: DataFrame,
     order: Sequence[Column],
@@ -51,8 +59,14 @@ def number_rows(
     """
     cols = df.columns
     spark = df.sparkSession
-    n = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    n = n_buckets or bucket_count(df)
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_all"))
+    # Very many copies of a row are dealt out in several parts.
+    part = F.sequence(F.lit(0).cast("long"), F.expr(f"(_all - 1) div {MAX_COPIES}"))
+    counted = counted.withColumn("_copies_part", F.explode(part)).withColumn(
+        "_copies", F.least(F.lit(MAX_COPIES), F.col("_all") - F.col("_copies_part") * MAX_COPIES).cast("long")
+    )
+    order = [*order, F.col("_copies_part")]
     ensure_checkpointing(spark)
     ranged = counted.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint()
     sizes = ranged.groupBy(F.spark_partition_id().alias("_part")).agg(F.sum("_copies").alias("_size"))

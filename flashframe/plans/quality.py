@@ -35,21 +35,20 @@ def validate_values(spark: SparkSession, d: str) -> DataFrame:
 
 def quotation_validated_load(spark: SparkSession, d: str) -> DataFrame:
     """Typed rows of quotation files that pass both checks."""
-    rows, report = validated_load(_raw(spark, d), _quotations(spark, d), QUOTATION)
-    write_parquet(report, work_path(spark, "quotation_load_report"))
-    return rows
+    path = work_path(spark, "quotation_verdicts")
+    return validated_load(_raw(spark, d), _quotations(spark, d), QUOTATION, path)[0]
 
 
 def condition_validated_load(spark: SparkSession, d: str) -> DataFrame:
     """Typed rows of condition files that pass both checks."""
-    rows, report = validated_load(_raw(spark, d), read_table(spark, d, "condition_rows"), CONDITION)
-    write_parquet(report, work_path(spark, "condition_load_report"))
-    return rows
+    path = work_path(spark, "condition_verdicts")
+    return validated_load(_raw(spark, d), read_table(spark, d, "condition_rows"), CONDITION, path)[0]
 
 
 def quotation_parquet_roundtrip(spark: SparkSession, d: str) -> DataFrame:
     """Typed quotation rows written as Parquet, read back and checked."""
-    rows, _ = validated_load(_raw(spark, d), _quotations(spark, d), QUOTATION)
+    verdicts = work_path(spark, "quotation_verdicts")
+    rows, _ = validated_load(_raw(spark, d), _quotations(spark, d), QUOTATION, verdicts)
     path = work_path(spark, "quotation_parquet")
     write_parquet(rows, path)
     publish(spark, "quotation_parquet", path)

@@ -18,9 +18,16 @@ from flashframe.quality.contracts import Contract
 from flashframe.quality.validate import file_faults, typed_columns
 
 
-def validated_load(raw_files: DataFrame, lines: DataFrame, contract: Contract) -> tuple[DataFrame, DataFrame]:
-    """(typed rows of passing files, report of failing files with their faults)."""
-    faults = file_faults(raw_files, lines, contract)
+def validated_load(
+    raw_files: DataFrame, lines: DataFrame, contract: Contract, verdicts_path: str
+) -> tuple[DataFrame, DataFrame]:
+    """(typed rows of passing files, report of failing files with their faults).
+
+    Every file's verdict is written to ``verdicts_path`` once, and both results
+    read it from there.
+    """
+    file_faults(raw_files, lines, contract).write.parquet(verdicts_path)
+    faults = lines.sparkSession.read.parquet(verdicts_path)
     passing = faults.where(F.col("ok")).select("file_id")
     rows = lookup_join(lines, passing, "file_id", "left_semi").select("file_id", *typed_columns(contract))
     report = faults.where(~F.col("ok")).select("file_id", "path", "faults")

@@ -4,22 +4,26 @@
   with dynamic partition overwrite: a rerun with the same input leaves the
   table unchanged, and new input replaces only the partitions it contains.
 * :func:`upsert_batch` merges a batch into the current table by cell, the
-  newest reading winning.  Each merge writes a new snapshot folder and then
-  records (batch_id, version) in a ledger; a batch already in the ledger is
-  skipped, and a merge interrupted before its ledger row is simply redone.
+  newest reading winning.  Only the conditions (WECyc, DR) that the batch
+  touches are read and written again, to a folder of their own.  A ledger then
+  records for each of them which folder is current.  A batch in the ledger is
+  skipped, and a merge interrupted before its ledger rows is simply redone.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from flashframe.sources.sinks import write_partitioned
 from flashframe.sources.tables import FACT_CELL_KEY, FACT_COLUMNS
 
 PARTITION_COLUMNS = ("WECyc", "DR")
-LEDGER_SCHEMA = StructType([StructField("batch_id", StringType()), StructField("version", LongType())])
+LEDGER_SCHEMA = "batch_id string, version long, run string, WECyc long, DR long"
 
 
 def load_partitioned(facts: DataFrame, path: str) -> None:
@@ -56,24 +60,30 @@ def _collapse(rows: DataFrame) -> DataFrame:
     )
 
 
-def _ledger(spark: SparkSession, root: str) -> list[tuple[str, int]]:
-    """The merged batches (a few rows per batch ever merged)."""
+def _ledger(spark: SparkSession, root: str) -> DataFrame:
+    """One row per merged batch and condition that it touched; a batch without any has one row."""
     try:
-        rows = spark.read.schema(LEDGER_SCHEMA).parquet(f"{root}/ledger").collect()
-    except Exception as exc:  # no ledger yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return []
-        raise
-    return [(r.batch_id, r.version) for r in rows]
+        return spark.read.schema(LEDGER_SCHEMA).parquet(f"{root}/ledger")
+    except AnalysisException as missing:  # no batch yet
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], LEDGER_SCHEMA)
 
 
 def current(spark: SparkSession, root: str, facts_schema: StructType) -> DataFrame | None:
-    """The latest snapshot, or None before the first merge."""
+    """The merged table with ``n_rows``, the rows seen per cell, or None before the first merge."""
     ledger = _ledger(spark, root)
-    if not ledger:
+    latest = (
+        ledger.where(F.col("WECyc").isNotNull()).groupBy(*PARTITION_COLUMNS).agg(F.max_by("run", "version").alias("run"))
+    )
+    if latest.isEmpty():
         return None
-    version = max(v for _, v in ledger)
-    return spark.read.parquet(f"{root}/v={version}")
+    types = {f.name: f.dataType for f in facts_schema.fields}
+    schema = StructType()
+    for name in FACT_COLUMNS:
+        schema = schema.add(name, types[name])
+    stored = spark.read.schema(schema.add("n_rows", "long").add("run", "string")).parquet(f"{root}/cells")
+    return stored.join(latest, ["run", *PARTITION_COLUMNS], "left_semi").select(*FACT_COLUMNS, "n_rows")
 
 
 def upsert_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: str) -> bool:
@@ -83,14 +93,25 @@ def upsert_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: str
     merged.  Returns False when ``batch_id`` was merged before (nothing done).
     """
     ledger = _ledger(spark, root)
-    if any(b == batch_id for b, _ in ledger):
+    last, merged = ledger.agg(F.max("version"), F.count_if(F.col("batch_id") == batch_id)).first()
+    if merged:
         return False
-    version = max((v for _, v in ledger), default=0) + 1
     keyed = F.col("Page").isNotNull() & F.col("WL").isNotNull()
     batch.where(~keyed).write.mode("overwrite").parquet(f"{root}/aside/batch={batch_id}")
     incoming = batch.where(keyed).select(*FACT_COLUMNS).withColumn("n_rows", F.lit(1).cast("long"))
+    touched = incoming.select(*PARTITION_COLUMNS).distinct()
     prior = current(spark, root, batch.schema)
-    rows = incoming if prior is None else incoming.unionByName(prior.select(*FACT_COLUMNS, "n_rows"))
-    _collapse(rows).write.mode("overwrite").parquet(f"{root}/v={version}")
-    spark.createDataFrame([(batch_id, version)], LEDGER_SCHEMA).write.mode("append").parquet(f"{root}/ledger")
+    rows = incoming
+    if prior is not None:
+        rows = rows.unionByName(prior.join(touched, list(PARTITION_COLUMNS), "left_semi"))
+    run = uuid.uuid4().hex
+    merged_rows = _collapse(rows).hint("rebalance", *PARTITION_COLUMNS)
+    write_partitioned(merged_rows, f"{root}/cells/run={run}", PARTITION_COLUMNS, mode="append")
+    entry = spark.range(1).select(
+        F.lit(batch_id).alias("batch_id"), F.lit((last or 0) + 1).cast("long").alias("version"), F.lit(run).alias("run")
+    )
+    conditions = touched.select(*[F.col(c).cast("long") for c in PARTITION_COLUMNS], F.lit(run).alias("run"))
+    entry.join(conditions, "run", "left").select("batch_id", "version", "run", *PARTITION_COLUMNS).coalesce(
+        1
+    ).write.mode("append").parquet(f"{root}/ledger")
     return True

@@ -68,7 +68,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Rows that :func:`write_csv` has written, equal in every value (line breaks included)."""
-    options = _CSV_OPTIONS | {"emptyValue": "", "multiLine": "true"}
+    # The reader compares text with its NULL mark, which therefore must not be the empty text.
+    options = _CSV_OPTIONS | {"emptyValue": "", "nullValue": "\0", "multiLine": "true"}
     return spark.read.schema(schema).options(**options).csv(path)
 
 

@@ -1,3 +1,4 @@
+import os
 from collections import Counter
 from decimal import Decimal
 
@@ -10,6 +11,8 @@ from flashframe.functions.arrays import elementwise, repeat_concat
 from flashframe.functions.numeric import floor_div, floor_mod, safe_divide
 from flashframe.operators import ordering, table, udfs, windows
 from flashframe.operators.sums import exact_sum
+from flashframe.sources.csv import scan_csv_tree
+from flashframe.sources.sinks import read_csv, write_csv
 from flashframe.sweep.keys import pack2
 
 
@@ -233,3 +236,38 @@ def test_exact_sums(spark):
     assert total("1e25", "-0.5", "0.25", "abc", None) == (3, Decimal("9999999999999999999999999.75"))
     with pytest.raises(Exception, match="too large"):
         total("1e30", "1")
+
+
+def test_buckets_follow_the_row_count(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "BUCKET_ROWS", 100)
+    monkeypatch.setattr(ordering, "MAX_COPIES", 7)
+    assert ordering.bucket_count(spark.range(800)) == 8 < ordering.bucket_count(spark.range(5000)) == 50
+    copies = spark.range(2500).select((F.col("id") % 3).alias("v"))
+    numbered = ordering.number_rows(copies, ordering.order_spec(["v"]), "pos")
+    assert [r.v for r in sorted(numbered.collect())] == sorted(i % 3 for i in range(2500))
+    assert [r.pos for r in sorted(numbered.collect())] == list(range(2500))
+
+
+def test_csv_values_go_to_their_own_columns(spark, scratch):
+    folder = os.path.join(scratch, "a", "b")
+    os.makedirs(folder)
+    for name, text in {
+        "one.csv": "\ufeffseg,Unit\n4,40\n5,\n",
+        "two.csv": " Unit , other,seg\n1,x,2\n1,x,2\n",
+        "header.csv": "Unit,seg\n",
+        "empty.csv": "",
+        "part.csv": "Unit\n7\n",
+    }.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write(text)
+    schema = spark.createDataFrame([], "Unit long, seg long").schema
+    got = Counter((r.Unit, r.seg) for r in scan_csv_tree(spark, scratch, schema).collect())
+    assert got == {(40, 4): 1, (None, 5): 1, (1, 2): 2, (7, None): 1}
+
+
+def test_csv_export_keeps_every_value(spark, scratch):
+    texts = [None, "", " ", "a,b", 'say "hi"', "back\\slash", '\\"', "two\nlines", "cr\r\nlf", "  padded  ", "ünï 😀", "#x"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    for _ in range(2):
+        write_csv(df, os.path.join(scratch, "out"))
+    assert [r.t for r in sorted(read_csv(spark, os.path.join(scratch, "out"), df.schema).collect())] == texts

@@ -1,3 +1,6 @@
+import os
+import uuid
+
 import datetime as dt
 
 import pytest
@@ -5,6 +8,7 @@ from pyspark.sql import functions as F
 
 from flashframe.functions.cells import fits, is_missing, parse_decimal
 from flashframe.quality.contracts import CONDITION, QUOTATION
+from flashframe.plans import quality
 from flashframe.quality.load import check_stored, validated_load
 from flashframe.quality.validate import reconcile_precision, validate_columns, validate_primary_key, validate_values
 
@@ -20,6 +24,7 @@ GOOD = [
     (1, "2", "11", "3", "1", "97", "1", "1e-3", "60", "3mon", "62.5", "1250"),
 ]
 BAD = [(2, "3", "abc", "3", "0", "1", "0.1", "0.2", "1.5", "2w", "NaN", "1")]
+from tests.oracle import data_dir
 
 
 def _index(spark):
@@ -54,9 +59,13 @@ def test_value_check_counts_missing_and_bad(spark):
     assert rep[(4, "ID")] == (0, 0, 0)  # a file without lines is reported
 
 
-def test_validated_load_keeps_passing_files_typed(spark):
+def _new(folder):
+    return os.path.join(folder, uuid.uuid4().hex)
+
+
+def test_validated_load_keeps_passing_files_typed(spark, scratch):
     lines = spark.createDataFrame(GOOD + BAD, Q_LINES)
-    rows, report = validated_load(_index(spark), lines, QUOTATION)
+    rows, report = validated_load(_index(spark), lines, QUOTATION, _new(scratch))
     got = rows.collect()
     assert len(got) == 3 and {r.file_id for r in got} == {1}
     assert dict(rows.dtypes)["ID"] == "bigint" and dict(rows.dtypes)["tape_temp"] == "double"
@@ -67,21 +76,21 @@ def test_validated_load_keeps_passing_files_typed(spark):
     check_stored(rows, QUOTATION)
 
 
-def test_check_stored_rejects_wrong_schema_and_nulls(spark):
+def test_check_stored_rejects_wrong_schema_and_nulls(spark, scratch):
     lines = spark.createDataFrame(GOOD, Q_LINES)
-    rows, _ = validated_load(_index(spark), lines, QUOTATION)
+    rows, _ = validated_load(_index(spark), lines, QUOTATION, _new(scratch))
     with pytest.raises(ValueError):
         check_stored(rows.withColumn("tape_temp", F.col("tape_temp").cast("string")), QUOTATION)
     with pytest.raises(ValueError):
         check_stored(rows.withColumn("ID", F.lit(None).cast("bigint")), QUOTATION)
 
 
-def test_condition_contract(spark):
+def test_condition_contract(spark, scratch):
     lines = spark.createDataFrame([(5, "85", "1h", "3", "2.5"), (5, "85", "1h", "3", "2.5")], "file_id bigint, scotch_temp string, scotch_time string, tape string, stapler_temp string")
-    rows, report = validated_load(_index(spark), lines, CONDITION)
+    rows, report = validated_load(_index(spark), lines, CONDITION, _new(scratch))
     assert rows.count() == 2 and report.count() == 0
     bad = spark.createDataFrame([(5, "85.5", "1h", "3", "2.5")], lines.schema)
-    rows, report = validated_load(_index(spark), bad, CONDITION)
+    rows, report = validated_load(_index(spark), bad, CONDITION, _new(scratch))
     assert rows.count() == 0 and report.count() == 1
 
 
@@ -111,3 +120,8 @@ def test_reconcile_precision_and_exact_sum(spark):
     d = spark.createDataFrame([(v,) for v in vals], "v string")
     total = lambda frame: frame.select(F.sum(parse_decimal(F.col("v"), 10))).first()[0]
     assert total(d) == total(d.repartition(7).orderBy(F.rand(3))) and str(total(d)) == "100000000.0000012700"
+
+
+def test_clean_condition_files_load(spark):
+    rows = quality.condition_validated_load(spark, data_dir("sf0.001"))
+    assert rows.count() == 5

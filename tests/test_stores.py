@@ -43,6 +43,20 @@ def test_upsert_newest_wins_and_replays_do_nothing(spark, scratch):
     assert spark.read.parquet(os.path.join(root, "aside")).count() == 1
 
 
+def test_upsert_leaves_other_conditions_alone(spark, scratch):
+    root = os.path.join(scratch, "store")
+
+    def files(condition):
+        return {os.path.join(d, f) for d, _, names in os.walk(root) for f in names if f"/{condition}" in d}
+
+    upsert_batch(spark, root, spark.createDataFrame([_row(0, 100, "Lower", 5, 0, 1), _row(3, 100, "Top", 1, 0, 1)], SCHEMA), "a")
+    before = files("WECyc=100/DR=0"), files("WECyc=100/DR=3")
+    upsert_batch(spark, root, spark.createDataFrame([_row(3, 100, "Top", 2, 5, 6)], SCHEMA), "b")
+    assert files("WECyc=100/DR=0") == before[0] and files("WECyc=100/DR=3") > before[1]
+    rows = current(spark, root, spark.createDataFrame([], SCHEMA).schema).collect()
+    assert {(r.DR, r.FBC, r.n_rows) for r in rows} == {(0, 5, 1), (3, 2, 2)}
+
+
 def test_streaming_daily_totals_resume_after_stop(spark, scratch):
     rows = [_row(0, 100 if i % 2 else 3000, "Lower", None if i % 5 == 0 else i, -24 * (i % 20), i) for i in range(60)]
     df = spark.createDataFrame(rows, SCHEMA)

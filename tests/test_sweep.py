@@ -1,8 +1,14 @@
+import os
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from flashframe.plans import lines as plan_lines
+from flashframe.plans import sweep as plan_sweep
+from flashframe.sources.sinks import current_output
 from flashframe.sources.tables import read_table
+from flashframe.streaming.ingest import read_ingested, read_rejects, run_ingest
 from flashframe.sweep import variants
 from flashframe.sweep.files import accepted_files, classify_files, reject_report
 from flashframe.sweep.job import merge_segments, nearest_zero, sweep_job
@@ -167,3 +173,37 @@ def test_group_function_matches_native_selection(spark, size):
     want = native.select("file_id", "Unit", F.inline(per_level))
     got = plan_lines.apply_group(spark, d)
     assert spark_rows(got) == spark_rows(want), diff(spark_rows(got), spark_rows(want))
+
+
+@pytest.mark.parametrize("extreme", [2**62, -(2**63), 2**63 - 1])
+def test_extreme_offsets_stop_nothing(spark, extreme):
+    index = [index_row(1, "TLC/3000_0.csv"), index_row(2, "TLC/bad.csv")]
+    odd = [(f, 0, 0, 99, *[extreme] * 7, *[5] * 7) for f in (1, 2)]
+    want = _run(spark, index, unit_lines(1, 0)).collect()
+    got = _run(spark, index, unit_lines(1, 0) + odd).collect()
+    assert sorted(got) == sorted(want) and len(got) == 3
+    alone = _run(spark, index, odd).collect()
+    assert {r.Page: r.FBC for r in alone} == {"Lower": 5, "Middle": 15, "Upper": 15}
+
+
+def test_files_are_ingested_once(spark, scratch):
+    lines = spark.createDataFrame(unit_lines(1, 0) + unit_lines(2, 0), LINE_SCHEMA)
+    path = os.path.join(scratch, "lines")
+    lines.write.partitionBy("file_id").parquet(path)
+    stored = {"TLC": spark.read.schema(lines.schema).parquet(path)}
+    blocks = spark.createDataFrame([(3000, 1)], BLOCKS)
+    out, checkpoint = os.path.join(scratch, "out"), os.path.join(scratch, "checkpoint")
+    batches = [[(1, "TLC/3000_0.csv")] * 2 + [(3, "TLC/bad.csv")], [(1, "TLC/3000_0.csv"), (2, "TLC/3000_3.csv"), (3, "TLC/bad.csv")]]
+    for i, files in enumerate(batches):
+        raw = spark.createDataFrame([index_row(*f) for f in files], INDEX_SCHEMA)
+        raw.coalesce(1).write.parquet(os.path.join(scratch, "index", str(i)))
+        run_ingest(spark, os.path.join(scratch, "index", "*"), raw.schema, stored, blocks, out, checkpoint)
+    assert Counter(r.path for r in read_ingested(spark, out).collect()) == {"TLC/3000_0.csv": 3, "TLC/3000_3.csv": 3}
+    assert [r.file_id for r in read_rejects(spark, out).collect()] == [3]
+
+
+def test_a_second_run_takes_the_place_of_the_first(spark):
+    first = plan_sweep.sweep_tlc_job(spark, data_dir("sf0.001")).count()
+    second = plan_sweep.sweep_tlc_job(spark, data_dir("odd")).count()
+    stored = spark.read.parquet(current_output(spark, "sweep_tlc_job")).count()
+    assert first != second and stored == second
