@@ -37,7 +37,9 @@ from flashframe.llm.textbytes import LOWER, SPACES, Texts, mix, text_slices, wor
 FEW = 16  # documents that may meet in a shingle as pairs
 BITMAP_BITS = 1 << 26
 MAX_MATCHES = 4
+# A block of a cluster holds about so many shingles and documents at most.
 BLOCK_SHINGLES = 1 << 18
+BLOCK_DOCUMENTS = 1 << 10
 _MATRIX_COLUMNS = 4096
 
 
@@ -193,24 +195,26 @@ def _block_links(percent: int):
     return run
 
 
-def spanning_links(a: np.ndarray, b: np.ndarray, n: int) -> tuple[list[int], list[int]]:
+def spanning_links(a: np.ndarray, b: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """As few of the links ``a[i]``-``b[i]`` between ``n`` nodes as connect the same nodes."""
-    root = list(range(n))
-
-    def find(i: int) -> int:
-        while root[i] != i:
-            root[i] = root[root[i]]
-            i = root[i]
-        return i
-
-    kept_a, kept_b = [], []
-    for i, j in zip(a.tolist(), b.tolist(), strict=True):
-        x, y = find(i), find(j)
-        if x != y:
-            root[max(x, y)] = min(x, y)
-            kept_a.append(i)
-            kept_b.append(j)
-    return kept_a, kept_b
+    group = np.arange(n)
+    kept = []
+    links = np.flatnonzero(group[a] != group[b])
+    while len(links):
+        high, low = np.maximum(group[a[links]], group[b[links]]), np.minimum(group[a[links]], group[b[links]])
+        # One link leads from each group to one with a smaller number: no circles.
+        choice = np.full(n, -1)
+        choice[high] = np.arange(len(links))
+        choice = choice[choice >= 0]
+        kept.append(links[choice])
+        into = np.arange(n)
+        into[high[choice]] = low[choice]
+        while (further := into[into]).tolist() != into.tolist():
+            into = further
+        group = into[group]
+        links = links[group[a[links]] != group[b[links]]]
+    chosen = np.concatenate(kept) if kept else np.zeros(0, dtype=np.int64)
+    return a[chosen], b[chosen]
 
 
 def _cluster_links(published: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -229,7 +233,7 @@ def _cluster_links(published: DataFrame, sets: DataFrame, percent: int) -> DataF
         .withColumn("class", size_class)
     )
     classes = members.groupBy("cluster", "class").agg(
-        F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks")
+        F.ceil(F.greatest(F.sum("n") / BLOCK_SHINGLES, F.count(F.lit(1)) / BLOCK_DOCUMENTS)).cast("int").alias("blocks")
     )
     near = classes.select("cluster", (F.col("class") - 1).alias("class"), F.col("blocks").alias("above")).join(
         classes.select("cluster", "class"), ["cluster", "class"], "right"

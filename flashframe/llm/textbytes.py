@@ -31,9 +31,13 @@ class Texts(NamedTuple):
 
 def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[Texts]:
     """``column`` in runs of whole texts of about ``max_bytes``; a longer text comes alone."""
-    column = column.cast(pa.large_string()).fill_null("")
+    wide = pa.types.is_large_string(column.type)
     _, offsets, data = column.buffers()
-    at = np.frombuffer(offsets, dtype=np.int64)[column.offset : column.offset + len(column) + 1]
+    at = np.frombuffer(offsets, dtype=np.int64 if wide else np.int32)
+    at = at[column.offset : column.offset + len(column) + 1].astype(np.int64)
+    if column.null_count and np.diff(at)[column.is_null().to_numpy(zero_copy_only=False)].any():
+        yield from text_slices(column.fill_null(""), max_bytes)
+        return
     all_bytes = np.frombuffer(data or b"", dtype=np.uint8)
     start = 0
     while start < len(column):
