@@ -11,7 +11,7 @@ from flashframe.sources.sinks import current_output, publish, read_partitioned,
 from flashframe.sources.tables import read_table
 from flashframe.sweep import variants
 from flashframe.sweep.files import CONDITION_PATTERN, accepted_files, classify_files, reject_report
-from flashframe.sweep.job import merge_segments, nearest_zero, sweep_job
+from flashframe.sweep.job import merge_segments, nearest_zero, page_table, sweep_job
 from flashframe.sweep.layout import QLC, TLC, Layout
 from flashframe.sweep.routing import route_by_cell_type
 
@@ -187,12 +187,8 @@ def sweep_page_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sweep_address_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected address grid of each accepted TLC file, flagged with the job's cells."""
-    raw_files, block_map = _inputs(spark, tables_dir)
-    acc = accepted_files(classify_files(raw_files), block_map)
-    lines = read_table(spark, tables_dir, "tlc_rows")
-    produced = sweep_job(lines, acc, TLC)
-    files = acc.where(F.col("cell_type") == TLC.cell_type).select("path")
-    return variants.address_grid(files, produced, TLC)
+    lines, files = _accepted_layout_lines(spark, tables_dir, TLC)
+    return variants.address_grid(files, page_table(lines, TLC), TLC)
 
 
 def sweep_read_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -108,13 +108,13 @@ def page_audit(lines: DataFrame, layout: Layout = TLC) -> DataFrame:
 def address_grid(files: DataFrame, produced: DataFrame, layout: Layout = TLC) -> DataFrame:
     """The full WL x String x Page grid of each file, flagged with the job's cells.
 
-    ``files``: (path) of the accepted files; ``produced``: the job's rows
-    (path, WL, String, Page, FBC).  The grid is generated per file with
+    ``files``: (file_id, path) of the accepted files; ``produced``: the pages
+    made from their lines (file_id, WL, String, Page, FBC).  The grid is generated per file with
     ``explode`` (no cross join); a left join marks present cells.
     """
     n_wl = layout.units_per_file // layout.strings_per_wl
     grid = (
-        files.select("path")
+        files.select("file_id", "path")
         .withColumn("WL", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_wl - 1).cast("long"))))
         .withColumn(
             "String",
@@ -123,9 +123,9 @@ def address_grid(files: DataFrame, produced: DataFrame, layout: Layout = TLC) ->
         .withColumn("Page", F.explode(F.array(*[F.lit(p) for p in layout.page_names])))
     )
     cells = produced.select(
-        "path", "WL", "String", "Page", F.lit(True).alias("_present"), F.col("FBC").isNotNull().alias("_has")
+        "file_id", "WL", "String", "Page", F.lit(True).alias("_present"), F.col("FBC").isNotNull().alias("_has")
     )
-    joined = grid.join(cells, ["path", "WL", "String", "Page"], "left")
+    joined = grid.join(cells, ["file_id", "WL", "String", "Page"], "left")
     return joined.select(
         "path",
         "WL",
