@@ -13,7 +13,7 @@ PAGES = ("Lower", "Middle", "Upper", "Top")
 TAILS = {"p50": 500, "p99": 990, "p999": 999}  # in thousandths
 
 
-def _page(name: str = "Page") -> F.Column:
+def usual_page(name: str = "Page") -> F.Column:
     """Page in its usual spelling; anything else is NULL."""
     page = F.initcap(strip_ws(F.col(name)))
     return F.when(page.isin(*PAGES), page)
@@ -28,7 +28,7 @@ def fbc_tail_report(spark: SparkSession, d: str) -> DataFrame:
     """
     counts = (
         read_table(spark, d, "fbc_facts")
-        .groupBy("WECyc", "DR", _page().alias("Page"), "FBC")
+        .groupBy("WECyc", "DR", usual_page().alias("Page"), "FBC")
         .agg(F.count(F.lit(1)).alias("n"))
     )
     keys = ["scope", "WECyc", "DR", "Page"]
@@ -89,7 +89,7 @@ def fbc_read_repeatability(spark: SparkSession, d: str) -> DataFrame:
     readings = (
         read_table(spark, d, "fbc_facts")
         .select(*FACT_COLUMNS)
-        .withColumn("Page", _page())
+        .withColumn("Page", usual_page())
         .where(F.col("Page").isNotNull() & F.col("WL").isNotNull() & F.col("FBC").isNotNull())
         .distinct()
     )

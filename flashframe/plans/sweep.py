@@ -241,3 +241,57 @@ def sweep_expand_plan(
     tagged = plan.withColumns({"WECyc": F.lit(wecyc).cast("long"), "DR": F.lit(dr).cast("long")})
     stored = _store(spark, tagged, "sweep_expand_plan", ("WECyc", "DR"))
     return stored.where((F.col("WECyc") == wecyc) & (F.col("DR") == dr)).select(*plan.columns)
+
+
+def sweep_retest_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each repeated TLC sweep of a lot and condition against the first one, page by page.
+
+    The first test is the file modified earliest (then the smallest ``file_id``).  The lines
+    go through the sweep job once: each file's page counts are handed to the comparisons that
+    it takes part in, where the two counts of an address meet in one aggregate.
+    """
+    raw_files, block_map = _inputs(spark, tables_dir)
+    tests = (
+        accepted_files(classify_files(raw_files), block_map)
+        .where(F.col("cell_type") == TLC.cell_type)
+        .select("file_id", "path", "WECyc", "DR", _nth_field(F.col("path"), "/", 1).alias("lot"))
+        .join(raw_files.select("file_id", "modified_at"), "file_id")
+    )
+    group = ["lot", "WECyc", "DR"]
+    firsts = tests.groupBy(*group).agg(F.min(F.struct("modified_at", "file_id", "path")).alias("first"))
+    retests = tests.join(firsts, group).where(F.col("file_id") != F.col("first.file_id"))
+    sides = F.array(
+        F.struct(F.col("file_id").alias("source_id"), F.lit(True).alias("again")),
+        F.struct(F.col("first.file_id").alias("source_id"), F.lit(False).alias("again")),
+    )
+    parts = retests.select(F.col("file_id").alias("retest_id"), F.inline(sides))
+
+    lines = read_table(spark, tables_dir, LINE_TABLES[TLC.cell_type])
+    used = lines.join(parts.select(F.col("source_id").alias("file_id")), "file_id", "left_semi")
+    counts = page_table(used, TLC).where(F.col("FBC").isNotNull())
+    addresses = (
+        counts.join(parts, F.col("file_id") == F.col("source_id"))
+        .groupBy("retest_id", "Page", "WL", "String")
+        .agg(F.max(F.when(F.col("again"), F.col("FBC"))).alias("new"), F.max(F.when(~F.col("again"), F.col("FBC"))).alias("old"))
+        .withColumn("change", F.col("new") - F.col("old"))
+    )
+    compared = addresses.groupBy(F.col("retest_id").alias("file_id"), "Page").agg(
+        F.count("change").alias("n_both"),
+        F.count_if(F.col("change").isNull()).alias("n_one"),
+        F.avg("change").alias("mean_change"),
+        F.max(F.abs("change")).alias("max_change"),
+    )
+    names = F.explode(F.array(*[F.lit(p) for p in TLC.page_names]))
+    every = retests.select("file_id", "path", F.col("first.path").alias("first_path"), "WECyc", "DR", names.alias("Page"))
+    return every.join(compared, ["file_id", "Page"], "left").select(
+        "file_id",
+        "path",
+        "first_path",
+        "WECyc",
+        "DR",
+        "Page",
+        F.coalesce("n_both", F.lit(0)).cast("long").alias("n_both"),
+        F.coalesce("n_one", F.lit(0)).cast("long").alias("n_one"),
+        "mean_change",
+        "max_change",
+    )

@@ -254,3 +254,19 @@ SELECT cell_type, WECyc, DR, level, first(shift ORDER BY med, abs(shift), shift)
   first(med ORDER BY abs(shift), shift) AS default_fbc, CAST(sum(n) AS BIGINT) AS n_readings
 FROM m GROUP BY ALL
 """
+
+SWEEP_RETEST_COMPARE_SQL = f"""
+WITH {_FILES},{_lines(TLC, "tlc_rows")},{_merged(TLC)},{_selected(TLC)},{_pages(TLC)},
+tests AS (SELECT a.*, row_number() OVER g AS nth, first_value(a.file_id) OVER g AS first_id, first_value(a.path) OVER g AS first_path
+  FROM accepted a JOIN raw_files r USING (file_id) WHERE a.cell_type = 'TLC'
+  WINDOW g AS (PARTITION BY split_part(a.path, '/', 1), a.WECyc, a.DR ORDER BY r.modified_at, file_id)),
+retests AS (SELECT * FROM tests, (SELECT unnest({_list(TLC.page_names)}) AS Page) WHERE nth > 1),
+units AS (SELECT DISTINCT t.file_id, t.Page, p.Unit FROM retests t JOIN pages p ON p.file_id IN (t.file_id, t.first_id)),
+changes AS (SELECT t.file_id, t.Page, n.FBC AS new, o.FBC AS old
+  FROM retests t JOIN units u ON u.file_id = t.file_id AND u.Page = t.Page
+  LEFT JOIN pages n ON n.file_id = t.file_id AND n.Page = t.Page AND n.Unit = u.Unit
+  LEFT JOIN pages o ON o.file_id = t.first_id AND o.Page = t.Page AND o.Unit = u.Unit)
+SELECT t.file_id, t.path, t.first_path, t.WECyc, t.DR, t.Page, count(new - old) AS n_both,
+  count(*) FILTER ((new IS NULL) <> (old IS NULL)) AS n_one, avg(new - old) AS mean_change, max(abs(new - old)) AS max_change
+FROM retests t LEFT JOIN changes c USING (file_id, Page) GROUP BY ALL
+"""

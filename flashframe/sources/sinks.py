@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flashframe.session import shared_root
+from flashframe.session import shared_root, work_path
 
 
 def write_partitioned(
@@ -77,6 +77,17 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new folder for ``name`` in the shared folder and read back.
+
+    For a stage that is read more than once: a lost executor costs no recomputation, and
+    Spark plans the joins that follow from the table's real size.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def publish(spark: SparkSession, job: str, path: str) -> None:
     """Make ``path`` the current output of ``job``, in place of any earlier one."""
     row = spark.range(1).select(F.lit(path).alias("path"), F.current_timestamp().alias("written_at"))

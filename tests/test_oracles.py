@@ -2,10 +2,10 @@
 
 import pytest
 
-from flashframe.plans import devices, facts, lines, quality, reliability, stores, sweep, sweep_sql
+from flashframe.plans import devices, facts, lines, quality, reliability, stores, sweep, sweep_sql, wafers
 from tests.oracle import data_dir, diff, spark_rows, sql_rows
 
-MODULES = (facts, lines, devices, quality, reliability, stores)
+MODULES = (facts, lines, devices, quality, reliability, stores, wafers)
 
 
 def _pairs():
