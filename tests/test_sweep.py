@@ -15,7 +15,7 @@ from flashframe.sweep.job import merge_segments, nearest_zero, sweep_job
 from flashframe.sweep.layout import QLC, TLC
 from flashframe.sweep.routing import route_by_cell_type
 from tests.oracle import data_dir, diff, spark_rows
-from tests.sweep_rows import INDEX_SCHEMA, LINE_SCHEMA, TLC_HEADER, index_row, unit_lines
+from tests.sweep_rows import INDEX_SCHEMA, LINE_SCHEMA, TLC_HEADER, WORKED, index_row, unit_lines
 
 BLOCKS = "wecyc bigint, block_id bigint"
 
@@ -207,3 +207,24 @@ def test_a_second_run_takes_the_place_of_the_first(spark):
     second = plan_sweep.sweep_tlc_job(spark, data_dir("odd")).count()
     stored = spark.read.parquet(current_output(spark, "sweep_tlc_job")).count()
     assert first != second and stored == second
+
+
+def test_retests_are_compared_with_the_earliest_test(spark, scratch):
+    """Made-up files: 2 is the first test of its lot and condition, 1 repeats it with one unit more, 3 has no lines."""
+    paths = ["L1/TLC/b/100_3.csv", "L1/TLC/a/100_3.csv", "L1/TLC/c/100_3.csv", "L2/TLC/100_3.csv", "L1/TLC/100-3.csv"]
+    index = [index_row(i, path) for i, path in enumerate(paths, 1)]
+    index[0] = (*index[0][:4], index[0][4].replace(month=2), None)
+    index[2] = (*index[2][:4], index[2][4].replace(month=3), None)
+    more = WORKED | {"D": (0, (8, 7, 11, 17))}
+    lines = unit_lines(1, 0, counts=more) + unit_lines(1, 1) + unit_lines(2, 0) + unit_lines(4, 0)
+    spark.createDataFrame(index, INDEX_SCHEMA).write.parquet(f"{scratch}/raw_files.parquet")
+    spark.createDataFrame([(3000, 1)], BLOCKS).write.parquet(f"{scratch}/block_map.parquet")
+    spark.createDataFrame(lines, LINE_SCHEMA).write.parquet(f"{scratch}/tlc_rows.parquet")
+    got = {(r.file_id, r.Page): tuple(r)[2:5] + tuple(r)[6:] for r in plan_sweep.sweep_retest_compare(spark, scratch).collect()}
+    first = paths[1]
+    assert got == {
+        (1, "Lower"): (first, 100, 3, 1, 1, 10.0, 10),
+        (1, "Middle"): (first, 100, 3, 1, 1, 0.0, 0),
+        (1, "Upper"): (first, 100, 3, 1, 1, 0.0, 0),
+        **{(3, page): (first, 100, 3, 0, 1, None, None) for page in ("Lower", "Middle", "Upper")},
+    }
