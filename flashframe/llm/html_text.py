@@ -55,10 +55,12 @@ MAX_LINK_DENSITY = 0.5
 LONG = 80
 STOP_DENSITY = 0.15
 
-_TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]{0,4096}+"|'[^']{0,4096}+'|["'])*+)>""")
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
+# Quotes enclose a value only right after "="; anywhere else they are plain characters.
+_NAME = r"[^\s/>=]++|=[^\s/>=]*+"
+_VALUE = r""""[^"]*+"|'[^']*+'|[^\s>]*+"""
+_TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|(?:{_NAME})(?:\s*+=\s*+(?:{_VALUE}))?+)*+)>")
+_ATTRIBUTE = re.compile(rf"({_NAME})(?:\s*+=\s*+({_VALUE}))?")
 _PARTS = re.compile(r"[a-z]+")
-_HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true)""", re.IGNORECASE)
 
 
 class Block(NamedTuple):
@@ -70,15 +72,26 @@ class Block(NamedTuple):
     in_article: bool
 
 
+def _attributes(written: str) -> dict[str, str]:
+    """Attributes of a tag by lower-case name; the first of a name counts."""
+    found: dict[str, str] = {}
+    for m in _ATTRIBUTE.finditer(written):
+        found.setdefault(m[1].lower(), (m[2] or "").strip("\"'"))
+    return found
+
+
 def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in BOILERPLATE_TAGS or (tag == "header" and not in_article):
         return True
     if not attributes or tag in ("article", "main", "body", "html"):
         return False
-    if _HIDDEN.search(attributes):
+    given = _attributes(attributes)
+    if "hidden" in given or given.get("aria-hidden", "").lower() == "true":
         return True
     return any(
-        part in BOILERPLATE_NAMES for m in _NAMES.finditer(attributes) for part in _PARTS.findall(m[1].lower())
+        part in BOILERPLATE_NAMES
+        for name in ("class", "id", "role")
+        for part in _PARTS.findall(given.get(name, "").lower())
     )
 
 

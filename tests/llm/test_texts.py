@@ -123,6 +123,13 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+def test_long_attribute_values_end_at_their_quote():
+    value = "x > y " * 1000
+    html = f"""<div data-state="{value}"><p title='{value}'>{LONG}</p><p class="a"">{LONG}</p><p>5" wide</p><p>{LONG}</p></div>"""
+    assert main_text(html) == f'{LONG}\n\n{LONG}\n\n5" wide\n\n{LONG}'
+    assert main_text(f"""<div data-state="a hidden class=menu"><p>{LONG}</p></div>""") == LONG
+
+
 def test_every_page_has_a_row(spark):
     pages = spark.createDataFrame([(1, None, None), (2, "u", f"<p>{LONG}")], "page_id long, url string, html string")
     assert {tuple(r) for r in extract_text(pages).collect()} == {(1, None, ""), (2, "u", LONG)}
