@@ -2,13 +2,15 @@
 
 A page is cut into blocks of text at its block-level tags.  The first pass
 judges each block on its own: blocks in menus, forms, adverts and the like, and
-blocks made of links, are out; long blocks rich in stop words are in.  Short
-and unclear blocks stay open.  In the second pass an open block takes the label
-of its nearest decided neighbour, so a short line between paragraphs stays and
-one among menu entries goes.
+blocks made of links, are out; long blocks rich in stop words are in, and so are
+all other long ones if the page's language has no list of stop words.  Short
+blocks stay open.  In the second pass an open block takes the label of its
+nearest decided neighbour, so a short line between paragraphs stays and one
+among menu entries goes.
 
 If a page marks its article, only its blocks are looked at, without the menus and
-forms inside it; open ones count as text if none of them is decided.
+forms inside it.  Long ones are text whatever their words, and open ones count as
+text if no block of the article is.
 """
 
 from __future__ import annotations
@@ -54,12 +56,17 @@ STOP_WORDS = frozenset(
 MAX_LINK_DENSITY = 0.5
 LONG = 80
 STOP_DENSITY = 0.15
+# Languages of the stop words, and the share that they have at least in text written in one.
+# Related languages share some of the words: Italian text has 13 % of them, Portuguese 18 %.
+STOP_LANGUAGES = frozenset(("en", "fr", "de", "es"))
+LISTED_DENSITY = 0.25
 
 # Quotes enclose a value only right after "="; anywhere else they are plain characters.
 _NAME = r"[^\s/>=]++|=[^\s/>=]*+"
 _VALUE = r""""[^"]*+"|'[^']*+'|[^\s>]*+"""
 _TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|(?:{_NAME})(?:\s*+=\s*+(?:{_VALUE}))?+)*+)>")
 _ATTRIBUTE = re.compile(rf"({_NAME})(?:\s*+=\s*+({_VALUE}))?")
+_HTML = re.compile(r"<html[\s>]", re.IGNORECASE)
 _PARTS = re.compile(r"[a-z]+")
 
 
@@ -182,16 +189,38 @@ def _after(html: str, tag: str, at: int) -> int:
     return m.end() if m else len(html)
 
 
-def _judge(block: Block) -> bool | None:
+def _stop_words(text: str) -> tuple[int, int]:
+    """Number of stop words in ``text``, and of all words."""
+    words = text.lower().split()
+    return sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words), len(words)
+
+
+def _language(html: str) -> str:
+    """The language that the page declares, without its region, or ""."""
+    start = _HTML.search(html)
+    tag = _TAG.match(html, start.start()) if start else None
+    return re.split("[-_]", _attributes(tag[3]).get("lang", "").strip().lower())[0] if tag else ""
+
+
+def _judge(blocks: list[Block], language: str, marked: bool) -> list[bool | None]:
     """First pass: text, no text, or open (None)."""
-    if block.boilerplate or block.linked > MAX_LINK_DENSITY * len(block.text):
-        return False
-    if len(block.text) < LONG:
-        return None
-    words = block.text.lower().split()
-    if sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) >= STOP_DENSITY * len(words):
-        return True
-    return None if block.in_article else False
+    labels: list[bool | None] = []
+    long: dict[int, tuple[int, int]] = {}
+    for i, b in enumerate(blocks):
+        if b.boilerplate or b.linked > MAX_LINK_DENSITY * len(b.text):
+            labels.append(False)
+        elif len(b.text) < LONG:
+            labels.append(None)
+        else:
+            labels.append(True)
+            if not marked:
+                long[i] = _stop_words(b.text)
+    # The density around the average stop word, so that lists of names or goods do not lower it.
+    around = sum(n * n / of for n, of in long.values())
+    if language in STOP_LANGUAGES | {""} and around > LISTED_DENSITY * sum(n for n, _ in long.values()):
+        for i, (n, of) in long.items():
+            labels[i] = n >= STOP_DENSITY * of
+    return labels
 
 
 def main_text(html: str | None) -> str:
@@ -200,9 +229,11 @@ def main_text(html: str | None) -> str:
     marked = any(b.in_article and not b.boilerplate for b in blocks)
     if marked:
         blocks = [b for b in blocks if b.in_article and not b.boilerplate]
-    labels = [_judge(b) for b in blocks]
+    labels = _judge(blocks, _language(html or ""), marked)
+    if marked and True not in labels:
+        labels = [label is None for label in labels]
     # Second pass: how far back and ahead the nearest decided neighbour is.
-    nearest: list[tuple[int, bool]] = [(len(labels) + 1, marked)] * len(labels)
+    nearest: list[tuple[int, bool]] = [(len(labels) + 1, False)] * len(labels)
     for order in (range(len(labels)), range(len(labels) - 1, -1, -1)):
         last = None
         for i in order:

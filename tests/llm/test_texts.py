@@ -130,6 +130,27 @@ def test_long_attribute_values_end_at_their_quote():
     assert main_text(f"""<div data-state="a hidden class=menu"><p>{LONG}</p></div>""") == LONG
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "Miasto leży na północy kraju i słynie z mostów, a każdego roku przyjeżdża tu pociągiem wielu gości z zagranicy.",
+        "Ogni anno molti visitatori arrivano in treno, e quasi tutti restano due giorni prima di ripartire verso i monti.",
+        "Город лежит на севере страны и известен своими мостами, и каждый год сюда приезжают поездом многие гости.",
+    ],
+)
+def test_languages_without_stop_words(text):
+    menu = "<ul><li><a href='x'>More like this</a></li></ul>"
+    assert main_text(f"<div><p>{text}</p><p>2024</p><p>{text}</p></div>{menu}") == f"{text}\n\n2024\n\n{text}"
+    assert main_text(f"<article><p>{text}</p>{menu}<p>{text}</p></article>") == f"{text}\n\n{text}"
+    assert main_text(f"<html lang='it-IT'><p>{text}</p><p>{LONG}</p>") == f"{text}\n\n{LONG}"
+
+
+def test_stop_words_decide_where_they_are_listed():
+    goods = "Lamp 40 W, lamp 60 W, " * 20
+    assert main_text(f"<html lang=en><p>{LONG}</p><p>{goods}</p><p>{LONG}</p>") == f"{LONG}\n\n{LONG}"
+    assert main_text("<article><p>Two</p><p>lines</p><p><a href='x'>More</a></p></article>") == "Two\n\nlines"
+
+
 def test_every_page_has_a_row(spark):
     pages = spark.createDataFrame([(1, None, None), (2, "u", f"<p>{LONG}")], "page_id long, url string, html string")
     assert {tuple(r) for r in extract_text(pages).collect()} == {(1, None, ""), (2, "u", LONG)}
