@@ -33,11 +33,13 @@ BLOCK_TAGS = frozenset(
 )
 # Block tags whose content belongs to them until they are closed.
 CONTAINERS = BLOCK_TAGS - frozenset("body dd dt h1 h2 h3 h4 h5 h6 hr html li p td th tr".split())
-# Elements whose content is never text of the page.
+# Elements whose content is never text of the page.  The head is not among them: its
+# tags may be left out, and all that it can hold is listed here or has no content.
 SKIPPED = frozenset(
-    "script style title textarea noscript template iframe svg math select button object canvas audio video head".split()
+    "script style title textarea noscript noframes template iframe svg math select button object canvas audio "
+    "video".split()
 )
-NOT_MARKUP = frozenset("script style title textarea noscript iframe".split())
+NOT_MARKUP = frozenset("script style title textarea noscript noframes iframe".split())
 BOILERPLATE_TAGS = frozenset("nav footer aside form menu dialog search fieldset".split())
 # Words in a class, id or role that mark a container as no part of the article.
 BOILERPLATE_NAMES = frozenset(
@@ -148,8 +150,8 @@ def page_blocks(html: str) -> list[Block]:
             continue
         closing, tag, at = bool(m[1]), m[2].lower(), m.end()
         if skipping:
-            # Only the end of the element, or of the head, leads out of it.
-            if (closing and tag == skipping) or (skipping == "head" and tag == "body"):
+            # Only the end of the element leads out of it.
+            if closing and tag == skipping:
                 skipping = ""
             elif tag in NOT_MARKUP and not closing:
                 at = _after(html, tag, at)

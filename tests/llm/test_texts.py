@@ -151,6 +151,12 @@ def test_stop_words_decide_where_they_are_listed():
     assert main_text("<article><p>Two</p><p>lines</p><p><a href='x'>More</a></p></article>") == "Two\n\nlines"
 
 
+@pytest.mark.parametrize("end", ["", "</head>", "<body>", "</head><body>"])
+def test_head_ends_without_its_end_tag(end):
+    head = "<head><meta charset=utf-8><title>T</title><style>p {}</style><noscript><p>no</p></noscript><link href=x>"
+    assert main_text(f"<!DOCTYPE html>{head}{end}<p>{LONG}</p><p>Yes.") == f"{LONG}\n\nYes."
+
+
 def test_every_page_has_a_row(spark):
     pages = spark.createDataFrame([(1, None, None), (2, "u", f"<p>{LONG}")], "page_id long, url string, html string")
     assert {tuple(r) for r in extract_text(pages).collect()} == {(1, None, ""), (2, "u", LONG)}
