@@ -11,6 +11,9 @@ among menu entries goes.
 If a page marks its article, only its blocks are looked at, without the menus and
 forms inside it.  Long ones are text whatever their words, and open ones count as
 text if no block of the article is.
+
+Forms, and containers of which one part of a class name speaks against them, may
+also wrap the whole page.  They count as text if no text lies outside them.
 """
 
 from __future__ import annotations
@@ -40,7 +43,7 @@ SKIPPED = frozenset(
     "video".split()
 )
 NOT_MARKUP = frozenset("script style title textarea noscript noframes iframe".split())
-BOILERPLATE_TAGS = frozenset("nav footer aside form menu dialog search fieldset".split())
+BOILERPLATE_TAGS = frozenset("nav footer aside menu dialog search".split())
 # Words in a class, id or role that mark a container as no part of the article.
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
@@ -48,6 +51,13 @@ BOILERPLATE_NAMES = frozenset(
     "notice pager pagination popup promo promotion related reply replies respond search share sharing sidebar "
     "signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Those of blocks that list other articles or comments, each perhaps an <article> of its own.
+LISTING_NAMES = frozenset(
+    "breadcrumb breadcrumbs comment comments contentinfo disqus footer menu nav navbar navigation pager pagination "
+    "related replies reply respond sidebar".split()
+)
+# Class names with these say what a container has or how it is, as in "has-sidebar".
+STATE_NAMES = frozenset("has with without no open closed".split())
 # Frequent function words of English, French, German and Spanish.
 STOP_WORDS = frozenset(
     "a an and are as at be by for from have he in is it not of on or that the this to was with you "
@@ -73,12 +83,28 @@ _PARTS = re.compile(r"[a-z]+")
 
 
 class Block(NamedTuple):
-    """``text`` with single spaces; ``linked``: its characters inside links."""
+    """``text`` with single spaces; ``linked``: its characters inside links;
+    ``wrapper``: number of the innermost wrapper around it, or -1."""
 
     text: str
     linked: int
     boilerplate: bool
     in_article: bool
+    wrapper: int
+
+
+class Wrapper(NamedTuple):
+    """A container that is boilerplate unless it holds the article.
+
+    ``sign`` is the tag or word that speaks against it, "" if only a marked article
+    in it can be text.  ``outer`` and ``listing`` are numbers of wrappers, or -1: the
+    next one around it, and the innermost one whose articles are judged with it.
+    """
+
+    sign: str
+    in_article: bool
+    outer: int
+    listing: int
 
 
 def _attributes(written: str) -> dict[str, str]:
@@ -89,29 +115,42 @@ def _attributes(written: str) -> dict[str, str]:
     return found
 
 
-def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in BOILERPLATE_TAGS or (tag == "header" and not in_article):
-        return True
-    if not attributes or tag in ("article", "main", "body", "html"):
-        return False
-    given = _attributes(attributes)
+def _sign(tag: str, written: str, in_article: bool) -> tuple[bool, str | None]:
+    """Whether a container is boilerplate for certain, and else its sign as a wrapper, if any."""
+    if tag in BOILERPLATE_TAGS:
+        return True, None
+    if tag in ("form", "fieldset"):
+        return False, "form"
+    sign = "" if tag == "header" and not in_article else None
+    if not written or tag in ("article", "main", "body", "html"):
+        return False, sign
+    given = _attributes(written)
     if "hidden" in given or given.get("aria-hidden", "").lower() == "true":
-        return True
-    return any(
-        part in BOILERPLATE_NAMES
-        for name in ("class", "id", "role")
-        for part in _PARTS.findall(given.get(name, "").lower())
-    )
+        return True, None
+    for name in " ".join(given.get(a, "") for a in ("class", "id", "role")).lower().split():
+        parts = _PARTS.findall(name)
+        found = BOILERPLATE_NAMES.intersection(parts)
+        if not found or not STATE_NAMES.isdisjoint(parts):
+            continue
+        if len(parts) > 1:
+            sign = min(found & LISTING_NAMES or found) if sign is None else sign
+        elif in_article or found & LISTING_NAMES:
+            return True, None
+        else:
+            sign = ""
+    return False, sign
 
 
-def page_blocks(html: str) -> list[Block]:
-    """Blocks of ``html`` in page order, with character references decoded."""
+def page_blocks(html: str) -> tuple[list[Block], list[Wrapper]]:
+    """Blocks of ``html`` in page order, with character references decoded, and the wrappers around them."""
     blocks: list[Block] = []
+    wrappers: list[Wrapper] = []
     parts: list[str] = []
     linked = 0
     in_link = False
-    open_: list[tuple[str, bool, bool]] = []  # containers with what holds inside them
+    open_: list[tuple[str, bool, bool, int]] = []  # containers with what holds around them
     boilerplate = in_article = False
+    wrapper = -1
     skipping = ""
 
     def flush() -> None:
@@ -119,7 +158,7 @@ def page_blocks(html: str) -> list[Block]:
         if parts:
             text = " ".join(unescape("".join(parts)).split())
             if text:
-                blocks.append(Block(text, linked, boilerplate, in_article))
+                blocks.append(Block(text, linked, boilerplate, in_article, wrapper))
             parts.clear()
         linked = 0
 
@@ -174,15 +213,54 @@ def page_blocks(html: str) -> list[Block]:
         if tag not in CONTAINERS:
             continue
         if not closing:
-            open_.append((tag, boilerplate, in_article))
-            boilerplate = boilerplate or _is_boilerplate(tag, m[3], in_article)
-            in_article = in_article or tag in ("article", "main")
-        elif any(tag == name for name, _, _ in open_):
+            open_.append((tag, boilerplate, in_article, wrapper))
+            if boilerplate:
+                continue
+            boilerplate, sign = _sign(tag, m[3], in_article)
+            if tag in ("article", "main"):
+                wrapper = wrappers[wrapper].listing if tag == "article" and wrapper >= 0 else -1
+                in_article = True
+            elif sign is not None:
+                listing = wrappers[wrapper].listing if wrapper >= 0 else -1
+                if sign in LISTING_NAMES or (in_article and sign != "form"):
+                    listing = len(wrappers)
+                wrappers.append(Wrapper(sign, in_article, wrapper, listing))
+                wrapper = len(wrappers) - 1
+        elif any(tag == name for name, *_ in open_):
             name = ""
             while name != tag:
-                name, boilerplate, in_article = open_.pop()
+                name, boilerplate, in_article, wrapper = open_.pop()
     flush()
-    return blocks
+    return blocks, wrappers
+
+
+def _around_text(blocks: list[Block], labels: list[bool | None], wrappers: list[Wrapper]) -> set[int]:
+    """The wrappers that hold the article, and -1 for the page itself.
+
+    From the page inwards, as long as no text has been found: the wrapper with the
+    most text, and those beside it that have the same sign.
+    """
+    texts = {b.wrapper for b, label in zip(blocks, labels, strict=True) if label}
+    beside = {b.wrapper for b, label in zip(blocks, labels, strict=True) if b.in_article and label is not False}
+    size = [0] * len(wrappers)
+    for b, label in zip(blocks, labels, strict=True):
+        if label and b.wrapper >= 0:
+            size[b.wrapper] += len(b.text)
+    inner: dict[int, list[int]] = {}
+    for i, w in reversed(list(enumerate(wrappers))):
+        if w.outer >= 0:
+            size[w.outer] += size[i]
+        # A form within an article wraps it only if nothing else is there.
+        if size[i] and w.sign and not (w.sign == "form" and w.in_article and w.outer in beside):
+            inner.setdefault(w.outer, []).append(i)
+    level = {-1}
+    found = {-1}
+    while level and level.isdisjoint(texts):
+        within = [i for outer in level for i in inner.get(outer, ())]
+        sign = wrappers[max(within, key=size.__getitem__)].sign if within else ""
+        level = {i for i in within if wrappers[i].sign == sign}
+        found |= level
+    return found
 
 
 def _after(html: str, tag: str, at: int) -> int:
@@ -204,7 +282,7 @@ def _language(html: str) -> str:
     return re.split("[-_]", _attributes(tag[3]).get("lang", "").strip().lower())[0] if tag else ""
 
 
-def _judge(blocks: list[Block], language: str, marked: bool) -> list[bool | None]:
+def _judge(blocks: list[Block], language: str) -> list[bool | None]:
     """First pass: text, no text, or open (None)."""
     labels: list[bool | None] = []
     long: dict[int, tuple[int, int]] = {}
@@ -215,7 +293,7 @@ def _judge(blocks: list[Block], language: str, marked: bool) -> list[bool | None
             labels.append(None)
         else:
             labels.append(True)
-            if not marked:
+            if not b.in_article:
                 long[i] = _stop_words(b.text)
     # The density around the average stop word, so that lists of names or goods do not lower it.
     around = sum(n * n / of for n, of in long.values())
@@ -227,11 +305,15 @@ def _judge(blocks: list[Block], language: str, marked: bool) -> list[bool | None
 
 def main_text(html: str | None) -> str:
     """The page's article: its blocks in page order, joined by blank lines."""
-    blocks = page_blocks(html or "")
+    blocks, wrappers = page_blocks(html or "")
+    language = _language(html or "")
+    if wrappers:
+        around = _around_text(blocks, _judge(blocks, language), wrappers)
+        blocks = [b._replace(boilerplate=b.boilerplate or b.wrapper not in around) for b in blocks]
     marked = any(b.in_article and not b.boilerplate for b in blocks)
     if marked:
         blocks = [b for b in blocks if b.in_article and not b.boilerplate]
-    labels = _judge(blocks, _language(html or ""), marked)
+    labels = _judge(blocks, language)
     if marked and True not in labels:
         labels = [label is None for label in labels]
     # Second pass: how far back and ahead the nearest decided neighbour is.

@@ -157,6 +157,27 @@ def test_head_ends_without_its_end_tag(end):
     assert main_text(f"<!DOCTYPE html>{head}{end}<p>{LONG}</p><p>Yes.") == f"{LONG}\n\nYes."
 
 
+@pytest.mark.parametrize(
+    "start",
+    ["<form id=f>", "<div class='site has-sidebar'>", "<div class='with-comments'>", "<div id='sidebar-layout'>", "<form><div class='nav-page'>"],
+)
+@pytest.mark.parametrize("article", ["article", "main", "div"])
+def test_wrappers_of_the_whole_page(start, article):
+    beside = (
+        f"<nav><p>{LONG}</p></nav><div class='comment-list'><article><p>{LONG} No.</p></article></div>"
+        f"<footer><article><p>{LONG}</p></article></footer><div class='cookie-notice'><p>{LONG}</p></div>"
+    )
+    text = f"<{article}><h1>Title</h1><p>{LONG}</p><p>{LONG}</p></{article}>"
+    assert main_text(f"<body>{start}{text}{beside}") == f"Title\n\n{LONG}\n\n{LONG}"
+
+
+def test_articles_in_forms_and_comments():
+    article = f"<article><p>{LONG}</p></article>"
+    assert main_text(f"{article}<form>{article}</form><div id=comments>{article}</div>") == f"{LONG}\n\n{LONG}"
+    assert main_text(f"<div><p>{LONG}</p></div><div class='comments-area'>{article}</div>") == LONG
+    assert main_text(f"<main><div class='page-widget'>{article}</div><div class='page-widget'>{article}</div></main>") == f"{LONG}\n\n{LONG}"
+
+
 def test_every_page_has_a_row(spark):
     pages = spark.createDataFrame([(1, None, None), (2, "u", f"<p>{LONG}")], "page_id long, url string, html string")
     assert {tuple(r) for r in extract_text(pages).collect()} == {(1, None, ""), (2, "u", LONG)}
