@@ -22,8 +22,14 @@ MAX_REPEATS = 1.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in some language; those without text or without a letter go."""
+    """Documents in some language; those without text or without a letter go.
+
+    If no document is labelled with a language there is nothing to learn from, and
+    every text with a letter stays.
+    """
     model = train_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.select(F.struct("*").alias("row"), language_of(F.col("text"), model)["lang_pred"].alias("lang"))
     return found.where(F.col("lang") != UNKNOWN).select("row.*")
 

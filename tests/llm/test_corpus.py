@@ -110,6 +110,13 @@ def test_mix_repeats_small_sources(spark):
     assert weights["big"] / weights["mid"] == pytest.approx(9000 / count["mid"][0], rel=0.03)
 
 
+def test_documents_without_language_labels_stay(spark, documents):
+    unlabelled = documents.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
+    assert kept.columns == documents.columns
+    assert {r.doc_id for r in kept.collect()} == {1, 2, 5, 6, 7, 9, 10, 12}
+
+
 def test_pipeline_on_odd_rows(spark, documents, no_documents):
     kept = documents.union(documents)
     expected = [{1, 2, 5, 6, 7, 9, 10, 12}, {1, 5, 6, 7, 9, 10, 12}, {1, 5, 9, 10, 12}, {1, 5, 9, 10, 12}]
