@@ -24,6 +24,7 @@ import os
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ from flashframe.sources.sinks import stored
 
 # How the byte-level vocabulary splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Markers that are one token wherever they stand in a text.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 _BUCKETS = 256
 _BATCH_BYTES = 4 << 20
 
@@ -43,7 +46,7 @@ def _encoding(ranks_path: str):
 
     with open(ranks_path, "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
 def token_pieces(
@@ -65,7 +68,7 @@ def token_pieces(
     out = schema.add("piece", "integer").add("start", "long").add("length", "long").add("ids", "binary")
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoding(ranks_path).encode_ordinary
+        encode = partial(_encoding(ranks_path).encode, allowed_special="all")
         rows: list[tuple] = []
         held = 0
 

@@ -89,6 +89,19 @@ def test_token_pieces_match_the_tokenizer(documents, no_documents):
     assert pack_documents(no_documents).count() == 0
 
 
+def test_end_markers_in_texts_are_one_token(spark):
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    texts = ["<|endoftext|>", "One text. \n <|endoftext|>  Another<|endoftext|><|endoftext|>", "<|endoftext| >"]  # made up for the test
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in token_pieces(docs, os.path.join(folder, "byte_bpe_50k.tiktoken"), 64, 2).collect():
+        want = tokenizer.encode(texts[r.doc_id], add_special_tokens=False).ids
+        assert np.frombuffer(r.ids, "<u4").tolist() == [*want, 2]
+        assert want.count(50256) == texts[r.doc_id].count("<|endoftext|>")
+
+
 def test_exponents_meet_their_targets():
     bins = [(1, 9000.0), (3, 500.0), (10, 20.0)]
     assert find_exponent(bins, max_repeats=1) == pytest.approx(1)
