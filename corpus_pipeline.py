@@ -14,7 +14,7 @@ from flashframe.llm.exact_dedup import drop_exact_duplicates
 from flashframe.llm.jaccard import similar_documents
 from flashframe.llm.language import UNKNOWN, language_of, train_language_model
 from flashframe.llm.mixing import mix_sources
-from flashframe.llm.packing import pack_documents
+from flashframe.llm.packing import pack_documents, token_number
 from flashframe.sources.sinks import stored
 from flashframe.sources.tables import read_table
 
@@ -48,7 +48,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Every document once, and those of smaller sources up to 1.5 times on average."""
-    return mix_sources(docs, max_repeats=MAX_REPEATS).select("row.*")
+    return mix_sources(docs, max_repeats=MAX_REPEATS, tokens=token_number(F.col("text"))).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

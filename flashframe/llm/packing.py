@@ -24,11 +24,11 @@ import os
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flashframe.sources.sinks import stored
@@ -41,6 +41,11 @@ _BUCKETS = 256
 _BATCH_BYTES = 4 << 20
 
 
+def _ranks_path(tokenizer_dir: str | None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+@cache
 def _encoding(ranks_path: str):
     import tiktoken
 
@@ -49,6 +54,21 @@ def _encoding(ranks_path: str):
     return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
+def token_number(text: Column, tokenizer_dir: str | None = None) -> Column:
+    """How many byte-level BPE ids every text has; a NULL text has none.
+
+    ``tokenizer_dir`` defaults to the environment's ``TOKENIZER_DIR``.
+    """
+    ranks_path = _ranks_path(tokenizer_dir)
+
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        encode = partial(_encoding(ranks_path).encode, allowed_special="all")
+        return pa.array([len(encode(text.as_py() or "")) for text in texts], pa.int64())
+
+    return count(text)
+
+
 def token_pieces(
     docs: DataFrame,
     ranks_path: str,
@@ -244,7 +264,6 @@ def pack_documents(
     in the document's tokens), ``ids_crc32``, ``sequence_id`` and ``offset``.
     ``tokenizer_dir`` defaults to the environment's ``TOKENIZER_DIR``.
     """
-    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    pieces = token_pieces(docs, ranks, length, end_id)
+    pieces = token_pieces(docs, _ranks_path(tokenizer_dir), length, end_id)
     spans = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return pack_pieces(stored(spans, "pieces"), length)

@@ -17,7 +17,7 @@ from flashframe.llm.language import identify_languages, train_language_model
 from flashframe.llm.lattice import near_duplicate_vectors
 from flashframe.llm.licenses import scan_licenses
 from flashframe.llm.mixing import mix_sources
-from flashframe.llm.packing import pack_documents
+from flashframe.llm.packing import pack_documents, token_number
 from flashframe.llm.sharding import shard_documents
 from flashframe.llm.token_counts import count_tokens
 from flashframe.sources.tables import read_table
@@ -78,7 +78,8 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every reading of a document in a mix that repeats small sources up to 1.5 times."""
-    return mix_sources(read_table(spark, tables_dir, "documents"), max_repeats=MAX_REPEATS).select(
+    docs = read_table(spark, tables_dir, "documents")
+    return mix_sources(docs, max_repeats=MAX_REPEATS, tokens=token_number(F.col("text"))).select(
         "row.doc_id", "row.source", "source_weight", "pass", "position"
     )
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from flashframe.llm.mixing import entropy, find_exponent, mix_sources, repeats
-from flashframe.llm.packing import pack_documents, pack_pieces, plan_packing, token_pieces
+from flashframe.llm.packing import pack_documents, pack_pieces, plan_packing, token_number, token_pieces
+from flashframe.llm.queries import mixed_sources
 from flashframe.llm.sharding import shard_documents
 
 from .conftest import TEXTS
@@ -130,6 +131,20 @@ def test_documents_without_language_labels_stay(spark, documents):
     assert {r.doc_id for r in kept.collect()} == {1, 2, 5, 6, 7, 9, 10, 12}
 
 
+def test_sources_weigh_by_their_tokens(spark, scratch):
+    # Both sources have as many bytes, but the Cyrillic one more tokens.
+    texts = [("latin", "the city and the sea " * 20), ("cyrillic", ("город и море у реки " * 20).encode()[:420].decode(errors="ignore"))]
+    docs = spark.createDataFrame([(i, *texts[i % 2]) for i in range(200)], "doc_id long, source string, text string")
+    docs.write.parquet(os.path.join(scratch, "documents.parquet"))
+    n = {r.source: r.n for r in docs.groupBy("source").agg(F.sum(token_number(F.col("text"))).alias("n")).collect()}
+    assert n["cyrillic"] > 1.5 * n["latin"]
+    weights = {r.source: r.source_weight for r in mixed_sources(spark, scratch).collect()}
+    exponent = find_exponent([(1, n["latin"]), (1, n["cyrillic"])], max_repeats=1.5)
+    assert weights["cyrillic"] / weights["latin"] == pytest.approx((n["cyrillic"] / n["latin"]) ** exponent, rel=0.03)
+    read = Counter(r.source for r in corpus_pipeline.mix(spark, docs, "").collect())
+    assert read["cyrillic"] == 100 < read["latin"]
+
+
 def test_pipeline_on_odd_rows(spark, documents, no_documents):
     kept = documents.union(documents)
     expected = [{1, 2, 5, 6, 7, 9, 10, 12}, {1, 5, 6, 7, 9, 10, 12}, {1, 5, 9, 10, 12}, {1, 5, 9, 10, 12}]
