@@ -18,6 +18,7 @@ from flashframe.llm.lattice import near_duplicate_vectors
 from flashframe.llm.licenses import scan_licenses
 from flashframe.llm.mixing import mix_sources
 from flashframe.llm.packing import pack_documents, token_number
+from flashframe.llm.phrases import collocations, frequent_phrases
 from flashframe.llm.sharding import shard_documents
 from flashframe.llm.token_counts import count_tokens
 from flashframe.sources.tables import read_table
@@ -92,3 +93,8 @@ def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings of one label whose cosine is 0.98 or more."""
     return near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"), cosine=0.98)
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2000 strongest phrases of two to five words."""
+    return collocations(frequent_phrases(read_table(spark, tables_dir, "documents")))
