@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flashframe.llm.curve_packing import pack_along_curve
 from flashframe.llm.exact_dedup import exact_duplicates
+from flashframe.llm.filter_audit import audit_text_filters
 from flashframe.llm.html_text import extract_text
 from flashframe.llm.jaccard import similar_documents
 from flashframe.llm.language import identify_languages, train_language_model
@@ -98,3 +100,14 @@ def similar_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each language's 2000 strongest phrases of two to five words."""
     return collocations(frequent_phrases(read_table(spark, tables_dir, "documents")))
+
+
+def curve_packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the tokens of every document lie in sequences of 4096 tokens along a Hilbert curve."""
+    pieces = pack_along_curve(read_table(spark, tables_dir, "documents"))
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def filter_order_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each source in all of their 120 orders."""
+    return audit_text_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
