@@ -12,7 +12,7 @@ the distinct keys of the fact side (partially aggregated before the shuffle).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,3 +84,30 @@ def combine(df: DataFrame, keys: Sequence[str], a: str, b: str) -> DataFrame:
         (F.col(a) * F.col(b)).alias("p"),
         safe_divide(F.col(b), F.col(a)).alias("q"),
     )
+
+
+def combine_by_position(a: DataFrame, b: DataFrame, position: str = "position") -> DataFrame:
+    """Arithmetic between two tables, row by row and column by column.
+
+    Rows belong together by ``position``, which no table may repeat, and columns by name.
+    One row per position of either table and ``op``: ``add`` (a + b), ``sub`` (a - b), ``mul``
+    (a * b) and ``div`` (a / b).  Results are doubles.  A value that either table lacks makes
+    the result NULL, and so does a zero divisor.
+    """
+    names = [c for c in dict.fromkeys([*a.columns, *b.columns]) if c != position]
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        values = [F.col(c).cast("double").alias(c) if c in df.columns else F.lit(None).cast("double").alias(c) for c in names]
+        return df.select(position, F.struct(*values).alias(name))
+
+    def row(op: str, combine: Callable[[Column, Column], Column]) -> Column:
+        values = [combine(F.col("a")[c], F.col("b")[c]).alias(c) for c in names]
+        return F.struct(F.lit(op).alias("op"), F.col(position), *values)
+
+    rows = [
+        row("add", lambda x, y: x + y),
+        row("sub", lambda x, y: x - y),
+        row("mul", lambda x, y: x * y),
+        row("div", safe_divide),
+    ]
+    return side(a, "a").join(side(b, "b"), position, "full").select(F.inline(F.array(*rows)))

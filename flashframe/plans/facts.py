@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from flashframe.functions.cells import strip_ws
 from flashframe.functions.numeric import fixed_point_text
 from flashframe.operators import ordering, table, windows
-from flashframe.operators.joins import combine, full_join_to_dimension, lookup_join, right_join_to_dimension
+from flashframe.operators.joins import combine, combine_by_position, full_join_to_dimension, lookup_join, right_join_to_dimension
 from flashframe.operators.udfs import apply_column as udf_column
 from flashframe.sources.tables import FACT_CELL_KEY, FACT_COLUMNS, read_table
 
@@ -114,6 +114,32 @@ FROM a FULL JOIN b ON a.Block = b.Block AND a.WL = b.WL AND a.String = b.String
 """
 
 
+def arithmetic_by_position(spark: SparkSession, d: str) -> DataFrame:
+    """The readings at wear 1500 and at wear 3000, both in the order of measurement, combined
+    row by row: sums, differences, products and quotients of the columns that both have."""
+
+    def numbered(wear: int, columns: list[str]) -> DataFrame:
+        rows = _facts(spark, d).where(F.col("WECyc") == wear).select("measured_at", "loaded_at", *columns)
+        order = [F.asc_nulls_first(c) for c in ("measured_at", "loaded_at", *columns)]
+        return ordering.number_rows(rows, order, "position").select("position", *columns)
+
+    return combine_by_position(numbered(1500, ["FBC", "DR", "WL"]), numbered(3000, ["FBC", "DR"]))
+
+
+_NUMBERED = """SELECT row_number() OVER (ORDER BY measured_at, loaded_at, FBC NULLS FIRST, DR) - 1 AS position, FBC, DR
+  FROM fbc_facts WHERE WECyc = """
+ARITHMETIC_BY_POSITION_SQL = f"""
+WITH j AS (SELECT position, a.FBC::DOUBLE AS af, b.FBC::DOUBLE AS bf, a.DR::DOUBLE AS ad, b.DR::DOUBLE AS bd
+  FROM ({_NUMBERED}1500) a FULL JOIN ({_NUMBERED}3000) b USING (position))
+""" + " UNION ALL ".join(
+    f"SELECT '{op}' AS op, position, af {sign} {b} AS FBC, ad {sign} {d} AS DR, NULL::DOUBLE AS WL FROM j"
+    for op, sign, b, d in [
+        ("add", "+", "bf", "bd"), ("sub", "-", "bf", "bd"), ("mul", "*", "bf", "bd"),
+        ("div", "/", "nullif(bf, 0)", "nullif(bd, 0)"),
+    ]
+)
+
+
 # --- joins with the device list ------------------------------------------
 
 _JOINED = ("Uid", "DR", "WECyc", "Page", "Block", "WL", "String", "FBC", "measured_at", "lot", "product", "wafer")

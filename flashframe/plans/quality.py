@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flashframe.functions.cells import FLOAT_PATTERN, INTEGER_PATTERN, truncate_to_integer
-from flashframe.operators.sums import exact_sum
+from flashframe.functions.cells import FLOAT_PATTERN, INTEGER_PATTERN, parse_float, truncate_to_integer
+from flashframe.operators.sums import exact_sum, float_parts, sum_float_parts
 from flashframe.quality import validate
 from flashframe.quality.contracts import CONDITION, QUOTATION, Contract
 from flashframe.quality.load import check_stored, validated_load
@@ -23,6 +23,14 @@ def _quotations(spark: SparkSession, d: str) -> DataFrame:
     return read_table(spark, d, "quotations")
 
 
+def _all_quotations(spark: SparkSession, d: str) -> tuple[DataFrame, DataFrame]:
+    """Index and lines of all quotation files, those checked before they were sent included."""
+    return (
+        _raw(spark, d).unionByName(read_table(spark, d, "checked_files")),
+        _quotations(spark, d).unionByName(read_table(spark, d, "checked_quotations")),
+    )
+
+
 def validate_columns(spark: SparkSession, d: str) -> DataFrame:
     """Missing and extra columns of every quotation and condition file."""
     return validate.validate_columns(_raw(spark, d))
@@ -36,7 +44,7 @@ def validate_values(spark: SparkSession, d: str) -> DataFrame:
 def quotation_validated_load(spark: SparkSession, d: str) -> DataFrame:
     """Typed rows of quotation files that pass both checks."""
     path = work_path(spark, "quotation_verdicts")
-    return validated_load(_raw(spark, d), _quotations(spark, d), QUOTATION, path)[0]
+    return validated_load(*_all_quotations(spark, d), QUOTATION, path)[0]
 
 
 def condition_validated_load(spark: SparkSession, d: str) -> DataFrame:
@@ -48,7 +56,7 @@ def condition_validated_load(spark: SparkSession, d: str) -> DataFrame:
 def quotation_parquet_roundtrip(spark: SparkSession, d: str) -> DataFrame:
     """Typed quotation rows written as Parquet, read back and checked."""
     verdicts = work_path(spark, "quotation_verdicts")
-    rows, _ = validated_load(_raw(spark, d), _quotations(spark, d), QUOTATION, verdicts)
+    rows, _ = validated_load(*_all_quotations(spark, d), QUOTATION, verdicts)
     path = work_path(spark, "quotation_parquet")
     write_parquet(rows, path)
     publish(spark, "quotation_parquet", path)
@@ -72,6 +80,22 @@ def stable_sum(spark: SparkSession, d: str) -> DataFrame:
     return exact_sum(_quotations(spark, d), ["tape"], F.col("read_crinkle"))
 
 
+def quotation_control_totals(spark: SparkSession, d: str) -> DataFrame:
+    """Number and exact sum of each numeric column's values, per quotation file and over all files.
+
+    The totals have the same bits on every run, so two loads of the same files can be compared.
+    """
+    columns = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("cell"))
+        for c in ("tracking_marker", "read_crinkle", "tape_temp", "ink_cycle")
+    ])
+    cells = _quotations(spark, d).select("file_id", F.inline(columns))
+    parts = float_parts(cells, ["file_id", "column_name"], parse_float(F.col("cell")))
+    per_file = sum_float_parts(parts, ["file_id", "column_name"])
+    overall = sum_float_parts(parts, ["column_name"])
+    return per_file.unionByName(overall, allowMissingColumns=True).withColumnRenamed("n", "n_values")
+
+
 def cast_column(spark: SparkSession, d: str) -> DataFrame:
     """tape_temp text to an integer, truncated toward zero; non-numbers give NULL."""
     q = _quotations(spark, d)
@@ -108,13 +132,13 @@ def _names(header: str) -> str:
     return f"list_transform(string_split(regexp_replace({header}, '^﻿', ''), ','), lambda x: {_t('x')})"
 
 
-def _cols_sql(c: Contract) -> str:
+def _cols_sql(c: Contract, files: str = "raw_files") -> str:
     req = "[" + ", ".join(f"'{n}'" for n in c.names) + "]"
     return f"""
 SELECT file_id, path, '{c.name}' AS contract,
   CASE WHEN header IS NULL THEN {req} ELSE list_filter({req}, lambda n: NOT list_contains({_names('header')}, n)) END AS missing,
   CASE WHEN header IS NULL THEN []::VARCHAR[] ELSE list_filter({_names('header')}, lambda n: NOT list_contains({req}, n)) END AS extra
-FROM raw_files WHERE regexp_matches(path, '(^|/){c.folder}/')"""
+FROM {files} WHERE regexp_matches(path, '(^|/){c.folder}/')"""
 
 
 VALIDATE_COLUMNS_SQL = (
@@ -124,12 +148,12 @@ VALIDATE_COLUMNS_SQL = (
 )
 
 
-def _values_sql(c: Contract, table: str) -> str:
+def _values_sql(c: Contract, table: str, files: str = "raw_files") -> str:
     parts = [
         f"SELECT f.file_id, '{n}' AS column_name, count(l.file_id) AS n_rows, "
         f"count(l.file_id) FILTER (WHERE {_missing('l.' + n)}) AS n_missing, "
         f"count(l.file_id) FILTER (WHERE NOT {_missing('l.' + n)} AND NOT {_fits('l.' + n, k)}) AS n_bad "
-        f"FROM raw_files f LEFT JOIN {table} l ON l.file_id = f.file_id "
+        f"FROM {files} f LEFT JOIN {table} l ON l.file_id = f.file_id "
         f"WHERE regexp_matches(f.path, '(^|/){c.folder}/') GROUP BY f.file_id"
         for n, k in c.columns
     ]
@@ -139,18 +163,22 @@ def _values_sql(c: Contract, table: str) -> str:
 VALIDATE_VALUES_SQL = _values_sql(QUOTATION, "quotations")
 
 
-def _load_sql(c: Contract, table: str) -> str:
+def _load_sql(c: Contract, table: str, files: str = "raw_files") -> str:
     return f"""
-WITH cols AS ({_cols_sql(c)}),
-vals AS ({_values_sql(c, table)}),
+WITH cols AS ({_cols_sql(c, files)}),
+vals AS ({_values_sql(c, table, files)}),
 bad AS (SELECT file_id FROM vals WHERE n_missing > 0 OR n_bad > 0
         UNION SELECT file_id FROM cols WHERE len(missing) > 0 OR len(extra) > 0)
-SELECT l.file_id, {", ".join(_typed('l.' + n, k).replace('l.' + n + ' AS', 'AS').replace('AS l.', 'AS ') if False else _typed(n, k) for n, k in c.columns)}
+SELECT l.file_id, {", ".join(_typed(n, k) for n, k in c.columns)}
 FROM {table} l JOIN cols ON cols.file_id = l.file_id WHERE l.file_id NOT IN (SELECT file_id FROM bad)
 """
 
 
-QUOTATION_VALIDATED_LOAD_SQL = _load_sql(QUOTATION, "quotations")
+QUOTATION_VALIDATED_LOAD_SQL = _load_sql(
+    QUOTATION,
+    "(FROM quotations UNION ALL BY NAME FROM checked_quotations)",
+    "(FROM raw_files UNION ALL BY NAME FROM checked_files)",
+)
 CONDITION_VALIDATED_LOAD_SQL = _load_sql(CONDITION, "condition_rows")
 QUOTATION_PARQUET_ROUNDTRIP_SQL = QUOTATION_VALIDATED_LOAD_SQL
 

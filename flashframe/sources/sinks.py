@@ -59,6 +59,8 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+# For reading them back.  The reader compares text with its NULL mark, which therefore must not be the empty text.
+QUOTED_CELLS = {k: v for k, v in _CSV_OPTIONS.items() if k != "header"} | {"emptyValue": "", "nullValue": "\0"}
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -68,9 +70,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Rows that :func:`write_csv` has written, equal in every value (line breaks included)."""
-    # The reader compares text with its NULL mark, which therefore must not be the empty text.
-    options = _CSV_OPTIONS | {"emptyValue": "", "nullValue": "\0", "multiLine": "true"}
-    return spark.read.schema(schema).options(**options).csv(path)
+    return spark.read.schema(schema).options(**QUOTED_CELLS, header=True, multiLine=True).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:

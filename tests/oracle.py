@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = (
     "raw_files", "tlc_rows", "qlc_rows", "fbc_facts", "devices", "block_map",
-    "quotations", "condition_rows",
+    "quotations", "condition_rows", "checked_files", "checked_quotations",
 )
 
 
