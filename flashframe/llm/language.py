@@ -9,6 +9,9 @@ does not grow with the texts it learned from.
 The kernel at a landmark is a product of presence vectors.  The regression
 weights can therefore be multiplied into the landmarks once, and a batch of
 texts is scored by a single matrix product.
+
+Executors sum up the kernel's values over the training texts.  What the driver
+receives depends on the number of landmarks, not on the number of texts.
 """
 
 from __future__ import annotations
@@ -22,10 +25,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flashframe.llm.textbytes import LOWER, text_slices
+from flashframe.sources.sinks import stored
 
 FEATURE_BITS = 15
 MAX_GRAM = 4
 UNKNOWN = "und"
+_TEXTS_AT_ONCE = 64  # unpacked to 128 kB each
 
 
 class LanguageModel(NamedTuple):
@@ -73,52 +78,107 @@ def _features(docs: DataFrame, text: Column, label: Column) -> DataFrame:
     )
 
 
+def _training_texts(docs: DataFrame, per_language: int) -> DataFrame:
+    """``text`` and ``label`` of at most ``per_language`` rows of each ``lang``.
+
+    Labels sort the first choice of every language before the second ones.
+    """
+    hashed = F.xxhash64("id")
+    # Stored, so that Spark knows how small it is and does not shuffle the texts by language.
+    sizes = stored(docs.groupBy("lang").agg(F.count(F.lit(1)).alias("texts")), "language-sizes")
+    # A threshold on the hash leaves about twice the rows that are needed.
+    likely = F.pmod(hashed, F.lit(1 << 30)) * F.col("texts") < 2.0 * per_language * (1 << 30)
+    order = Window.partitionBy("lang").orderBy(hashed, "id")
+    chosen = (
+        docs.select("id", "lang")
+        .join(sizes, "lang")
+        .where(likely)
+        .select("id", F.row_number().over(order).alias("choice"))
+        .where(F.col("choice") <= per_language)
+    )
+    # Choose by identifier alone, then fetch the few texts.
+    label = F.concat_ws("\t", F.lpad("choice", 9, "0"), "lang")
+    return docs.join(F.broadcast(chosen), "id").select("text", label.alias("label"))
+
+
+def _unpack(bits: list[bytes]) -> np.ndarray:
+    flags = np.unpackbits(np.frombuffer(b"".join(bits), np.uint8)).reshape(len(bits), -1)
+    return _unit(flags.astype(np.float32))
+
+
+def _kernel_sums(features: DataFrame, landmarks: list[bytes], languages: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """With k(x) as the kernel's values between text x and the landmarks: the sum of k(x) k(x)' over
+    all texts, and for each language the sum of k(x) over its texts."""
+    m = len(landmarks)
+    shared = features.sparkSession.sparkContext.broadcast(landmarks)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        squares, sums = np.zeros((m, m)), np.zeros((len(languages), m))
+        marks = _unpack(shared.value)
+        for batch in batches:
+            for start in range(0, len(batch), _TEXTS_AT_ONCE):
+                part = batch.slice(start, _TEXTS_AT_ONCE)
+                k = (_unpack(part.column("bits").to_pylist()) @ marks.T).astype(np.float64)
+                squares += k.T @ k
+                names = [label.split("\t", 1)[1] for label in part.column("label").to_pylist()]
+                np.add.at(sums, np.searchsorted(languages, names), k)
+        columns = [pa.array([x.tobytes()], pa.binary()) for x in (squares, sums)]
+        yield pa.RecordBatch.from_arrays(columns, names=["squares", "sums"])
+
+    squares, sums = np.zeros((m, m)), np.zeros((len(languages), m))
+    for row in features.mapInArrow(add, "squares binary, sums binary").toLocalIterator():
+        squares += np.frombuffer(row["squares"]).reshape(m, m)
+        sums += np.frombuffer(row["sums"]).reshape(-1, m)
+    return squares, sums
+
+
 def train_language_model(
     docs: DataFrame,
     text_col: str = "text",
     lang_col: str = "lang",
     id_col: str = "doc_id",
     per_language: int = 400,
-    landmarks_per_language: int = 64,
+    landmarks: int = 256,
     ridge: float = 1e-3,
 ) -> LanguageModel:
     """Learn from the rows of ``docs`` whose text and language are known.
 
     At most ``per_language`` texts of each language are used, those whose
-    identifiers have the smallest hashes; the first of them are the landmarks.
+    identifiers have the smallest hashes.  The first ``landmarks`` of them, dealt
+    out evenly over the languages, are the landmarks; each language has one at least.
     """
     known = docs.select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")
     ).where(F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull())
-    # Choose by identifier alone, then fetch the few texts.
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = (
-        known.select("id", "lang")
-        .withColumn("choice", F.row_number().over(order))
-        .where(F.col("choice") <= per_language)
-        .drop("lang")
-    )
-    label = F.concat_ws("\t", F.lpad("choice", 9, "0"), "lang")
-    rows = _features(known.join(F.broadcast(chosen), "id"), F.col("text"), label).collect()
-    if not rows:
+    chosen = _training_texts(known, per_language)
+    features = stored(_features(chosen, F.col("text"), F.col("label")), "language-features")
+    counts = dict(features.groupBy(F.expr("substring(label, 11)")).count().collect())
+    if not counts:
         return LanguageModel([], np.zeros((1 << FEATURE_BITS, 0), np.float32), np.zeros(0))
-    rows.sort(key=lambda r: (r["label"], r["bits"]))
-    labels = [r["label"].split("\t", 1)[1] for r in rows]
-    languages = sorted(set(labels))
-    x = _unit(np.unpackbits(np.frombuffer(b"".join(r["bits"] for r in rows), np.uint8)).reshape(len(rows), -1).astype(np.float32))
-    landmarks = x[: landmarks_per_language * len(languages)]
-    to_landmarks = (x @ landmarks.T).astype(np.float64)
-    targets = np.where(np.array(labels)[:, None] == np.array(languages)[None, :], 1.0, -1.0)
-    constant = targets.mean(axis=0)
-    between = (landmarks @ landmarks.T).astype(np.float64)
-    left = to_landmarks.T @ to_landmarks + ridge * len(rows) * (between + 1e-6 * np.eye(len(between)))
-    alpha = np.linalg.solve(left, to_landmarks.T @ (targets - constant))
-    return LanguageModel(languages, landmarks.T @ alpha.astype(np.float32), constant)
+    languages = sorted(counts)
+    first = features.orderBy("label", "bits").limit(max(landmarks, len(languages)))
+    marks = [row["bits"] for row in first.toLocalIterator()]
+    squares, sums = _kernel_sums(features, marks, languages)
+    texts = np.array([counts[name] for name in languages], dtype=np.float64)
+    # Targets are 1 for a language's own texts and -1 for all others, less their mean.
+    constant = 2 * texts / texts.sum() - 1
+    aims = 2 * sums - (1 + constant[:, None]) * sums.sum(axis=0)
+    between = np.zeros((len(marks), len(marks)))
+    blocks = [slice(i, i + _TEXTS_AT_ONCE) for i in range(0, len(marks), _TEXTS_AT_ONCE)]
+    for a in blocks:
+        for b in blocks:
+            between[a, b] = _unpack(marks[a]) @ _unpack(marks[b]).T
+    left = squares + ridge * texts.sum() * (between + 1e-6 * np.eye(len(marks)))
+    alpha = np.linalg.solve(left, aims.T).astype(np.float32)
+    return LanguageModel(languages, sum(_unpack(marks[a]).T @ alpha[a] for a in blocks), constant)
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:
     """A struct of ``lang_pred`` and ``score`` (0 to 1) for every text, scored as a whole.
 
+    Texts of millions of characters hold most short byte sequences of any language, so
+    their scores come out lower.
+
     NULL texts and texts without a letter are ``und`` with score 0, and so is
     everything if the model knows no language.
     """

@@ -2,7 +2,9 @@
 
 import os
 import re
+import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +58,25 @@ def test_held_out_languages(spark):
     assert right > 0.98 and 0 <= low <= high <= 1
 
 
+def test_model_equals_plain_kernel_ridge_regression(spark):
+    """With every text a landmark, the model is ridge regression on the kernel itself."""
+    rng = np.random.default_rng(4)
+    syllables = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ung", "er", "lo"], "cc": ["tion", "ou", "mi", "er"]}
+    rows = [(i, " ".join(rng.choice(syllables[lang], 12)), lang) for i, lang in enumerate(["aa", "bb", "cc", "aa"] * 10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(3)
+    grams = [{text[i : i + k] for k in range(1, 5) for i in range(len(text) - k + 1)} for _, text, _ in rows]
+    kernel = np.array([[len(a & b) / np.sqrt(len(a) * len(b)) for b in grams] for a in grams])
+    own = np.array([[1.0 if lang == name else -1.0 for name in sorted(syllables)] for *_, lang in rows])
+    weights = np.linalg.solve(kernel + 1e-1 * len(rows) * np.eye(len(rows)), own - own.mean(axis=0))
+    want = kernel @ weights + own.mean(axis=0)
+    model = train_language_model(docs, landmarks=len(rows), ridge=1e-1)
+    assert model.languages == sorted(syllables)
+    got = {r.doc_id: (r.lang_pred, r.score) for r in identify_languages(docs, model).collect()}
+    for (i, *_), marks in zip(rows, want):
+        assert got[i][0] == sorted(syllables)[marks.argmax()]
+        assert got[i][1] == pytest.approx((marks.max() + 1) / 2, abs=0.02)
+
+
 def test_texts_without_letters_have_no_language(documents, no_documents):
     got = {r.doc_id: r.lang_pred for r in identify_languages(documents, train_language_model(documents)).collect()}
     assert {i for i, lang in got.items() if lang == "und"} == {3, 4, 8, 11, 13}
@@ -99,6 +120,15 @@ def test_licence_scan(spark, documents, no_documents):
     assert scan_licenses(no_documents).count() == 0
 
 
+def test_many_notices_take_linear_time(spark):
+    texts = ["mit license " * 40_000, "GNU Lesser General Public License or GNU Affero General Public License"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    start = time.monotonic()
+    got = {r.doc_id: (r.n_base, r.first_word, r.last_word, r.labels) for r in scan_licenses(docs).collect()}
+    assert time.monotonic() - start < 5
+    assert got == {0: (40_000, 0, 79_998, "mit"), 1: (2, 2, 8, "agpl,gpl,lgpl")}
+
+
 LONG = "It was the best of times and it was the worst of times, as they say in the books that we read."
 
 
@@ -107,7 +137,14 @@ LONG = "It was the best of times and it was the worst of times, as they say in t
     [
         (None, ""),
         ("", ""),
-        ("<p>unclosed", ""),
+        ("<p>unclosed", "unclosed"),
+        ("<div><h1>Closed today</h1><p>The office is shut until Monday.</p></div>", "Closed today\n\nThe office is shut until Monday."),
+        ("<nav><p>Home</p></nav><form><p>Name</p></form><p>Back soon.</p><footer>2024</footer>", "Back soon."),
+        (f"<article><p>{LONG} <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math></p></article>", f"{LONG} x=2"),
+        (
+            f"<table><tr><td class=sidebar><p>{LONG}<td><p>{LONG}</p>Yes.<tr><th id=menu>{LONG}</th><td>{LONG}</table><p>{LONG}</p>",
+            f"{LONG}\n\nYes.\n\n{LONG}\n\n{LONG}",
+        ),
         (f"<article><h1>A &amp; B</h1><p>Short.<p>Two&nbsp;\n lines<br>here</article><footer>{LONG}</footer>", "A & B\n\nShort.\n\nTwo lines here"),
         (
             f"<nav><a href='/'>Home</a></nav><div><p>{LONG}</p><p>Yes.</p><p>{LONG}</p></div>"
