@@ -5,8 +5,8 @@ texts side by side, and neighbouring rows are compared in full.
 
 Splitters are taken from a text's first characters and its hash, so sampling
 moves a few bytes per row however long the texts are.  A text with very many
-copies would still fill one range; each document therefore also carries a
-small salt taken from its identifier, and the copies of a text form up to
+copies would fill one range.  A count by hash finds such texts first; their rows
+carry a small salt taken from the identifier, so that their copies form up to
 ``SALTS`` runs which different tasks sort.  Each run is reduced to one row
 before the runs of a text meet.
 
@@ -22,9 +22,19 @@ from pyspark.sql import functions as F
 from flashframe.sources.sinks import stored
 
 SALTS = 256
+# Copies of a text that one task may sort, by number and by characters.
+MAX_RUN_ROWS = 1 << 12
+MAX_RUN_CHARS = 1 << 25
 _HEAD_CHARS = 24
 
 
+def _very_frequent(text: DataFrame) -> DataFrame:
+    """``hash`` of texts with too many copies for one run."""
+    counts = text.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("text")).alias("chars"))
+    many = counts.where(f"n > {MAX_RUN_ROWS} or (n > 1 and chars > {MAX_RUN_CHARS})")
+    return stored(many.select("hash", F.lit(SALTS).alias("salts")), "frequent-texts")
+
+
 def _sorted_runs(docs: DataFrame, id_col: str, text: Column, keep: str) -> DataFrame:
     """Every input row (as struct ``row``) with its run: ``run_rank`` (1: the run's
     first choice), ``run_keep`` and ``run_size``."""
@@ -34,13 +44,9 @@ def _sorted_runs(docs: DataFrame, id_col: str, text: Column, keep: str) -> DataF
         F.struct("*").alias("row"),
         F.col(id_col).alias("id"),
         F.coalesce(text, F.lit("")).alias("text"),
-    ).withColumns(
-        {
-            "head": F.substring("text", 1, _HEAD_CHARS),
-            "hash": F.xxhash64("text"),
-            "salt": F.pmod(F.xxhash64("id"), F.lit(SALTS)),
-        }
-    )
+    ).withColumns({"head": F.substring("text", 1, _HEAD_CHARS), "hash": F.xxhash64("text")})
+    salt = F.pmod(F.xxhash64("id"), F.coalesce("salts", F.lit(1)))
+    rows = rows.join(_very_frequent(rows.select("hash", "text")), "hash", "left").withColumn("salt", salt)
     ranged = rows.repartitionByRange("head", "hash", "salt")
     first = F.col("id").asc_nulls_last() if keep == "smallest" else F.col("id").desc_nulls_last()
     run = Window.partitionBy("head", "hash", "salt", "text").orderBy(first)

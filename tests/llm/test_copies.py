@@ -6,7 +6,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from flashframe.llm import exact_dedup
 from flashframe.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from flashframe.llm.jaccard import similar_documents
 from flashframe.llm.lattice import lattice_cells, near_duplicate_vectors, nearest_e8, shortest_vectors
@@ -47,6 +49,17 @@ def test_exact_duplicates(documents, keep, best):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(best(ids) for ids in copies.values())
 
 
+def test_neighbours_merge_copies_and_frequent_texts_spread(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "MAX_RUN_ROWS", 500)
+    docs = spark.range(3000).selectExpr("id as doc_id", "if(id < 2000, 'hot', concat('text ', id % 100)) as text").repartition(8)
+    runs = exact_dedup._sorted_runs(docs, "doc_id", F.col("text"), "smallest").where("run_rank = 1")
+    sizes = {r.text: (r.runs, r.rows) for r in runs.groupBy("text").agg(F.count("*").alias("runs"), F.sum("run_size").alias("rows")).collect()}
+    assert sizes.pop("hot") == (exact_dedup.SALTS, 2000)
+    assert sizes == {f"text {i}": (1, 10) for i in range(100)}
+    got = {(r.doc_id, r.group_size) for r in exact_duplicates(docs).where("kept").collect()}
+    assert got == {(0, 2000), *((2000 + i, 10) for i in range(100))}
+
+
 def test_repeated_rows_leave_one(documents):
     twice = documents.union(documents)
     assert exact_duplicates(twice).where("kept").count() == drop_exact_duplicates(twice).count() == 10
