@@ -21,10 +21,11 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import cache, partial
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,41 +38,59 @@ from flashframe.sources.sinks import stored
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Markers that are one token wherever they stand in a text.
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+_LONG = 10_000
+_LONG_BLANK = re.compile(rf"\s{{{_LONG}}}")
 _BUCKETS = 256
 _BATCH_BYTES = 4 << 20
 
 
-def _ranks_path(tokenizer_dir: str | None) -> str:
-    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-
-
 @cache
-def _encoding(ranks_path: str):
+def _fast_encoding(tokenizer_dir: str):
     import tiktoken
 
-    with open(ranks_path, "rb") as f:
+    with open(os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"), "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
     return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
+@cache
+def _full_tokenizer(tokenizer_dir: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
+
+
+def encode_text(text: str | None, tokenizer_dir: str) -> list[int]:
+    """Byte-level BPE ids of ``text``; NULL has none."""
+    if not text:
+        return []
+    if len(text) >= _LONG and _LONG_BLANK.search(text):
+        # The faster library's split pattern fails on a very long run of white space.
+        return _full_tokenizer(tokenizer_dir).encode(text, add_special_tokens=False).ids
+    return _fast_encoding(tokenizer_dir).encode(text, allowed_special="all")
+
+
+def _tokenizer_dir(given: str | None) -> str:
+    return given or os.environ["TOKENIZER_DIR"]
+
+
 def token_number(text: Column, tokenizer_dir: str | None = None) -> Column:
     """How many byte-level BPE ids every text has; a NULL text has none.
 
     ``tokenizer_dir`` defaults to the environment's ``TOKENIZER_DIR``.
     """
-    ranks_path = _ranks_path(tokenizer_dir)
+    tokenizer_dir = _tokenizer_dir(tokenizer_dir)
 
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
-        encode = partial(_encoding(ranks_path).encode, allowed_special="all")
-        return pa.array([len(encode(text.as_py() or "")) for text in texts], pa.int64())
+        return pa.array([len(encode_text(text.as_py(), tokenizer_dir)) for text in texts], pa.int64())
 
     return count(text)
 
 
 def token_pieces(
     docs: DataFrame,
-    ranks_path: str,
+    tokenizer_dir: str,
     length: int,
     end_id: int,
     id_col: str = "doc_id",
@@ -88,7 +107,6 @@ def token_pieces(
     out = schema.add("piece", "integer").add("start", "long").add("length", "long").add("ids", "binary")
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = partial(_encoding(ranks_path).encode, allowed_special="all")
         rows: list[tuple] = []
         held = 0
 
@@ -102,7 +120,7 @@ def token_pieces(
         for b in batches:
             ids, texts = b.column(0), b.column(1)
             for doc_id, text in zip(ids, texts, strict=True):
-                tokens = np.array([*encode(text.as_py() or ""), end_id], dtype="<u4")
+                tokens = np.array([*encode_text(text.as_py(), tokenizer_dir), end_id], dtype="<u4")
                 start, piece = 0, 0
                 stop = (len(tokens) - 1) % length + 1
                 while start < len(tokens):
@@ -264,6 +282,6 @@ def pack_documents(
     in the document's tokens), ``ids_crc32``, ``sequence_id`` and ``offset``.
     ``tokenizer_dir`` defaults to the environment's ``TOKENIZER_DIR``.
     """
-    pieces = token_pieces(docs, _ranks_path(tokenizer_dir), length, end_id)
+    pieces = token_pieces(docs, _tokenizer_dir(tokenizer_dir), length, end_id)
     spans = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return pack_pieces(stored(spans, "pieces"), length)

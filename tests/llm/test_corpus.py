@@ -7,10 +7,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from flashframe.llm.mixing import entropy, find_exponent, mix_sources, repeats
-from flashframe.llm.packing import pack_documents, pack_pieces, plan_packing, token_number, token_pieces
+from flashframe.llm.packing import encode_text, pack_documents, pack_pieces, plan_packing, token_number, token_pieces
 from flashframe.llm.queries import mixed_sources
 from flashframe.llm.sharding import shard_documents
 
@@ -75,12 +76,10 @@ def test_pieces_lie_side_by_side(spark):
 
 
 def test_token_pieces_match_the_tokenizer(documents, no_documents):
-    from tokenizers import Tokenizer
-
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     ids = defaultdict(dict)
-    for r in token_pieces(documents, os.path.join(folder, "byte_bpe_50k.tiktoken"), 64, 2).collect():
+    for r in token_pieces(documents, folder, 64, 2).collect():
         ids[r.doc_id][r.start] = np.frombuffer(r.ids, "<u4").tolist()
         assert r.length == len(ids[r.doc_id][r.start]) and (r.length == 64 or r.piece == 0)
     for i, text, *_ in TEXTS:
@@ -91,13 +90,11 @@ def test_token_pieces_match_the_tokenizer(documents, no_documents):
 
 
 def test_end_markers_in_texts_are_one_token(spark):
-    from tokenizers import Tokenizer
-
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     texts = ["<|endoftext|>", "One text. \n <|endoftext|>  Another<|endoftext|><|endoftext|>", "<|endoftext| >"]  # made up for the test
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    for r in token_pieces(docs, os.path.join(folder, "byte_bpe_50k.tiktoken"), 64, 2).collect():
+    for r in token_pieces(docs, folder, 64, 2).collect():
         want = tokenizer.encode(texts[r.doc_id], add_special_tokens=False).ids
         assert np.frombuffer(r.ids, "<u4").tolist() == [*want, 2]
         assert want.count(50256) == texts[r.doc_id].count("<|endoftext|>")
@@ -156,3 +153,20 @@ def test_pipeline_on_odd_rows(spark, documents, no_documents):
     for _, stage in corpus_pipeline.STAGES:
         empty = stage(spark, empty, "")
     assert empty.count() == 0
+
+
+def test_near_copies_under_one_identifier(spark):
+    """Made-up rows: identifiers 7 and NULL stand for two different texts each."""
+    words = [f"w{i}" for i in range(100)]
+    rows = [(1, " ".join(words)), (7, " ".join([*words, "more"])), (7, "quite another text that nothing else is like")]
+    rows += [(None, "a text without an identifier that stays"), (None, " ".join(["first", *words]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted(r.text for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect())
+    assert len(kept) == 3 and {rows[2][1], rows[3][1]} < set(kept)
+
+
+def test_very_long_white_space_has_the_ids_of_the_full_tokenizer():
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    for text in (" " * 2_000_000, "a" + "\n" * 2_000_000 + " b", "a" + " " * 9_999 + "b"):
+        assert encode_text(text, folder) == tokenizer.encode(text, add_special_tokens=False).ids
