@@ -6,11 +6,10 @@ blocks made of links, are out; long blocks rich in stop words are in, and so are
 all other long ones if the page's language has no list of stop words.  Short
 blocks stay open.  In the second pass an open block takes the label of its
 nearest decided neighbour, so a short line between paragraphs stays and one
-among menu entries goes.
+among menu entries goes.  A page of short blocks only is text where it is not out.
 
 If a page marks its article, only its blocks are looked at, without the menus and
-forms inside it.  Long ones are text whatever their words, and open ones count as
-text if no block of the article is.
+forms inside it.  Long ones are text whatever their words.
 
 Forms, and containers of which one part of a class name speaks against them, may
 also wrap the whole page.  They count as text if no text lies outside them.
@@ -35,12 +34,15 @@ BLOCK_TAGS = frozenset(
     "tfoot th thead tr ul".split()
 )
 # Block tags whose content belongs to them until they are closed.
-CONTAINERS = BLOCK_TAGS - frozenset("body dd dt h1 h2 h3 h4 h5 h6 hr html li p td th tr".split())
+CONTAINERS = BLOCK_TAGS - frozenset("body dd dt h1 h2 h3 h4 h5 h6 hr html li p tr".split())
+CELLS = frozenset(("td", "th"))
+# Tags before which a table cell ends, even without its end tag.
+AFTER_CELL = CELLS | {"tr", "tbody", "thead", "tfoot"}
 # Elements whose content is never text of the page.  The head is not among them: its
 # tags may be left out, and all that it can hold is listed here or has no content.
 SKIPPED = frozenset(
-    "script style title textarea noscript noframes template iframe svg math select button object canvas audio "
-    "video".split()
+    "script style title textarea noscript noframes template iframe svg annotation annotation-xml select button object "
+    "canvas audio video".split()
 )
 NOT_MARKUP = frozenset("script style title textarea noscript noframes iframe".split())
 BOILERPLATE_TAGS = frozenset("nav footer aside menu dialog search".split())
@@ -210,6 +212,11 @@ def page_blocks(html: str) -> tuple[list[Block], list[Wrapper]]:
         if tag not in BLOCK_TAGS:
             continue
         flush()
+        if tag in AFTER_CELL and not closing:
+            inner = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == "table" or open_[i][0] in CELLS), -1)
+            if inner >= 0 and open_[inner][0] in CELLS:
+                _, boilerplate, in_article, wrapper = open_[inner]
+                del open_[inner:]
         if tag not in CONTAINERS:
             continue
         if not closing:
@@ -283,7 +290,7 @@ def _language(html: str) -> str:
 
 
 def _judge(blocks: list[Block], language: str) -> list[bool | None]:
-    """First pass: text, no text, or open (None)."""
+    """First pass: text, no text, or open (None).  If no block is text, the open ones are."""
     labels: list[bool | None] = []
     long: dict[int, tuple[int, int]] = {}
     for i, b in enumerate(blocks):
@@ -300,7 +307,7 @@ def _judge(blocks: list[Block], language: str) -> list[bool | None]:
     if language in STOP_LANGUAGES | {""} and around > LISTED_DENSITY * sum(n for n, _ in long.values()):
         for i, (n, of) in long.items():
             labels[i] = n >= STOP_DENSITY * of
-    return labels
+    return labels if True in labels else [label is None for label in labels]
 
 
 def main_text(html: str | None) -> str:
@@ -314,8 +321,6 @@ def main_text(html: str | None) -> str:
     if marked:
         blocks = [b for b in blocks if b.in_article and not b.boilerplate]
     labels = _judge(blocks, language)
-    if marked and True not in labels:
-        labels = [label is None for label in labels]
     # Second pass: how far back and ahead the nearest decided neighbour is.
     nearest: list[tuple[int, bool]] = [(len(labels) + 1, False)] * len(labels)
     for order in (range(len(labels)), range(len(labels) - 1, -1, -1)):
