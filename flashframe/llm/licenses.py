@@ -28,6 +28,8 @@ BASE_PHRASES = {
 }
 # Further notices, and names that stand without the word "license".
 OTHER_PHRASES = {
+    "lesser general public license": "lgpl",
+    "affero general public license": "agpl",
     "mozilla public license": "mpl",
     "eclipse public license": "epl",
     "bsd license": "bsd",
@@ -208,9 +210,12 @@ def _summary(n_words: int, line: str, found: list[tuple[int, str]], column: pa.A
         start = end - len(phrase)
         if phrase in BASE_PHRASES:
             base.add(BASE_PHRASES[phrase])
-            places.append(line.count(" ", 0, start) - 1)
+            places.append(start)
         elif phrase in OTHER_PHRASES:
             others[start] = max(others.get(start, ""), phrase, key=len)
+    # A word's number is that of the space before it.
+    spaces = np.flatnonzero(np.frombuffer(line.encode("latin-1"), np.uint8) == 32)
+    places = (np.searchsorted(spaces, places) - 1).tolist()
     labels = {OTHER_PHRASES[phrase] for phrase in others.values()}
     score = 0.9 if base else 0.6 if labels else 0.0
     if any(phrase == TAG for _, phrase in found):
