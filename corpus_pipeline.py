@@ -41,9 +41,21 @@ def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group whose five-word shingles agree to 80 % from
-    document to document.  Rows without a ``doc_id`` stay."""
-    dropped = similar_documents(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("dropped"))
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped"], "left_anti")
+    document to document.
+
+    Rows are told apart by ``doc_id``.  Where it is NULL or repeated, a hash of identifier
+    and text, below all identifiers, takes its place; the texts differ by now.
+    """
+    repeated = docs.groupBy(F.col("doc_id").alias("repeated")).count().where("count > 1 and repeated is not null")
+    rows = docs.select(F.struct("*").alias("row")).join(
+        stored(repeated.select("repeated"), "repeated-ids"), F.col("row.doc_id") == F.col("repeated"), "left"
+    )
+    unique = F.col("row.doc_id").isNotNull() & F.col("repeated").isNull()
+    own = F.lit(-(1 << 62)) - F.pmod(F.xxhash64("row.doc_id", "row.text"), F.lit(1 << 62))
+    rows = rows.select("row", F.when(unique, F.col("row.doc_id")).otherwise(own).alias("row_id"))
+    groups = similar_documents(rows.select("row_id", "row.text"), id_col="row_id")
+    dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("row_id"))
+    return rows.join(dropped, "row_id", "left_anti").select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
