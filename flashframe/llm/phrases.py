@@ -7,8 +7,9 @@ A border phrase that turns out frequent joins the proposals, and another pass
 counts what it makes countable, until no border phrase is frequent.  As every part
 of a frequent phrase is frequent too, none can be missed, whatever the sample held.
 
-Proposals are remembered as a bitmap of fixed size with one bit per hashed phrase.
-Phrases that share a bit only cost a count that was not needed.
+These passes count phrases by their hash and remember proposals as a bitmap of fixed
+size.  Phrases that share a bit or a hash only cost a count that was not needed, because
+a last pass counts what was found frequent by its words.
 
 A phrase lies within a piece of text between punctuation marks or line breaks.
 A-Z are lower-cased, NULL texts are empty and a NULL language is ``und``.  An empty
@@ -17,12 +18,14 @@ table gives no rows, and repeated rows count as often as they occur.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,12 +35,21 @@ from flashframe.sources.sinks import stored
 
 FILTER_BITS = 26
 _SLICE_BYTES = 4 << 20
+_LONG_PIECE = 256  # bytes
 _BUCKET_BITS = 1 << 15  # bits in one bitmap that Spark builds
 _BREAKS = np.zeros(256, dtype=bool)
 _BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 _SEPARATORS = _BREAKS.copy()
 _SEPARATORS[[0x20, 0x09]] = True
-_COUNTS = "lang string, n_words int, phrase string, slot long, proposed boolean, n long"
+
+
+class Words(NamedTuple):
+    """The words of some texts in turn: each one's ``spelling`` and language by number, and its piece."""
+
+    word: np.ndarray
+    spelling: pa.Array
+    piece: np.ndarray
+    lang: np.ndarray
 
 
 def _short_runs(texts: Texts, codes: np.ndarray) -> Iterator[tuple[Texts, np.ndarray]]:
@@ -59,54 +71,54 @@ def _is_set(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
     return (bits[slots >> 3] >> (slots & 7)) & 1 == 1
 
 
-def _phrase_counts(
-    texts: Texts, codes: np.ndarray, langs: pa.Array, longest: int, proposed: np.ndarray, earlier: np.ndarray | None
-) -> Iterator[list[pa.Array]]:
-    """Counts of the phrases whose parts are all ``proposed``, without those that
-    ``earlier`` proposals had made countable before; ``codes`` has each text's language."""
+def _words(texts: Texts, codes: np.ndarray) -> Words:
     starts, ends = word_bounds(texts, _SEPARATORS)
-    n = len(starts)
-    if not n:
-        return
     lengths = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
     letters = LOWER[texts.data[~_SEPARATORS[texts.data]]]
-    words = pa.StringArray.from_buffers(n, pa.py_buffer(lengths), pa.py_buffer(letters)).dictionary_encode()
-    word, spelling = words.indices.to_numpy(), words.dictionary
+    words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(lengths), pa.py_buffer(letters)).dictionary_encode()
     text_no = np.searchsorted(texts.offsets, starts, side="right") - 1
     piece = np.cumsum(_BREAKS[texts.data])[starts] + text_no
-    lang = codes[text_no].astype(np.int64)
-    if earlier is None:
-        yield from _totals(lang, langs)
-    edges = np.frombuffer(spelling.buffers()[1], np.int32)[: len(spelling) + 1].astype(np.int64)
-    word_hash = word_hashes(np.frombuffer(spelling.buffers()[2], np.uint8), edges[:-1], edges[1:])
-    lang_hash = _text_hashes(langs)
+    return Words(words.indices.to_numpy(), words.dictionary, piece, codes[text_no].astype(np.int64))
+
+
+def _text_hashes(texts: pa.Array) -> np.ndarray:
+    data = [text.encode() for text in texts.to_pylist()]
+    edges = np.cumsum([0, *map(len, data)])
+    return word_hashes(np.frombuffer(b"".join(data), np.uint8), edges[:-1], edges[1:])
+
+
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
-    at = np.arange(n)  # where a phrase of the current length starts
+
+def _countable(
+    words: Words, langs: pa.Array, longest: int, proposed: np.ndarray, earlier: np.ndarray | None
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """The different phrases of each length whose parts are all ``proposed``, without those that
+    ``earlier`` proposals had made countable before.
+
+    For each length: where each phrase stands first, its hash and its number of places.
+    """
+    word, spelling, piece, lang = words
+    edges = np.frombuffer(spelling.buffers()[1], np.int32)[: len(spelling) + 1].astype(np.int64)
+    word_hash = word_hashes(np.frombuffer(spelling.buffers()[2] or b"", np.uint8), edges[:-1], edges[1:])
+    at = np.arange(len(word))  # where a phrase of the current length starts
     key = lang * len(spelling) + word
-    hashes = mix(lang_hash[lang] + word_hash[word])
-    counted_before = np.full(n, earlier is not None)
+    hashes = mix(_text_hashes(langs)[lang] + word_hash[word])
+    counted_before = np.full(len(word), earlier is not None)
     for size in range(1, longest + 1):
+        if not len(at):
+            return
         ids, unique = pd.factorize(key)
         first = np.empty(len(unique), dtype=np.int64)
         first[ids[::-1]] = np.arange(len(ids))[::-1]
-        slots = (hashes[first] >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-        found = _is_set(proposed, slots)
         new = np.flatnonzero(~counted_before[first])
-        if len(new):
-            places = at[first[new]]
-            parts = [spelling.take(pa.array(word[places + k])) for k in range(size)]
-            yield [
-                langs.take(pa.array(lang[places])),
-                pa.array(np.full(len(new), size, np.int32)),
-                pc.binary_join_element_wise(*parts, " ") if size > 1 else parts[0],
-                pa.array(slots[new]),
-                pa.array(found[new]),
-                pa.array(np.bincount(ids, minlength=len(unique))[new]),
-            ]
+        yield size, at[first[new]], hashes[first[new]], np.bincount(ids, minlength=len(unique))[new]
         if size == longest:
             return
         # A longer phrase counts where both this phrase and its right neighbour are proposed.
-        known = found[ids]
+        slots = _slots(hashes[first])
+        known = _is_set(proposed, slots)[ids]
         known_before = counted_before & _is_set(earlier, slots)[ids] if earlier is not None else counted_before
         pairs = np.flatnonzero((at[1:] == at[:-1] + 1) & known[1:] & known[:-1])
         pairs = pairs[piece[at[pairs]] == piece[at[pairs + 1]]]
@@ -115,56 +127,67 @@ def _phrase_counts(
         key = ids[pairs].astype(np.int64) * len(spelling) + last
         hashes = mix(hashes[pairs] * np.uint64(0x9E3779B97F4A7C15) + word_hash[last])
         at = at[pairs]
-        if not len(at):
-            return
 
 
-def _totals(lang: np.ndarray, langs: pa.Array) -> Iterator[list[pa.Array]]:
-    """All words of each language, as the count of the empty phrase."""
-    totals = np.bincount(lang, minlength=len(langs))
-    there = np.flatnonzero(totals)
-    none = np.zeros(len(there), np.int64)
-    yield [
-        langs.take(pa.array(there)),
-        pa.array(none.astype(np.int32)),
-        pa.array([""] * len(there), pa.string()),
-        pa.array(none),
-        pa.array(none == 0),
-        pa.array(totals[there]),
-    ]
+def _map_words(docs: DataFrame, schema: str, work: Callable[[Words, pa.Array], Iterator[list[pa.Array]]]) -> DataFrame:
+    """The rows of ``schema`` that ``work`` makes from the words of a run of texts and their languages."""
+    names = [c.split()[0] for c in schema.split(", ")]
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lang = batch.column(0).dictionary_encode()
+            codes = lang.indices.to_numpy()
+            for texts in text_slices(batch.column(1), _SLICE_BYTES):
+                here = codes[texts.first : texts.first + len(texts.offsets) - 1]
+                for part, part_codes in _short_runs(texts, here):
+                    for columns in work(_words(part, part_codes), lang.dictionary):
+                        yield pa.RecordBatch.from_arrays(columns, names=names)
 
-def _text_hashes(texts: pa.Array) -> np.ndarray:
-    data = [text.encode() for text in texts.to_pylist()]
-    edges = np.cumsum([0, *map(len, data)])
-    return word_hashes(np.frombuffer(b"".join(data), np.uint8), edges[:-1], edges[1:])
+    return docs.mapInArrow(run, schema)
 
 
 def _count(docs: DataFrame, longest: int, proposed: np.ndarray, earlier: np.ndarray | None) -> DataFrame:
-    """Total counts of the phrases that ``proposed`` makes countable, in the columns of ``_COUNTS``."""
+    """``key`` and total ``n`` of the phrases that ``proposed`` makes countable.
+
+    The key is a phrase's hash, its lowest bit telling whether the phrase has ``longest`` words.
+    """
     shared = docs.sparkSession.sparkContext.broadcast((proposed, earlier))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lang = batch.column(0).dictionary_encode()
-            codes = lang.indices.to_numpy()
-            for texts in text_slices(batch.column(1), _SLICE_BYTES):
-                here = codes[texts.first : texts.first + len(texts.offsets) - 1]
-                for run, run_codes in _short_runs(texts, here):
-                    for columns in _phrase_counts(run, run_codes, lang.dictionary, longest, *shared.value):
-                        yield pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in _COUNTS.split(", ")])
-
-    return (
-        docs.mapInArrow(count, _COUNTS)
-        .groupBy("lang", "n_words", "phrase")
-        .agg(F.max("slot").alias("slot"), F.bool_or("proposed").alias("proposed"), F.sum("n").alias("n"))
-    )
+    def count(words: Words, langs: pa.Array) -> Iterator[list[pa.Array]]:
+        for size, _, hashes, n in _countable(words, langs, longest, *shared.value):
+            key = (hashes & ~np.uint64(1)) | np.uint64(size == longest)
+            yield [pa.array(key.view(np.int64)), pa.array(n)]
 
+    return _map_words(docs, "key long, n long", count).groupBy("key").agg(F.sum("n").alias("n"))
 
-def _bitmap(slots: DataFrame) -> np.ndarray:
-    """A bitmap of ``FILTER_BITS`` with the bits at ``slot`` set; its size does not depend on the rows."""
-    bit = F.col("slot") + 1  # Spark's bitmaps count from 1
-    parts = slots.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(
+
+def _count_by_name(docs: DataFrame, longest: int, frequent: np.ndarray) -> DataFrame:
+    """``lang``, ``n_words``, ``phrase`` and total ``n`` of the phrases in ``frequent``, and of all
+    words of a language as the empty phrase."""
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+
+    def count(words: Words, langs: pa.Array) -> Iterator[list[pa.Array]]:
+        def row(size: int, lang: np.ndarray, phrases: pa.Array, n: np.ndarray) -> list[pa.Array]:
+            return [langs.take(pa.array(lang)), pa.array(np.full(len(n), size, np.int32)), phrases, pa.array(n)]
+
+        totals = np.bincount(words.lang, minlength=len(langs))
+        there = np.flatnonzero(totals)
+        yield row(0, there, pa.array([""] * len(there), pa.string()), totals[there])
+        for size, places, hashes, n in _countable(words, langs, longest, shared.value, None):
+            found = _is_set(shared.value, _slots(hashes))
+            at = places[found]
+            parts = [words.spelling.take(pa.array(words.word[at + k])) for k in range(size)]
+            phrases = pc.binary_join_element_wise(*parts, " ") if size > 1 else parts[0]
+            yield row(size, words.lang[at], phrases, n[found])
+
+    rows = _map_words(docs, "lang string, n_words int, phrase string, n long", count)
+    return rows.groupBy("lang", "n_words", "phrase").agg(F.sum("n").alias("n"))
+
+
+def _bitmap(keys: DataFrame) -> np.ndarray:
+    """A bitmap of ``FILTER_BITS`` with the bits of every ``key`` set; its size does not depend on the rows."""
+    bit = F.shiftrightunsigned("key", 64 - FILTER_BITS) + 1  # Spark's bitmaps count from 1
+    parts = keys.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")
     )
     bits = np.zeros((1 << FILTER_BITS) >> 3, dtype=np.uint8)
@@ -174,35 +197,52 @@ def _bitmap(slots: DataFrame) -> np.ndarray:
     return bits
 
 
-def _close(docs: DataFrame, least: int, longest: int, proposed: np.ndarray) -> tuple[DataFrame, np.ndarray]:
-    """Every phrase of ``docs`` with a count of ``least`` or more, and the proposals that led to them."""
-    found: DataFrame | None = None
+def _close(docs: DataFrame, least: int, longest: int, proposed: np.ndarray) -> np.ndarray:
+    """A bitmap of every phrase of ``docs`` with a count of ``least`` or more."""
+    frequent = np.zeros_like(proposed)
     earlier = None
     while True:
-        counts = _count(docs, longest, proposed, earlier).where((F.col("n") >= least) | (F.col("n_words") == 0))
-        counts = stored(counts, "phrases")
-        found = counts if found is None else found.union(counts)
-        failures = counts.where(~F.col("proposed") & (F.col("n_words") < longest))
-        more = _bitmap(failures)
+        counts = stored(_count(docs, longest, proposed, earlier).where(F.col("n") >= least), "phrases")
+        frequent |= _bitmap(counts)
+        more = _bitmap(counts.where("key & 1 = 0")) & ~proposed
         if not more.any():
-            return found, proposed
+            return frequent
         earlier, proposed = proposed, proposed | more
 
 
+def _some_pieces(docs: DataFrame, share: float, seed: int) -> DataFrame:
+    """``docs`` with about ``share`` of the pieces of every text, and with all long pieces: a single
+    one of them may repeat a phrase often enough to make it frequent."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        random = np.random.default_rng([seed, TaskContext.get().partitionId()])
+        for batch in batches:
+            for texts in text_slices(batch.column(1), _SLICE_BYTES):
+                piece = np.cumsum(_BREAKS[texts.data])
+                size = np.bincount(piece)
+                kept = ((random.random(len(size)) < share) | (size > _LONG_PIECE))[piece]
+                offsets = np.concatenate([[0], np.cumsum(kept)])[texts.offsets].astype(np.int32)
+                n = len(offsets) - 1
+                some = pa.StringArray.from_buffers(n, pa.py_buffer(offsets), pa.py_buffer(texts.data[kept]))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(texts.first, n), some], names=["lang", "text"])
+
+    return docs.mapInArrow(choose, "lang string, text string")
+
+
 def frequent_phrases(
     docs: DataFrame,
     text_col: str = "text",
     lang_col: str = "lang",
     least: int = 100,
     longest: int = 5,
-    sample: float = 0.125,
+    sample: float = 0.25,
     seed: int = 1,
 ) -> DataFrame:
     """Exact counts of all phrases of up to ``longest`` words that occur ``least`` times
     or more in their language: ``lang``, ``n_words``, ``phrase`` (joined by spaces), ``n``.
 
     The row with ``n_words`` 0 counts all words of a language.  ``sample`` is the
-    share of the rows that proposes phrases; it changes the time taken, not the result.
+    share of the texts' pieces that proposes phrases; it changes the time taken, not the result.
     """
     texts = docs.select(
         F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
@@ -210,10 +250,11 @@ def frequent_phrases(
     )
     expected = least * sample
     none = np.zeros((1 << FILTER_BITS) >> 3, dtype=np.uint8)
-    likely = max(2, int(expected - 2 * expected**0.5))
-    _, proposed = _close(stored(texts.sample(sample, seed), "phrase-sample"), likely, longest, none)
-    found, _ = _close(texts, least, longest, proposed)
-    return found.select("lang", "n_words", "phrase", "n")
+    # So low that a frequent phrase is rarely missed: each pass for missed ones reads all texts again.
+    likely = max(2, int(expected - 3.5 * expected**0.5))
+    proposed = _close(stored(_some_pieces(texts, sample, seed), "phrase-sample"), likely, longest, none)
+    frequent = _close(texts, least, longest, proposed)
+    return stored(_count_by_name(texts, longest, frequent).where((F.col("n") >= least) | (F.col("n_words") == 0)), "phrases")
 
 
 def _part(first: Column | int, n_words: Column | int) -> Column:
