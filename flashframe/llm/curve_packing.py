@@ -19,6 +19,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,23 +34,28 @@ from flashframe.sources.sinks import stored
 DIMENSIONS = 4
 GRID_BITS = 6
 _SLICE_BYTES = 2 << 20
-_CACHED_WORDS = 200_000
+_CACHED_WORDS = 500_000
+_ID = np.dtype("<u2")  # the vocabulary has fewer than 65,536 tokens
 
 
 @cache
 def _word_encoder(path: str):
-    """A function from words to their token ids; frequent words are encoded once."""
+    """A function from different words to the bytes of their token ids; frequent words are encoded once."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    known: dict[str, np.ndarray] = {}
+    known: dict[str, bytes] = {}
 
-    def encode(words: list[str]) -> list[np.ndarray]:
+    def encode(words: list[str]) -> list[bytes]:
         if len(known) > _CACHED_WORDS:
             known.clear()
-        for word in words:
-            if word not in known:
-                known[word] = np.array(tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4")
+        new = [word for word in words if word not in known]
+        found = tokenizer.encode(" ".join(new), add_special_tokens=False)
+        # A token belongs to the word in which it starts.
+        starts = np.fromiter(chain.from_iterable(found.offsets), np.int64, 2 * len(found))[::2]
+        cuts = np.searchsorted(starts, np.cumsum([0, *(len(word) + 1 for word in new)])) * _ID.itemsize
+        ids = np.array(found.ids, _ID).tobytes()
+        known.update((word, ids[start:stop]) for word, start, stop in zip(new, cuts.tolist(), cuts[1:].tolist()))
         return [known[word] for word in words]
 
     return encode
@@ -82,7 +88,7 @@ def hilbert_key(cells: np.ndarray, bits: int) -> np.ndarray:
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str, text_col: str) -> DataFrame:
-    """``doc_id``, ``ids`` (little-endian unsigned 32-bit, with ``end_id`` at the end) and
+    """``doc_id``, ``ids`` (little-endian unsigned 16-bit, with ``end_id`` at the end) and
     ``point``, the document's projection.
 
     The vocabulary drops white space, so a text's ids are those of its words in turn.
@@ -92,6 +98,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int, id_col:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _word_encoder(tokenizer_path)
+        end = np.array(end_id, _ID).tobytes()
         for batch in batches:
             for texts in text_slices(batch.column(1), _SLICE_BYTES):
                 n = len(texts.offsets) - 1
@@ -100,18 +107,14 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int, id_col:
                 letters = pa.py_buffer(texts.data[~SPACES[texts.data]])
                 words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(edges.astype(np.int64)), letters)
                 words = words.dictionary_encode()
-                code, ids = words.indices.to_numpy(), encoder(words.dictionary.to_pylist())
+                ids = [*encoder(words.dictionary.to_numpy(zero_copy_only=False).tolist()), end]
+                n_words = np.searchsorted(starts, texts.offsets[1:])  # up to the end of each text
+                code = np.insert(words.indices.to_numpy(), n_words, len(ids) - 1)
+                data = b"".join(map(ids.__getitem__, code.tolist()))
+                sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+                bounds = np.cumsum(sizes[code])[n_words + np.arange(n)].tolist()
+                spans = [data[a:b] for a, b in zip([0, *bounds], bounds)]
                 doc = np.searchsorted(texts.offsets, starts, side="right") - 1
-                sizes = np.array([*map(len, ids), 0])[code]
-                lengths = np.bincount(doc, sizes, n).astype(np.int64)
-                flat = np.concatenate([*ids, np.zeros(0, "<u4")])
-                first = np.cumsum([0, *map(len, ids)])[code]
-                at = np.cumsum(sizes) - sizes
-                tokens = flat[np.repeat(first - at, sizes) + np.arange(sizes.sum())]
-                stops = np.cumsum(lengths)
-                with_end = np.insert(tokens, stops, end_id).astype("<u4")
-                bounds = 4 * np.concatenate([[0], stops + np.arange(1, n + 1)])
-                spans = [with_end[a // 4 : b // 4].tobytes() for a, b in zip(bounds, bounds[1:])]
                 points = _project(doc, word_hashes(texts.data, starts, ends), n)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -208,7 +211,7 @@ def pack_along_curve(
 
         def batch(pieces: list[tuple]) -> pa.RecordBatch:
             columns = list(zip(*pieces)) or [()] * 7
-            columns[3] = [ids.tobytes() for ids in columns[3]]
+            columns[3] = [ids.astype("<u4").tobytes() for ids in columns[3]]
             columns[5] = [first + number for number in columns[5]]
             types = [doc_type, pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=out.names)
@@ -218,7 +221,7 @@ def pack_along_curve(
             doc_type = rows.column(0).type
             spans = waiting
             for doc_id, ids in zip(rows.column(0).to_pylist(), rows.column(1)):
-                tokens = np.frombuffer(ids.as_buffer(), dtype="<u4")
+                tokens = np.frombuffer(ids.as_buffer(), _ID)
                 spans.append((doc_id, 0, tokens, len(tokens)))
             full = sum(len(s[2]) for s in spans) // length
             pieces = list(_cut(spans, iter([length] * full + [1 << 62])))
