@@ -12,9 +12,9 @@ the distinct keys of the fact side (partially aggregated before the shuffle).
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flashframe.functions.numeric import safe_divide
@@ -111,3 +111,17 @@ def combine_by_position(a: DataFrame, b: DataFrame, position: str = "position")
         row("div", safe_divide),
     ]
     return side(a, "a").join(side(b, "b"), position, "full").select(F.inline(F.array(*rows)))
+
+
+def join_in_force(rows: DataFrame, versions: DataFrame, keys: Mapping[str, str], at: str, since: str) -> DataFrame:
+    """Every row with the version that was in force at its time, or with NULLs if there was none.
+
+    A version holds from ``since`` until the next one of its key; no key may have two from the
+    same time.  ``keys`` maps columns of ``rows`` to those of ``versions``, which are dropped.
+    Ends are worked out first, so a row meets one version at most and nothing is ranked per row.
+    """
+    until = F.lead(since).over(Window.partitionBy(*keys.values()).orderBy(since))
+    spans = versions.withColumn("_until", until)
+    same = [F.col(a) == F.col(b) for a, b in keys.items()]
+    holds = (F.col(since) <= F.col(at)) & (F.col("_until").isNull() | (F.col(at) < F.col("_until")))
+    return rows.join(spans, [*same, holds], "left").drop("_until", *keys.values())

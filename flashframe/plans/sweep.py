@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flashframe.functions.cells import strip_ws
 from flashframe.functions.ids import DEFAULT_SEED, UID_LOW, UID_SPAN
+from flashframe.operators.joins import join_in_force, lookup_join
 from flashframe.session import work_path
 from flashframe.sources.sinks import current_output, publish, read_partitioned, write_parquet, write_partitioned
-from flashframe.sources.tables import read_table
+from flashframe.sources.tables import FACT_COLUMNS, read_table
 from flashframe.sweep import variants
 from flashframe.sweep.files import CONDITION_PATTERN, accepted_files, classify_files, reject_report
 from flashframe.sweep.job import merge_segments, nearest_zero, page_table, sweep_job
 from flashframe.sweep.layout import QLC, TLC, Layout
+from flashframe.sweep.margins import read_window
 from flashframe.sweep.routing import route_by_cell_type
 
 LINE_TABLES = {"TLC": "tlc_rows", "QLC": "qlc_rows"}
@@ -295,3 +298,31 @@ def sweep_retest_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
         "mean_change",
         "max_change",
     )
+
+
+def sweep_read_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per unit and page of each accepted TLC file: the read offset with the fewest fail bits,
+    and how far it can move before they double."""
+    lines, _ = _accepted_layout_lines(spark, tables_dir, TLC)
+    return read_window(lines, TLC)
+
+
+def fbc_sweep_in_force(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fact row with the sweep in force when it was measured: the latest earlier one of its
+    device's lot and product at its wear.  Lots are compared without case and outer white space."""
+    raw_files, _ = _inputs(spark, tables_dir)
+
+    def plain(lot: Column) -> Column:
+        return F.upper(strip_ws(lot))
+
+    accepted = classify_files(raw_files).where("reason is null").select("file_id", "cell_type", F.col("WECyc").alias("wear"))
+    sweeps = (
+        accepted.join(raw_files.select("file_id", "path", "modified_at"), "file_id")
+        .groupBy(plain(_nth_field(F.col("path"), "/", 1)).alias("sweep_lot"), "cell_type", "wear", F.col("modified_at").alias("sweep_at"))
+        .agg(F.min("file_id").alias("sweep_file_id"))
+    )
+    devices = read_table(spark, tables_dir, "devices").select(F.col("uid").alias("device"), plain(F.col("lot")).alias("lot"), "product")
+    facts = read_table(spark, tables_dir, "fbc_facts").select(*FACT_COLUMNS)
+    rows = lookup_join(facts, devices, F.col("Uid") == F.col("device"), "left")
+    keys = {"lot": "sweep_lot", "product": "cell_type", "WECyc": "wear"}
+    return join_in_force(rows, sweeps, keys, "measured_at", "sweep_at").select(*FACT_COLUMNS, "sweep_file_id", "sweep_at")

@@ -9,6 +9,7 @@ paths) used by the tests.
 from __future__ import annotations
 
 from flashframe.functions.ids import BLOCKS_PER_CHIP, DEFAULT_SEED, UID_LOW, UID_PARTS, UID_SPAN
+from flashframe.sources.tables import FACT_COLUMNS
 from flashframe.sweep.files import CONDITION_PATTERN
 from flashframe.sweep.layout import QLC, TLC, Layout
 
@@ -270,3 +271,43 @@ SELECT t.file_id, t.path, t.first_path, t.WECyc, t.DR, t.Page, count(new - old)
   count(*) FILTER ((new IS NULL) <> (old IS NULL)) AS n_one, avg(new - old) AS mean_change, max(abs(new - old)) AS max_change
 FROM retests t LEFT JOIN changes c USING (file_id, Page) GROUP BY ALL
 """
+
+SWEEP_READ_WINDOW_SQL = f"""
+WITH {_FILES},
+l AS (
+  SELECT file_id, Unit, shiftIndex AS i, {", ".join(f"CAST(sum(fbc{x}) AS BIGINT) AS {x}" for x in "ABCDEFG")}
+  FROM tlc_rows WHERE Unit IS NOT NULL AND shiftIndex IS NOT NULL
+    AND file_id IN (SELECT file_id FROM accepted WHERE cell_type = 'TLC')
+  GROUP BY ALL),
+p AS (
+  SELECT file_id, Unit, i, 'Lower' AS Page, D AS n FROM l UNION ALL
+  SELECT file_id, Unit, i, 'Middle', A + C + F FROM l UNION ALL
+  SELECT file_id, Unit, i, 'Upper', B + E + G FROM l),
+best AS (
+  SELECT file_id, Unit, Page, arg_min(i, (n, abs(i), i)) AS best_index, min(n) AS best_fbc
+  FROM p WHERE n IS NOT NULL GROUP BY ALL),
+near AS (SELECT * FROM p JOIN best USING (file_id, Unit, Page) WHERE i = best_index OR n <= 2 * best_fbc),
+reached AS (
+  SELECT a.file_id, a.Unit, a.Page, a.best_index, a.best_fbc, a.i, count(*) AS between_them
+  FROM near a JOIN near b ON a.file_id = b.file_id AND a.Unit = b.Unit AND a.Page = b.Page
+    AND b.i BETWEEN least(a.i, a.best_index) AND greatest(a.i, a.best_index)
+  GROUP BY ALL)
+SELECT file_id, Unit, Page, best_index, best_fbc, min(i) AS first_index, max(i) AS last_index
+FROM reached WHERE between_them = abs(i - best_index) + 1 GROUP BY ALL
+"""
+
+FBC_SWEEP_IN_FORCE_SQL = f"""
+WITH {_FILES},
+sweeps AS (
+  SELECT a.file_id, a.cell_type, a.WECyc, upper(trim(split_part(a.path, '/', 1))) AS lot, r.modified_at
+  FROM accepted a JOIN raw_files r USING (file_id)),
+latest AS (
+  SELECT f.measured_at, d.uid, f.WECyc, arg_max(s.file_id, (s.modified_at, -s.file_id)) AS file_id
+  FROM (SELECT DISTINCT Uid, WECyc, measured_at FROM fbc_facts) f JOIN devices d ON d.uid = f.Uid
+    JOIN sweeps s ON s.lot = upper(trim(d.lot)) AND s.cell_type = d.product AND s.WECyc = f.WECyc
+      AND s.modified_at <= f.measured_at
+  GROUP BY ALL)
+SELECT {", ".join(f"f.{c}" for c in FACT_COLUMNS)}, l.file_id AS sweep_file_id, r.modified_at AS sweep_at
+FROM fbc_facts f LEFT JOIN latest l ON l.uid = f.Uid AND l.WECyc = f.WECyc AND l.measured_at = f.measured_at
+  LEFT JOIN raw_files r ON r.file_id = l.file_id
+"""

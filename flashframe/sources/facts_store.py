@@ -8,6 +8,7 @@
   touches are read and written again, to a folder of their own.  A ledger then
   records for each of them which folder is current.  A batch in the ledger is
   skipped, and a merge interrupted before its ledger rows is simply redone.
+* :func:`cell_history` tells what each cell's count was from when until when.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,9 +49,11 @@ def _winner() -> F.Column:
     )
 
 
-def _collapse(rows: DataFrame) -> DataFrame:
-    """One row per cell: the winner's values and the number of rows seen."""
-    agg = rows.groupBy(*FACT_CELL_KEY).agg(_winner().alias("w"), F.sum("n_rows").alias("n_rows"))
+def _collapse(rows: DataFrame, each_reading: bool) -> DataFrame:
+    """One row per cell (and time of measurement, if ``each_reading``): the winner's values and
+    the number of rows seen."""
+    key = [*FACT_CELL_KEY, F.col("measured_at").alias("_at")] if each_reading else FACT_CELL_KEY
+    agg = rows.groupBy(*key).agg(_winner().alias("w"), F.sum("n_rows").alias("n_rows"))
     return agg.select(
         *FACT_CELL_KEY,
         F.col("w.f").alias("FBC"),
@@ -86,17 +89,21 @@ def current(spark: SparkSession, root: str, facts_schema: StructType) -> DataFra
     return stored.join(latest, ["run", *PARTITION_COLUMNS], "left_semi").select(*FACT_COLUMNS, "n_rows")
 
 
-def upsert_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: str) -> bool:
+def upsert_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: str, each_reading: bool = False) -> bool:
     """Merge ``batch`` (fact rows) into the table under ``root``.
 
-    Rows with NULL Page or WL are written aside under ``root/aside`` and not
-    merged.  Returns False when ``batch_id`` was merged before (nothing done).
+    The table keeps the newest reading of a cell or, if ``each_reading``, one for each time of
+    measurement.  Rows with NULL Page or WL, and readings without FBC if each one is kept, are
+    written aside under ``root/aside`` and not merged.  Returns False when ``batch_id`` was
+    merged before (nothing done).
     """
     ledger = _ledger(spark, root)
     last, merged = ledger.agg(F.max("version"), F.count_if(F.col("batch_id") == batch_id)).first()
     if merged:
         return False
     keyed = F.col("Page").isNotNull() & F.col("WL").isNotNull()
+    if each_reading:
+        keyed = keyed & F.col("FBC").isNotNull()
     batch.where(~keyed).write.mode("overwrite").parquet(f"{root}/aside/batch={batch_id}")
     incoming = batch.where(keyed).select(*FACT_COLUMNS).withColumn("n_rows", F.lit(1).cast("long"))
     touched = incoming.select(*PARTITION_COLUMNS).distinct()
@@ -105,7 +112,7 @@ def upsert_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: str
     if prior is not None:
         rows = rows.unionByName(prior.join(touched, list(PARTITION_COLUMNS), "left_semi"))
     run = uuid.uuid4().hex
-    merged_rows = _collapse(rows).hint("rebalance", *PARTITION_COLUMNS)
+    merged_rows = _collapse(rows, each_reading).hint("rebalance", *PARTITION_COLUMNS)
     write_partitioned(merged_rows, f"{root}/cells/run={run}", PARTITION_COLUMNS, mode="append")
     entry = spark.range(1).select(
         F.lit(batch_id).alias("batch_id"), F.lit((last or 0) + 1).cast("long").alias("version"), F.lit(run).alias("run")
@@ -115,3 +122,28 @@ def upsert_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: str
         1
     ).write.mode("append").parquet(f"{root}/ledger")
     return True
+
+
+def cell_history(readings: DataFrame) -> DataFrame:
+    """What each cell's count was, from when until when, from a table that keeps each reading.
+
+    Neighbouring readings with equal FBC are one version with ``n_readings``.  ``valid_to`` is
+    the ``valid_from`` of the cell's next version and NULL for its newest.
+    """
+    cell = Window.partitionBy(*FACT_CELL_KEY)
+    order = cell.orderBy("measured_at")
+    numbered = readings.withColumns(
+        {
+            "before": F.lag("FBC").over(order),
+            "place": F.row_number().over(order),
+            "after_last": F.count(F.lit(1)).over(cell) + 1,
+        }
+    )
+    starts = numbered.where("before is null or before <> FBC")
+    return starts.select(
+        *FACT_CELL_KEY,
+        F.col("measured_at").alias("valid_from"),
+        F.lead("measured_at").over(order).alias("valid_to"),
+        "FBC",
+        (F.coalesce(F.lead("place").over(order), "after_last") - F.col("place")).cast("long").alias("n_readings"),
+    )

@@ -3,7 +3,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from flashframe.sources.facts_store import current, load_partitioned, read_partitioned_facts, upsert_batch
+from flashframe.sources.facts_store import cell_history, current, load_partitioned, read_partitioned_facts, upsert_batch
 from flashframe.streaming.daily_totals import daily_totals, read_totals, run_daily_totals
 
 SCHEMA = ("DR bigint, WECyc bigint, Page string, Block bigint, WL bigint, String bigint, Uid bigint, "
@@ -43,6 +43,23 @@ def test_upsert_newest_wins_and_replays_do_nothing(spark, scratch):
     assert spark.read.parquet(os.path.join(root, "aside")).count() == 1
 
 
+def test_late_readings_split_and_join_versions(spark, scratch):
+    root = os.path.join(scratch, "store")
+    loads = [
+        [_row(0, 100, "Top", 5, 0, 1), _row(0, 100, "Top", 5, 10, 11), _row(0, 100, "Top", None, 30, 31)],
+        [_row(0, 100, "Top", 9, 4, 40), _row(0, 100, "Top", 8, 4, 41), _row(0, 100, "Top", 7, 4, 41)],  # late: splits
+        [_row(0, 100, "Top", 5, 4, 50)],  # corrects the late one: joins again
+    ]
+    want = [[(0, None, 5, 2)], [(0, 4, 5, 1), (4, 10, 8, 1), (10, None, 5, 1)], [(0, None, 5, 3)]]
+    for i, (rows, versions) in enumerate(zip(loads, want)):
+        batch = spark.createDataFrame(rows, SCHEMA)
+        assert upsert_batch(spark, root, batch, f"b{i}", each_reading=True)
+        upsert_batch(spark, root, batch, f"b{i} again", each_reading=True)
+        got = cell_history(current(spark, root, batch.schema)).orderBy("valid_from").collect()
+        hours = [tuple(None if t is None else (t - T0).total_seconds() / 3600 for t in (r.valid_from, r.valid_to)) for r in got]
+        assert [(*h, r.FBC, r.n_readings) for h, r in zip(hours, got)] == versions
+
+
 def test_upsert_leaves_other_conditions_alone(spark, scratch):
     root = os.path.join(scratch, "store")
 
