@@ -24,19 +24,20 @@ def exact_sum(df: DataFrame, keys: list[str], cell: Column, places: int = 10) ->
     """Per ``keys``: ``n`` numbers in ``cell`` and their ``total``, rounded once at the end.
 
     Whole parts and fractions are summed apart, so the total keeps every digit
-    of numbers with up to 38 digits.  A number or total too large for
-    ``decimal(38, places)`` raises an error; other cells are left out.
+    of numbers with up to 38 digits.  The total of a group is NULL if it or one of
+    its numbers is too large for ``decimal(38, places)``; other cells are left out.
     """
     # As many places as the size of the number leaves room for.
     value = [parse_decimal(cell, scale) for scale in (28, 19, places)]
     whole = F.coalesce(*[F.floor(v).cast("decimal(38,0)") for v in value])
     part = F.coalesce(*[F.pmod(v, F.lit(Decimal(1))).cast(_FRACTION) for v in value])
-    fits = F.when(whole.isNotNull(), whole).otherwise(
-        F.raise_error(F.concat(F.lit("number too large to sum: "), cell)).cast("decimal(38,0)")
+    parts = df.where(is_number(cell)).select(*keys, whole.alias("whole"), part.alias("part"))
+    kind = f"decimal(37,{places})"
+    total = F.try_add(F.try_sum("whole").try_cast(kind), F.round(F.sum("part"), places).cast(kind))
+    fits = F.count("whole") == F.count(F.lit(1))
+    return parts.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.when(fits, total).try_cast(f"decimal(38,{places})").alias("total")
     )
-    parts = df.where(is_number(cell)).select(*keys, fits.alias("whole"), part.alias("part"))
-    total = F.sum("whole").cast(f"decimal(37,{places})") + F.round(F.sum("part"), places).cast(f"decimal(37,{places})")
-    return parts.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), total.cast(f"decimal(38,{places})").alias("total"))
 
 
 def _power_of_two(exponent: Column) -> Column:

@@ -3,13 +3,15 @@
 Rows arrive in load order; a late row (measured days before it arrives) is
 added to its measurement day.  The running totals are keyed by (day, WECyc),
 a result bounded by the calendar, so the stream keeps them in state without
-a watermark (no late row is ever dropped) and each micro-batch replaces the
-stored totals with the complete, updated table.  Rewriting the same output
-for a replayed batch is harmless.
+a watermark (no late row is ever dropped) and each micro-batch stores the
+complete, updated table in a folder of its own.  Readers get the one finished
+last, so they always find a whole table.  A replayed batch stores the same again.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -38,7 +40,10 @@ def run_daily_totals(
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(store)
+        run = uuid.uuid4().hex
+        batch.write.parquet(f"{store}/totals/run={run}")
+        finished = batch.sparkSession.range(1).select(F.lit(run).alias("run"), F.current_timestamp().alias("at"))
+        finished.write.mode("append").parquet(f"{store}/finished")
 
     q = (
         daily_totals(stream).writeStream.outputMode("complete")
@@ -51,4 +56,5 @@ def run_daily_totals(
 
 
 def read_totals(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(store).select("measure_day", "WECyc", "n_rows", "total_fbc")
+    latest = spark.read.parquet(f"{store}/finished").agg(F.max_by("run", "at")).first()[0]
+    return spark.read.parquet(f"{store}/totals/run={latest}").select("measure_day", "WECyc", "n_rows", "total_fbc")

@@ -234,8 +234,7 @@ def test_exact_sums(spark):
 
     assert total(*["0.00000000004"] * 10) == (10, Decimal("0.0000000004"))
     assert total("1e25", "-0.5", "0.25", "abc", None) == (3, Decimal("9999999999999999999999999.75"))
-    with pytest.raises(Exception, match="too large"):
-        total("1e30", "1")
+    assert total("1e30", "1") == total(*["9e27"] * 2) == (2, None)
 
 
 def test_buckets_follow_the_row_count(spark, monkeypatch):
