@@ -37,6 +37,7 @@ FILTER_BITS = 26
 _SLICE_BYTES = 4 << 20
 _LONG_PIECE = 256  # bytes
 _BUCKET_BITS = 1 << 15  # bits in one bitmap that Spark builds
+_HELD_BYTES = 64 << 20  # of phrases that a task counts before it hands them on
 _BREAKS = np.zeros(256, dtype=bool)
 _BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 _SEPARATORS = _BREAKS.copy()
@@ -129,8 +130,14 @@ def _countable(
         at = at[pairs]
 
 
-def _map_words(docs: DataFrame, schema: str, work: Callable[[Words, pa.Array], Iterator[list[pa.Array]]]) -> DataFrame:
-    """The rows of ``schema`` that ``work`` makes from the words of a run of texts and their languages."""
+def _map_words(
+    docs: DataFrame,
+    schema: str,
+    work: Callable[[Words, pa.Array], Iterator[list[pa.Array]]],
+    finish: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter,
+) -> DataFrame:
+    """The rows of ``schema`` that ``work`` makes from the words of a run of texts and their languages,
+    after ``finish`` has gone through those of a task."""
     names = [c.split()[0] for c in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +150,7 @@ def _map_words(docs: DataFrame, schema: str, work: Callable[[Words, pa.Array], I
                     for columns in work(_words(part, part_codes), lang.dictionary):
                         yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return docs.mapInArrow(run, schema)
+    return docs.mapInArrow(lambda batches: finish(run(batches)), schema)
 
 
 def _count(docs: DataFrame, longest: int, proposed: np.ndarray, earlier: np.ndarray | None) -> DataFrame:
@@ -161,6 +168,28 @@ def _count(docs: DataFrame, longest: int, proposed: np.ndarray, earlier: np.ndar
     return _map_words(docs, "key long, n long", count).groupBy("key").agg(F.sum("n").alias("n"))
 
 
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``batches`` with their last column ``n`` summed over rows that are otherwise equal, as far as
+    ``_HELD_BYTES`` of them reach: texts mostly repeat the phrases of those before them."""
+    held: list[pa.RecordBatch] = []
+    summed = 0
+
+    def total() -> pa.Table:
+        table = pa.Table.from_batches(held)
+        return table.group_by(table.column_names[:-1]).aggregate([("n", "sum")]).rename_columns(table.column_names)
+
+    for batch in batches:
+        held.append(batch)
+        if sum(b.nbytes for b in held) > summed + _HELD_BYTES:
+            held = total().to_batches()
+            summed = sum(b.nbytes for b in held)
+            if summed > _HELD_BYTES:
+                yield from held
+                held, summed = [], 0
+    if held:
+        yield from total().to_batches()
+
+
 def _count_by_name(docs: DataFrame, longest: int, frequent: np.ndarray) -> DataFrame:
     """``lang``, ``n_words``, ``phrase`` and total ``n`` of the phrases in ``frequent``, and of all
     words of a language as the empty phrase."""
@@ -180,7 +209,8 @@ def _count_by_name(docs: DataFrame, longest: int, frequent: np.ndarray) -> DataF
             phrases = pc.binary_join_element_wise(*parts, " ") if size > 1 else parts[0]
             yield row(size, words.lang[at], phrases, n[found])
 
-    rows = _map_words(docs, "lang string, n_words int, phrase string, n long", count)
+    schema = "lang string, n_words int, phrase string, n long"
+    rows = _map_words(docs, schema, count, _add_up)
     return rows.groupBy("lang", "n_words", "phrase").agg(F.sum("n").alias("n"))
 
 
