@@ -16,47 +16,93 @@ identifiers.  An empty table gives no rows.
 
 from __future__ import annotations
 
+import json
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
+from tokenizers import Tokenizer
 
 from flashframe.llm.textbytes import SPACES, mix, text_slices, word_bounds, word_hashes
 from flashframe.sources.sinks import stored
 
 DIMENSIONS = 4
 GRID_BITS = 6
-_SLICE_BYTES = 2 << 20
-_CACHED_WORDS = 500_000
+_SLICE_BYTES = 4 << 20
 _ID = np.dtype("<u2")  # the vocabulary has fewer than 65,536 tokens
+# Words of letters whose lower case and composition depend on nothing around them.
+_COMMON = "^[!-~À-žА-яЁё]+$"
+# The parts into which the vocabulary's library divides such words before it merges bytes, and line breaks.
+_LETTERS = "a-zß-öø-žа-яё"
+_PARTS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[0-9]|[^\n0-9{_LETTERS}]+|\n")
+_END = "\x7f"
 
 
 @cache
-def _word_encoder(path: str):
-    """A function from different words to the bytes of their token ids; frequent words are encoded once."""
-    from tokenizers import Tokenizer
+def _common_encoder(path: str) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
+    """A function from ``_COMMON`` words to their token ids, as the vocabulary's own library gives them,
+    with one more after each word, and how many each word has with that one.
 
+    ``tiktoken`` merges bytes several times faster, but knows no word ends.  Each part of a word
+    therefore ends in a byte that no such word holds, and so do the vocabulary's word ends.
+    """
+    with open(path, encoding="utf-8") as file:
+        vocab = json.load(file)["model"]["vocab"]
+    # Byte-level vocabularies write a printable byte as itself and the others as characters from 256 on.
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
+    ranks = {}
+    for token, number in vocab.items():
+        word = token.removesuffix("</w>")
+        if not word.startswith("<|") or len(word) < 4:  # the special tokens are not made of bytes
+            ranks[bytes(map(byte_of.__getitem__, word)) + _END.encode() * (word != token)] = number
+    merger = tiktoken.Encoding("words", pat_str=rf"[^{_END}\n]+{_END}|\n", mergeable_ranks=ranks, special_tokens={})
+    line = ranks[b"\n"]
+
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        parts = _PARTS.findall("\n".join(words).lower())
+        found = merger.encode_to_numpy(_END.join([*parts, "\n"]))
+        # A line break follows each word.
+        breaks = np.flatnonzero(found == line)
+        return found.astype(_ID), np.diff(breaks, prepend=-1)
+
+    return encode
+
+
+@cache
+def _word_encoder(path: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """A function from words to their token ids: all ids, where each word's begin and how many it has."""
     tokenizer = Tokenizer.from_file(path)
-    known: dict[str, bytes] = {}
+    encode_common = _common_encoder(path)
 
-    def encode(words: list[str]) -> list[bytes]:
-        if len(known) > _CACHED_WORDS:
-            known.clear()
-        new = [word for word in words if word not in known]
-        found = tokenizer.encode(" ".join(new), add_special_tokens=False)
+    def encode_any(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = tokenizer.encode(" ".join(words), add_special_tokens=False)
         # A token belongs to the word in which it starts.
         starts = np.fromiter(chain.from_iterable(found.offsets), np.int64, 2 * len(found))[::2]
-        cuts = np.searchsorted(starts, np.cumsum([0, *(len(word) + 1 for word in new)])) * _ID.itemsize
-        ids = np.array(found.ids, _ID).tobytes()
-        known.update((word, ids[start:stop]) for word, start, stop in zip(new, cuts.tolist(), cuts[1:].tolist()))
-        return [known[word] for word in words]
+        cuts = np.searchsorted(starts, np.cumsum([0, *(len(word) + 1 for word in words)]))
+        return np.array(found.ids, _ID), np.diff(cuts)
+
+    def encode(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        common = pc.and_not(pc.match_substring_regex(words, _COMMON), pc.match_substring(words, "<|"))
+        ids, ends = encode_common(words.filter(common).to_numpy(zero_copy_only=False).tolist())
+        other_ids, sizes = encode_any(words.filter(pc.invert(common)).to_numpy(zero_copy_only=False).tolist())
+        common = common.to_numpy(zero_copy_only=False)
+        first, size = np.empty((2, len(words)), np.int64)
+        size[common], size[~common] = ends - 1, sizes  # without the line break
+        first[common] = np.cumsum(ends) - ends
+        first[~common] = len(ids) + np.cumsum(sizes) - sizes
+        return np.concatenate([ids, other_ids]), first, size
 
     return encode
 
@@ -98,7 +144,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int, id_col:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _word_encoder(tokenizer_path)
-        end = np.array(end_id, _ID).tobytes()
+        end = _ID.type(end_id)
         for batch in batches:
             for texts in text_slices(batch.column(1), _SLICE_BYTES):
                 n = len(texts.offsets) - 1
@@ -107,19 +153,23 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int, id_col:
                 letters = pa.py_buffer(texts.data[~SPACES[texts.data]])
                 words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(edges.astype(np.int64)), letters)
                 words = words.dictionary_encode()
-                ids = [*encoder(words.dictionary.to_numpy(zero_copy_only=False).tolist()), end]
+                ids, first, size = encoder(words.dictionary)
+                # The end token is one more word, which follows each text.
+                ids, first, size = np.append(ids, end), np.append(first, len(ids)), np.append(size, 1)
                 n_words = np.searchsorted(starts, texts.offsets[1:])  # up to the end of each text
-                code = np.insert(words.indices.to_numpy(), n_words, len(ids) - 1)
-                data = b"".join(map(ids.__getitem__, code.tolist()))
-                sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-                bounds = np.cumsum(sizes[code])[n_words + np.arange(n)].tolist()
-                spans = [data[a:b] for a, b in zip([0, *bounds], bounds)]
+                code = np.insert(words.indices.to_numpy(), n_words, len(size) - 1)
+                stops = np.cumsum(size[code])
+                tokens = ids[np.repeat(first[code] - stops + size[code], size[code]) + np.arange(stops[-1])]
+                edges = np.append(0, stops[n_words + np.arange(n)]) * _ID.itemsize
+                spans = pa.LargeBinaryArray.from_buffers(
+                    pa.large_binary(), n, [None, pa.py_buffer(edges), pa.py_buffer(tokens)]
+                )
                 doc = np.searchsorted(texts.offsets, starts, side="right") - 1
                 points = _project(doc, word_hashes(texts.data, starts, ends), n)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(texts.first, n),
-                        pa.array(spans, pa.binary()),
+                        spans.cast(pa.binary()),
                         pa.array(list(points), pa.list_(pa.float32())),
                     ],
                     names=out.names,

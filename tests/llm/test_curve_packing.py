@@ -1,12 +1,14 @@
 """Sequences along the curve hold every token once, and neighbours belong together."""
 
 import os
+import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from flashframe.llm.curve_packing import hilbert_key, pack_along_curve
+from flashframe.llm.curve_packing import _word_encoder, hilbert_key, pack_along_curve
 
 from .conftest import TEXTS
 
@@ -15,6 +17,22 @@ def tokenizer():
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
+def test_words_have_the_ids_of_the_vocabulary():
+    """Random made-up words: pieces of the vocabulary, single characters and long repetitions."""
+    draw = random.Random(5)
+    pieces = [p.removesuffix("</w>") for p in sorted(tokenizer().get_vocab()) if p.isascii() and p.isprintable()]
+    signs = [*map(chr, range(0x21, 0x180)), *map(chr, range(0x400, 0x460)), "\u0301", "\u4e2d", "\x7f", "'s", "'LL"]
+    signs = [c for c in signs if not c.isspace()]
+    words = ["".join(draw.choices(pieces, k=draw.randint(1, 4))) for _ in range(20_000)]
+    words += ["".join(draw.choices(signs, k=draw.randint(1, 6))) for _ in range(20_000)]
+    words += [c * n for c in signs for n in (1, 2, 3, 7, 40)]
+    words = [w for w in dict.fromkeys(words) if w]
+    ids, first, size = _word_encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))(pa.array(words))
+    expected = tokenizer().encode_batch(words, add_special_tokens=False)
+    for word, start, n, own in zip(words, first, size, expected, strict=True):
+        assert ids[start : start + n].tolist() == own.ids, word
+
+
 def test_curve_visits_neighbours():
     grid = np.stack(np.meshgrid(*[np.arange(8)] * 3), axis=-1).reshape(-1, 3)
     keys = hilbert_key(grid, 3)
