@@ -18,6 +18,8 @@ re-reads the checkpoint instead of re-sampling.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -92,6 +94,25 @@ def number_rows(
     return out.select((F.col("_offset") + F.col("_local")).cast("long").alias(pos_col), *cols)
 
 
+def curve_place(df: DataFrame, cols: Sequence[str], bits: int = 5) -> Column:
+    """Each row's place on a Z-order curve through the numeric ``cols``, for sorting rows before a write.
+
+    Rows near each other on the curve are near in every column, so a filter on any of them finds
+    its rows in few places.  Each column is cut into ``2**bits`` ranges of about equal numbers of
+    rows, whose limits come from a quantile sketch of ``df``.  A NULL counts as lowest.
+    """
+    shares = [i / 2**bits for i in range(1, 2**bits)]
+    place = F.lit(0).cast("long")
+    for i, (c, limits) in enumerate(zip(cols, df.approxQuantile(list(cols), shares, 2.0**-bits / 4), strict=True)):
+        # Limits repeat where one value has many rows.
+        above = [F.when(F.col(c) >= limit, 1).otherwise(0) for limit in sorted(set(limits))]
+        number = reduce(add, above, F.lit(0))
+        for bit in range(bits):
+            one = F.shiftright(number, bit).bitwiseAND(1).cast("long")
+            place = place.bitwiseOR(F.shiftleft(one, bit * len(cols) + i))
+    return place
+
+
 def top_n_per_group(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int, rank_col: str = "rank"
 ) -> DataFrame:

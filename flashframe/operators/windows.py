@@ -28,7 +28,7 @@ BUCKET_ROWS = 1 << 20
 
 
 def _position_buckets(
-    df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket_rows: int
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket_rows: int, n_ranges: int | None = None
 ) -> DataFrame:
     """Add ``_pos`` (row position over the whole table in (keys, order)) and
     ``_b`` (``_pos`` div ``bucket_rows``).
@@ -38,7 +38,7 @@ def _position_buckets(
     the whole table avoids a window that holds a key in one task.
     """
     key_order = [F.col(k).asc_nulls_last() for k in keys]
-    numbered = ordering.number_rows(df, [*key_order, *order], "_pos")
+    numbered = ordering.number_rows(df, [*key_order, *order], "_pos", n_ranges)
     return numbered.withColumn("_b", F.expr(f"_pos div {int(bucket_rows)}"))
 
 
@@ -63,7 +63,9 @@ def running_total(
     per_value = df.groupBy(*keys, order_col).agg(
         F.sum(value_col).alias("_s"), F.count(value_col).alias("_c")
     )
-    nb = _position_buckets(per_value, keys, [F.col(order_col).asc_nulls_last()], bucket_rows)
+    # Counting the table's own rows needs no aggregate, and there are no fewer of them.
+    n_ranges = ordering.bucket_count(df)
+    nb = _position_buckets(per_value, keys, [F.col(order_col).asc_nulls_last()], bucket_rows, n_ranges)
     per_bucket = nb.groupBy(*keys, "_b").agg(F.sum("_s").alias("_bs"), F.sum("_c").alias("_bc"))
     before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(

@@ -3,6 +3,8 @@
 * :func:`load_partitioned` writes distinct rows partitioned by (WECyc, DR)
   with dynamic partition overwrite: a rerun with the same input leaves the
   table unchanged, and new input replaces only the partitions it contains.
+  Rows lie along a curve through (Block, WL), so a filter on either or both
+  skips most row groups.
 * :func:`upsert_batch` merges a batch into the current table by cell, the
   newest reading winning.  Only the conditions (WECyc, DR) that the batch
   touches are read and written again, to a folder of their own.  A ledger then
@@ -20,17 +22,29 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flashframe.operators.ordering import curve_place
 from flashframe.sources.sinks import write_partitioned
 from flashframe.sources.tables import FACT_CELL_KEY, FACT_COLUMNS
 
 PARTITION_COLUMNS = ("WECyc", "DR")
+ADDRESS_COLUMNS = ("Block", "WL")
 LEDGER_SCHEMA = "batch_id string, version long, run string, WECyc long, DR long"
 
 
-def load_partitioned(facts: DataFrame, path: str) -> None:
-    """Distinct rows (NULL equal to NULL) written under ``path`` by (WECyc, DR)."""
-    distinct = facts.select(*FACT_COLUMNS).distinct()
-    write_partitioned(distinct.hint("rebalance", *PARTITION_COLUMNS), path, PARTITION_COLUMNS, mode="dynamic")
+def load_partitioned(facts: DataFrame, path: str, row_group_bytes: int = 16 << 20) -> None:
+    """Distinct rows (NULL equal to NULL) written under ``path`` by (WECyc, DR).
+
+    ``row_group_bytes`` is the size of the pieces that a filter on Block and WL can skip.
+    """
+    place = curve_place(facts, ADDRESS_COLUMNS)
+    distinct = facts.select(*FACT_COLUMNS).distinct().hint("rebalance", *PARTITION_COLUMNS)
+    write_partitioned(
+        distinct.sortWithinPartitions(*PARTITION_COLUMNS, place),
+        path,
+        PARTITION_COLUMNS,
+        mode="dynamic",
+        options={"parquet.block.size": row_group_bytes},
+    )
 
 
 def read_partitioned_facts(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -6,7 +6,7 @@ the partitions present in its input and leaves the others alone.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,14 +21,16 @@ def write_partitioned(
     partition_by: Sequence[str],
     mode: str = "dynamic",
     fmt: str = "parquet",
+    options: Mapping[str, str | int] | None = None,
 ) -> None:
     """Write ``df`` under ``path`` partitioned by ``partition_by``.
 
     ``mode``: ``"dynamic"`` replaces only partitions present in ``df``;
     ``"overwrite"`` replaces the whole output; ``"append"`` adds files.
     The folder layout is ``col=value/...`` so later reads prune partitions.
+    ``options`` go to the format's writer.
     """
-    writer = df.write.partitionBy(*partition_by).format(fmt)
+    writer = df.write.partitionBy(*partition_by).format(fmt).options(**(options or {}))
     if mode == "dynamic":
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     elif mode == "overwrite":

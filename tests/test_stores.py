@@ -1,6 +1,8 @@
 import datetime as dt
+import glob
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from flashframe.sources.facts_store import cell_history, current, load_partitioned, read_partitioned_facts, upsert_batch
@@ -29,6 +31,32 @@ def test_partitioned_load_is_idempotent_and_replaces_only_present_pairs(spark, s
     assert sorted(os.listdir(os.path.join(path, "WECyc=100"))) == ["DR=0", "DR=3", "DR=6"]
 
 
+def test_stored_rows_of_an_address_lie_together(spark, scratch):
+    path = os.path.join(scratch, "facts")
+    cells = spark.range(200_000).select(
+        F.lit(0).cast("long").alias("DR"), F.lit(100).cast("long").alias("WECyc"), F.lit("Lower").alias("Page"),
+        F.expr("if(id % 500 = 0, null, 10000000 + 1234567 * (id % 48))").alias("Block"),
+        F.expr("if(id % 700 = 0, null, 1 + id div 48 % 162)").alias("WL"),
+        F.lit(0).cast("long").alias("String"), (F.col("id") + 30000000).alias("Uid"), F.col("id").alias("FBC"),
+        F.lit(T0).cast("timestamp_ntz").alias("measured_at"), F.lit(T0).cast("timestamp_ntz").alias("loaded_at"),
+    ).repartition(4)
+    load_partitioned(cells, path, row_group_bytes=1 << 15)
+    stored = read_partitioned_facts(spark, path, cells.schema)
+    assert stored.count() == 200_000 and stored.exceptAll(cells.select(stored.columns)).isEmpty()
+    block, wl = 10000000 + 1234567 * 20, 80
+    groups, may_hold = 0, {"Block": 0, "WL": 0, "both": 0}
+    for f in glob.glob(f"{path}/**/*.parquet", recursive=True):
+        meta = pq.ParquetFile(f).metadata
+        for g in range(meta.num_row_groups):
+            columns = {c["path_in_schema"]: c["statistics"] for c in meta.row_group(g).to_dict()["columns"]}
+            inside = {k: columns[k]["min"] <= v <= columns[k]["max"] for k, v in (("Block", block), ("WL", wl))}
+            groups += 1
+            for k, v in {**inside, "both": all(inside.values())}.items():
+                may_hold[k] += v
+    assert groups > 50
+    assert may_hold["both"] * 10 < groups and max(may_hold.values()) * 3 < groups
+
+
 def test_upsert_newest_wins_and_replays_do_nothing(spark, scratch):
     root = os.path.join(scratch, "store")
     b1 = spark.createDataFrame([_row(0, 100, "Lower", 5, 10, 11), _row(0, 100, "Upper", 9, 1, 2)], SCHEMA)
