@@ -1,11 +1,14 @@
 """Near-duplicate embeddings by lattice hashing.
 
-Random projections map a unit vector to eight dimensions, where the nearest
-point of the E8 lattice, the densest packing there is, names its cell.  Close
-vectors mostly share a cell, or lie on either side of a border: each vector
-also probes the cells next to its own that are nearest to it.  Several
-independent tables make a miss unlikely, and every pair that meets is verified
-by its cosine.
+Random projections map a unit vector to several blocks of eight dimensions.  In
+each block the nearest point of the E8 lattice, the densest packing there is, is
+found, and together these points name the vector's cell.  Close vectors mostly
+share a cell, or lie on either side of a border: each vector also probes the cells
+next to its own that are nearest to it.  Several independent tables make a miss
+unlikely, and every pair that meets is verified by its cosine.
+
+The number of blocks follows the number of vectors of a label, so that about as few
+vectors meet by chance in a large table as in a small one.
 
 Equal vectors are one node with a count of copies.  A cell with many vectors is
 compared in blocks, as matrix products.  Pairs are never listed: a block returns
@@ -16,6 +19,7 @@ meets more than once counts where it meets first, which its cells tell.
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,9 +33,9 @@ from flashframe.llm.textbytes import mix
 from flashframe.operators.components import connected_components
 from flashframe.sources.sinks import stored
 
-TABLES = 6
-PROBES = 3
-CELL_WIDTH = 1.3
+CELL_WIDTH = 2.0
+NEIGHBOURS = 2  # cells next to a vector's own that it probes in each block of dimensions
+BLOCK_PARTS = 500  # about one in so many vectors shares a lattice point by chance
 BLOCK = 1024
 
 
@@ -70,41 +74,58 @@ def _names(points: np.ndarray) -> np.ndarray:
     name = np.zeros(points.shape[:-1], dtype=np.uint64)
     for k in range(8):
         name = mix(name * np.uint64(31) + twice[..., k] + np.uint64(k + 1))
-    return name.view(np.int64)
+    return name
+
+
+def lattice_blocks(vectors: int) -> int:
+    """Blocks of eight dimensions that keep ``vectors`` unrelated vectors apart."""
+    return max(2, math.ceil(math.log(max(vectors, 2), BLOCK_PARTS)))
 
 
-def lattice_cells(vectors: np.ndarray, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """Own cell per vector and table, and the ``PROBES`` neighbouring cells nearest to the vector."""
+def lattice_cells(vectors: np.ndarray, blocks: int = 2, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Own cell per vector and table, and the cells that it probes there.
+
+    There is one table more than ``blocks``.  Vectors with a cosine of 0.98 meet in a table of
+    two blocks nine times out of ten, and more often the closer they are.
+    """
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     rng = np.random.default_rng([seed, vectors.shape[1]])
-    own = np.empty((len(unit), TABLES), dtype=np.int64)
-    near = np.empty((len(unit), TABLES, PROBES), dtype=np.int64)
-    for t in range(TABLES):
-        x = unit @ rng.standard_normal((unit.shape[1], 8)) / CELL_WIDTH
-        point = nearest_e8(x)
-        steps = shortest_vectors()
-        order = np.argsort(-(x - point) @ steps.T, axis=1, kind="stable")[:, :PROBES]
-        own[:, t], near[:, t] = _names(point), _names(point[:, None, :] + steps[order])
-    return own, near
+    steps = shortest_vectors()
+    tables = []
+    for _ in range(blocks + 1):
+        cells = np.zeros((len(unit), 1), dtype=np.uint64)
+        for _ in range(blocks):
+            x = unit @ rng.standard_normal((unit.shape[1], 8)) / CELL_WIDTH
+            point = nearest_e8(x)
+            nearest = np.argsort(-(x - point) @ steps.T, axis=1, kind="stable")[:, :NEIGHBOURS]
+            points = np.concatenate([point[:, None, :], point[:, None, :] + steps[nearest]], axis=1)
+            # Every choice of the own point or a neighbour in each block; the first is all own points.
+            cells = mix(cells[:, :, None] * np.uint64(31) + _names(points)[:, None, :]).reshape(len(unit), -1)
+        tables.append(cells.view(np.int64))
+    cells = np.stack(tables, axis=1)
+    return cells[:, :, 0], cells[:, :, 1:]
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return column.flatten().to_numpy().reshape(-1, width)
 
 
-def _hash(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hash(blocks: int):
     """Adds ``own`` and ``near`` cells to (id, label, copies, vector); vectors of each length apart."""
-    for b in batches:
-        vectors = b.column(3)
-        lengths = np.diff(vectors.offsets.to_numpy())
-        for width in np.unique(lengths):
-            part = b.filter(pa.array(lengths == width))
-            own, near = lattice_cells(_matrix(part.column(3), int(width)))
-            lists = [
-                pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1, dtype=np.int32) * n), pa.array(c.ravel()))
-                for n, c in ((TABLES, own), (TABLES * PROBES, near))
-            ]
-            yield pa.RecordBatch.from_arrays([*part.columns, *lists], names=[*part.schema.names, "own", "near"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            vectors = b.column(3)
+            lengths = np.diff(vectors.offsets.to_numpy())
+            for width in np.unique(lengths):
+                part = b.filter(pa.array(lengths == width))
+                lists = []
+                for cells in lattice_cells(_matrix(part.column(3), int(width)), blocks):
+                    ends = np.arange(len(part) + 1, dtype=np.int32) * (cells.size // len(part))
+                    lists.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(cells.ravel())))
+                yield pa.RecordBatch.from_arrays([*part.columns, *lists], names=[*part.schema.names, "own", "near"])
+
+    return run
 
 
 def _meet(a: np.ndarray, b: np.ndarray, near_a: np.ndarray, near_b: np.ndarray) -> np.ndarray:
@@ -139,8 +160,8 @@ def _compare(cosine: float):
         i, j = left[i], right[j]
         once = i < j if not probing and x == y else i != j
         i, j = i[once], j[once]
-        own = _matrix(rows["own"].combine_chunks(), TABLES)
-        near = _matrix(rows["near"].combine_chunks(), TABLES * PROBES).reshape(-1, TABLES, PROBES)
+        own, near = (np.array(rows[c].combine_chunks().flatten()).reshape(len(ids), -1) for c in ("own", "near"))
+        near = near.reshape(*own.shape, -1)
         new = np.ones(len(i), dtype=bool)
         for t in range(table):
             new &= ~_meet(own[i, t], own[j, t], near[i, t], near[j, t])
@@ -234,11 +255,13 @@ def near_duplicate_vectors(
     equal = ["label", "h1", "h2"]
     nodes = stored(members.groupBy(*equal).agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("copies")), "vectors")
     kind = rows.schema["label"].dataType.simpleString()
+    largest = nodes.groupBy("label").count().agg(F.max("count")).first()[0]
+    blocks = lattice_blocks(largest or 0)
     coded = stored(
         rows.join(nodes.select(F.col("node").alias("id"), "copies"), "id")
         .select("id", "label", "copies", "vector")
         .mapInArrow(
-            _hash,
+            _hash(blocks),
             f"id bigint, label {kind}, copies bigint, vector array<double>, own array<bigint>, near array<bigint>",
         ),
         "vector-cells",
@@ -248,8 +271,8 @@ def near_duplicate_vectors(
         F.xxhash64("label").alias("label_code"),
         F.inline(
             F.expr(
-                f"""concat(transform(own, (c, i) -> struct(i as table, c as cell, true as home)),
-                    transform(near, (c, i) -> struct(i div {PROBES} as table, c as cell, false as home)))"""
+                """concat(transform(own, (c, i) -> struct(i as table, c as cell, true as home)),
+                    transform(near, (c, i) -> struct(i div (size(near) div size(own)) as table, c as cell, false as home)))"""
             )
         ),
     ).withColumn("table", F.col("table").cast("int"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from flashframe.llm import exact_dedup
 from flashframe.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from flashframe.llm.jaccard import similar_documents
-from flashframe.llm.lattice import lattice_cells, near_duplicate_vectors, nearest_e8, shortest_vectors
+from flashframe.llm.lattice import lattice_blocks, lattice_cells, near_duplicate_vectors, nearest_e8, shortest_vectors
 from flashframe.operators.components import connected_components
 
 from .conftest import TEXTS
@@ -140,5 +140,24 @@ def test_vectors_match_brute_force(spark):
     assert np.mean([got[i].component_id == want[i] for i in want]) > 0.98
     assert all(r.kept == (r.vec_id == r.component_id) for r in got.values())
     assert near_duplicate_vectors(table.where("false")).count() == 0
-    own, near = lattice_cells(np.array(rows))
-    assert own.shape[0] == near.shape[0] == len(rows)
+
+
+def test_cells_follow_the_number_of_vectors():
+    assert [lattice_blocks(n) for n in (0, 1000, 200_000, 10**8, 10**10)] == [2, 2, 2, 3, 4]
+    rng = np.random.default_rng(11)
+    a, other = rng.standard_normal((2, 4000, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    other -= (other * a).sum(axis=1, keepdims=True) * a
+    b = 0.98 * a + (1 - 0.98**2) ** 0.5 * other / np.linalg.norm(other, axis=1, keepdims=True)
+    chance = []
+    for blocks in (2, 3):
+        (own_a, near_a), (own_b, near_b) = lattice_cells(a, blocks), lattice_cells(b, blocks)
+        assert own_a.shape == (4000, blocks + 1)
+
+        def meet(shift):
+            x, y = np.roll(own_b, shift, axis=0), np.roll(near_b, shift, axis=0)
+            return ((own_a == x) | (near_a == x[..., None]).any(2) | (y == own_a[..., None]).any(2)).any(1).mean()
+
+        assert meet(0) > 0.99  # pairs at the threshold itself
+        chance.append(np.mean([meet(shift) for shift in range(1, 200)]))
+    assert chance[0] < 1e-3 and chance[1] < chance[0] / 10
