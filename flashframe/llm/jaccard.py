@@ -14,9 +14,13 @@ costs speed at most.
 1. Documents with equal sets are one node.
 2. Shingles published by few documents give pairs, which must share enough of
    them and are then compared in full.
-3. Documents that meet in widely shared shingles form clusters.  A cluster is
-   compared in blocks, as matrix products, and each pair of blocks returns only
-   as many links as connect its documents.
+3. Documents that publish widely shared shingles lengthen their prefix once more
+   and must agree in a run of several shingles that follow each other in the
+   order.  Documents that have a frequent passage in common but are not similar
+   hardly ever do.  Runs of few documents give pairs, as before.
+4. Documents that still meet in widely shared runs are mostly near copies and form
+   clusters.  A cluster is compared in blocks, as matrix products, and each pair of
+   blocks returns only as many links as connect its documents.
 """
 
 from __future__ import annotations
@@ -104,6 +108,14 @@ def _describe(region: int):
     return lambda: work
 
 
+def _rare_first(s: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, int]:
+    """``s`` in the common order, and how many of its shingles are rare."""
+    place = s & np.uint64(BITMAP_BITS - 1)
+    frequent = (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+    rare = s[~frequent]
+    return np.concatenate([rare, s[frequent]]), len(rare)
+
+
 def _publish(percent: int, bitmap, frequent: int):
     """Set size, number of matches asked for, and the published shingles."""
 
@@ -115,18 +127,15 @@ def _publish(percent: int, bitmap, frequent: int):
             shared = -(-percent * n // 100)  # shingles that a similar set has at least
             if n - shared < 1 and n * (100 - percent) < percent:
                 return 1, s[:0]  # only an equal set is similar enough
-            place = s & np.uint64(BITMAP_BITS - 1)
-            costly = (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1
-            # Rare shingles first; within a class in the order of their hashes.
-            order = np.concatenate([np.flatnonzero(costly == 0), np.flatnonzero(costly)])
-            cost = np.cumsum(np.where(costly[order], float(frequent), 1.0))
+            ordered, rare = _rare_first(s, bits)
+            cost = np.cumsum(np.where(np.arange(n) < rare, 1.0, float(frequent)))
             base = n - shared
             matches = np.arange(1, min(MAX_MATCHES, shared) + 1)
             # Reading what a prefix matches, plus comparing candidates, which each
             # further match asked for makes about four times fewer.
             price = cost[base + matches - 1] * (1 + 16 * 0.25 ** (matches - 1.0))
             best = int(matches[price.argmin()])
-            return best, s[order[: base + best]]
+            return best, ordered[: base + best]
 
         def work(sets: list[np.ndarray]) -> list[pa.Array]:
             chosen = [one(s) for s in sets]
@@ -141,6 +150,60 @@ def _publish(percent: int, bitmap, frequent: int):
     return make
 
 
+def _runs(percent: int, bitmap):
+    """Set size, and hashes of runs of shingles that follow each other in the common order.
+
+    Of two similar sets, let ``differ`` shingles be in one only.  They part the shared ones into
+    ``differ`` + 1 runs at most, so one of the first (``differ`` + 1) * (``length`` - 1) + 1 shared
+    shingles starts or continues a run of ``length``, which both sets hold.  Small sets share too few
+    for that and publish single shingles, as do those that may be similar to a small one.
+    """
+    length = max(1, 80 // max(1, 100 - percent))
+    enough = length * (100 + percent) / (2 * (100 - length * (100 - percent)))
+
+    def make():
+        bits = np.frombuffer(bitmap.value, dtype=np.uint8)
+
+        def one(s: np.ndarray) -> np.ndarray:
+            n = len(s)
+            ordered, _ = _rare_first(s, bits)
+            differ = n * (100 - percent) // percent
+            own = n - -(-percent * n // 100)  # shingles that a similar set may lack
+            found = []
+            for size in {length} if percent * n >= 100 * enough else {1, length} if n >= enough else {1}:
+                reach = ordered[: (differ + 1) * (size - 1) + 1 + own]
+                run = np.full(max(0, len(reach) - size + 1), size, dtype=np.uint64)
+                for k in range(size):
+                    run = mix(run * np.uint64(0x9E3779B97F4A7C15) + reach[k : k + len(run)])
+                found.append(run)
+            return np.concatenate(found)
+
+        return lambda sets: [pa.array([len(s) for s in sets], pa.int64()), _lists([one(s) for s in sets])]
+
+    return make
+
+
+def _met(published: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``published`` whose ``shingle`` several documents have: those of few, and those of many."""
+    meeting = published.groupBy("shingle").agg(F.count(F.lit(1)).alias("documents")).where("documents > 1")
+    shared = stored(published.join(meeting, "shingle"), name)
+    return shared.where(F.col("documents") <= FEW).drop("documents"), shared.where(F.col("documents") > FEW)
+
+
+def _pairs(few: DataFrame, percent: int) -> DataFrame:
+    """Pairs of documents of similar size that share as many of the shingles in ``few`` as they ask for."""
+    other = few.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "matches")])
+    return (
+        few.join(other, "shingle")
+        .where("id < other_id")
+        .where(f"100 * least(n, other_n) >= {percent} * greatest(n, other_n)")
+        .groupBy("id", F.col("other_id").alias("other"))
+        .agg(F.count(F.lit(1)).alias("found"), F.min(F.least("matches", "other_matches")).alias("needed"))
+        .where("found >= needed")
+        .select("id", "other")
+    )
+
+
 def _frequent_bitmap(low: DataFrame) -> tuple[bytes, int]:
     """Bitmap of shingles that more than ``FEW`` sets contain, and about how many
     sets the least of them has.  The limit rises until the bitmap is sparse."""
@@ -218,7 +281,7 @@ def spanning_links(a: np.ndarray, b: np.ndarray, n: int) -> tuple[np.ndarray, np
 
 
 def _cluster_links(published: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links among documents that meet in widely shared shingles."""
+    """Links among documents that meet in widely shared runs, which ``published`` holds as ``shingle``."""
     centres = published.groupBy("shingle").agg(F.min("id").alias("centre"))
     meets = published.join(centres, "shingle").select("id", "centre").distinct()
     clusters = connected_components(meets)
@@ -293,22 +356,16 @@ def similar_documents(
     published = prefixes.join(alone, "id", "left_semi").select(
         "id", "n", "matches", F.explode("prefix").alias("shingle")
     )
-    meeting = published.groupBy("shingle").agg(F.count(F.lit(1)).alias("documents")).where("documents > 1")
-    published = stored(published.join(meeting, "shingle"), "shared-shingles")
-
-    few = published.where(F.col("documents") <= FEW).drop("documents")
-    many = published.where(F.col("documents") > FEW)
-    other = few.toDF("shingle", "other", "other_n", "other_matches")
-    pairs = stored(
-        few.join(other, "shingle")
-        .where("id < other")
-        .where(f"100 * least(n, other_n) >= {percent} * greatest(n, other_n)")
-        .groupBy("id", "other")
-        .agg(F.count(F.lit(1)).alias("found"), F.min(F.least("matches", "other_matches")).alias("needed"))
-        .where("found >= needed")
-        .select("id", "other"),
-        "similar-pairs",
+    few, many = _met(published, "shared-shingles")
+    longer = stored(
+        _map_sets(
+            docs.join(many.select("id").distinct(), "id", "left_semi"), words, "n bigint, runs array<bigint>", _runs(percent, shared)
+        ),
+        "shingle-runs",
     )
+    runs = longer.select("id", "n", F.lit(1).alias("matches"), F.explode("runs").alias("shingle"))
+    few_runs, many = _met(runs, "shared-runs")
+    pairs = stored(_pairs(few, percent).union(_pairs(few_runs, percent)).distinct(), "similar-pairs")
     wanted = pairs.select("id").union(pairs.select("other")).union(many.select("id")).distinct()
     sets = stored(
         _map_sets(

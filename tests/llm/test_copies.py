@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from flashframe.llm import exact_dedup
+from flashframe.llm import exact_dedup, jaccard
 from flashframe.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from flashframe.llm.jaccard import similar_documents
 from flashframe.llm.lattice import lattice_blocks, lattice_cells, near_duplicate_vectors, nearest_e8, shortest_vectors
@@ -102,6 +102,27 @@ def test_similar_documents_match_brute_force(spark, documents, k, percent):
     assert got == {i: (len(sets[i]), want[i]) for i in sets}
 
 
+def test_chained_passages_make_no_cluster(spark, monkeypatch):
+    # Made-up texts of two frequent passages each, in a chain: every passage is in 40 texts, no two texts are similar.
+    passages = [" ".join(f"p{p}w{w}" for w in range(50)) for p in range(60)]
+    chosen = list(combinations(range(60), 2))
+    random.Random(1).shuffle(chosen)
+    texts = [f"{passages[a]} {passages[b]}" for a, b in chosen[:1200]]
+    copies = [f"{texts[0]} {'x ' * (i + 1)}" for i in range(3)]
+    in_clusters = []
+    clusters = jaccard._cluster_links
+
+    def watch(published, sets, percent):
+        in_clusters.append(published.select("id").distinct().count())
+        return clusters(published, sets, percent)
+
+    monkeypatch.setattr(jaccard, "_cluster_links", watch)
+    rows = spark.createDataFrame(list(enumerate(texts + copies)), "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r.component_id for r in similar_documents(rows, 3, 90).collect()}
+    assert got == {i: 0 if i >= 1200 else i for i in range(1203)}
+    assert in_clusters[0] < 60
+
+
 def test_connected_components(spark):
     rng = random.Random(3)
     links = [(i, i + 1) for i in range(40)] + [(rng.randint(50, 120), rng.randint(50, 120)) for _ in range(40)]
