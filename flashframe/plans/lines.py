@@ -3,6 +3,7 @@ reshaping, per-unit positions and callers' Python functions."""
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -244,38 +245,43 @@ APPLY_GROUP_SCHEMA = "file_id bigint, Unit bigint, level string, shift bigint, F
 
 def _unit_nearest_zero(g: pd.DataFrame) -> pd.DataFrame:
     """A caller's group function: per unit, merge segments and pick, per level,
-    the merged count at the offset nearest zero (ties to the lower shiftIndex)."""
-    out = []
-    for x in TLC.levels:
-        s, f = f"shift{x}", f"fbc{x}"
-        part = g[["shiftIndex", "seg", s, f]].copy()
-        part["seg_rank"] = part["seg"].fillna(2**62)
-        counts = part.groupby("shiftIndex")[f].sum(min_count=0)
-        with_shift = part[part[s].notna()].sort_values(["seg_rank", s])
-        shifts = with_shift.groupby("shiftIndex")[s].first()
-        merged = pd.DataFrame({"fbc": counts}).join(pd.DataFrame({"shift": shifts}), how="left").reset_index()
-        merged = merged[merged["shift"].notna()]
-        if merged.empty:
-            out.append((x, None, None))
-            continue
-        merged["a"] = merged["shift"].abs()
-        best = merged.sort_values(["a", "shiftIndex"]).iloc[0]
-        out.append((x, int(best["shift"]), int(best["fbc"])))
+    the merged count at the offset nearest zero (ties to the lower shiftIndex).
+
+    Groups are small and many, so all levels are handled at once on plain arrays: pandas
+    takes longer to set up an operation on a few rows than to do it.
+    """
+    level, index = g["level"].to_numpy(np.int64), g["shiftIndex"].to_numpy(np.int64)
+    seg = g["seg"].to_numpy(np.int64, na_value=2**62)
+    missing = g["shift"].isna().to_numpy()
+    shift, count = g["shift"].to_numpy(np.int64, na_value=0), g["fbc"].to_numpy(np.int64, na_value=0)
+    order = np.lexsort((shift, seg, missing, index, level))
+    level, index, missing, shift = level[order], index[order], missing[order], shift[order]
+    # Merged rows: the offset of the first segment that has one, and the total count.
+    first = np.flatnonzero(np.concatenate([[True], (level[1:] != level[:-1]) | (index[1:] != index[:-1])]))
+    total = np.add.reduceat(count[order], first)
+    total, first = total[~missing[first]], first[~missing[first]]
+    nearest = np.lexsort((index[first], np.abs(shift[first]), level[first]))
+    found, place = np.unique(level[first][nearest], return_index=True)
+    best = nearest[place]
+    none = np.ones(len(TLC.levels), dtype=bool)
+    none[found] = False
+    shifts, counts = np.zeros(len(none), np.int64), np.zeros(len(none), np.int64)
+    shifts[found], counts[found] = shift[first][best], total[best]
     return pd.DataFrame(
         {
             "file_id": g["file_id"].iloc[0], "Unit": g["Unit"].iloc[0],
-            "level": [o[0] for o in out],
-            "shift": pd.array([o[1] for o in out], dtype="Int64"),
-            "FBC": pd.array([o[2] for o in out], dtype="Int64"),
+            "level": list(TLC.levels),
+            "shift": pd.arrays.IntegerArray(shifts, none),
+            "FBC": pd.arrays.IntegerArray(counts, none.copy()),
         }
     )
 
 
 def apply_group(spark: SparkSession, d: str) -> DataFrame:
-    """A caller's function per (file_id, Unit) group, run with applyInPandas.
+    """A caller's function per (file_id, Unit) group, run on Arrow data.
 
     Lines are first merged natively per (file_id, Unit, shiftIndex, seg), so
-    a group holds at most one row per shift index and segment however many
+    a group holds at most one row per level, shift index and segment however many
     repeated lines the input has.
     """
     f = _tlc(spark, d).where(F.col("Unit").isNotNull() & F.col("shiftIndex").isNotNull())
@@ -283,4 +289,10 @@ def apply_group(spark: SparkSession, d: str) -> DataFrame:
     for x in TLC.levels:
         aggs += [F.sum(TLC.fbc(x)).alias(TLC.fbc(x)), F.min(TLC.shift(x)).alias(TLC.shift(x))]
     pre = f.groupBy("file_id", "Unit", "shiftIndex", "seg").agg(*aggs)
-    return udf_group(pre, ["file_id", "Unit"], _unit_nearest_zero, APPLY_GROUP_SCHEMA)
+    levels = F.array(*[
+        F.struct(F.lit(i).alias("level"), F.col(TLC.shift(x)).alias("shift"), F.col(TLC.fbc(x)).alias("fbc"))
+        for i, x in enumerate(TLC.levels)
+    ])
+    # Dealt out before the levels become rows of their own, which then need no shuffle.
+    long = pre.repartition("file_id", "Unit").select(*IDS, F.inline(levels))
+    return udf_group(long, ["file_id", "Unit"], _unit_nearest_zero, APPLY_GROUP_SCHEMA)

@@ -1,4 +1,5 @@
 import os
+import time
 from collections import Counter
 
 import pytest
@@ -175,6 +176,20 @@ def test_group_function_matches_native_selection(spark, size):
     assert spark_rows(got) == spark_rows(want), diff(spark_rows(got), spark_rows(want))
 
 
+def test_group_function_is_quick_on_small_groups(spark, scratch):
+    # Made-up lines of 2000 units.
+    lines = spark.range(2000).select(
+        F.lit(1).cast("long").alias("file_id"), F.col("id").alias("Unit"), F.lit(0).cast("long").alias("seg"),
+        F.explode(F.sequence(F.lit(-2).cast("long"), F.lit(2).cast("long"))).alias("shiftIndex"),
+    )
+    values = {c(x): F.col("shiftIndex") for c in (TLC.shift, TLC.fbc) for x in TLC.levels}
+    lines.withColumns(values).write.parquet(os.path.join(scratch, "tlc_rows.parquet"))
+    start = time.perf_counter()
+    got = plan_lines.apply_group(spark, scratch).groupBy("level", "shift", "FBC").count().collect()
+    assert time.perf_counter() - start < 20
+    assert sorted(map(tuple, got)) == [(x, 0, 0, 2000) for x in TLC.levels]
+
+
 @pytest.mark.parametrize("extreme", [2**62, -(2**63), 2**63 - 1])
 def test_extreme_offsets_stop_nothing(spark, extreme):
     index = [index_row(1, "TLC/3000_0.csv"), index_row(2, "TLC/bad.csv")]
