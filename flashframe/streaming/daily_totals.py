@@ -30,14 +30,17 @@ def run_daily_totals(
     schema: StructType,
     store: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    bytes_per_batch: int = 1 << 30,
 ) -> None:
     """Process every fact file that has landed under ``source`` and stop.
 
+    A micro-batch takes files of ``bytes_per_batch`` together, or one larger file, so that
+    many small files cost no more than a few large ones.
+
     Progress is saved in ``checkpoint``; calling again later picks up only
     files that landed since.  ``store`` holds the current totals.
     """
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(source)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         run = uuid.uuid4().hex

@@ -112,3 +112,13 @@ def test_streaming_daily_totals_resume_after_stop(spark, scratch):
     run_daily_totals(spark, landing + "/*", df.schema, store, ckpt)
     run_daily_totals(spark, landing + "/*", df.schema, store, ckpt)  # nothing new: unchanged
     assert sorted(read_totals(spark, store).collect()) == sorted(daily_totals(df).collect())
+
+
+def test_small_files_share_a_micro_batch(spark, scratch):
+    df = spark.createDataFrame([_row(0, 100, "Lower", i, -24 * (i % 20), i) for i in range(60)], SCHEMA)
+    landing, store, ckpt = (os.path.join(scratch, x) for x in ("landing", "store", "ckpt"))
+    df.repartition(12).write.parquet(os.path.join(landing, "c1"))
+    assert len(glob.glob(f"{landing}/c1/*.parquet")) == 12
+    run_daily_totals(spark, landing + "/*", df.schema, store, ckpt)
+    assert len(glob.glob(f"{store}/totals/run=*")) == 1  # one for each batch
+    assert sorted(read_totals(spark, store).collect()) == sorted(daily_totals(df).collect())
