@@ -31,15 +31,22 @@ ADDRESS_COLUMNS = ("Block", "WL")
 LEDGER_SCHEMA = "batch_id string, version long, run string, WECyc long, DR long"
 
 
+def _laid_out(facts: DataFrame) -> DataFrame:
+    """Distinct rows in the order in which they are stored."""
+    place = curve_place(facts, ADDRESS_COLUMNS)
+    distinct = facts.select(*FACT_COLUMNS).distinct().hint("rebalance", *PARTITION_COLUMNS)
+    # A column of its own: an expression to sort by is evaluated again in every comparison.
+    placed = distinct.withColumn("_place", place)
+    return placed.sortWithinPartitions(*PARTITION_COLUMNS, "_place").drop("_place")
+
+
 def load_partitioned(facts: DataFrame, path: str, row_group_bytes: int = 16 << 20) -> None:
     """Distinct rows (NULL equal to NULL) written under ``path`` by (WECyc, DR).
 
     ``row_group_bytes`` is the size of the pieces that a filter on Block and WL can skip.
     """
-    place = curve_place(facts, ADDRESS_COLUMNS)
-    distinct = facts.select(*FACT_COLUMNS).distinct().hint("rebalance", *PARTITION_COLUMNS)
     write_partitioned(
-        distinct.sortWithinPartitions(*PARTITION_COLUMNS, place),
+        _laid_out(facts),
         path,
         PARTITION_COLUMNS,
         mode="dynamic",

@@ -5,7 +5,14 @@ import os
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from flashframe.sources.facts_store import cell_history, current, load_partitioned, read_partitioned_facts, upsert_batch
+from flashframe.sources.facts_store import (
+    _laid_out,
+    cell_history,
+    current,
+    load_partitioned,
+    read_partitioned_facts,
+    upsert_batch,
+)
 from flashframe.streaming.daily_totals import daily_totals, read_totals, run_daily_totals
 
 SCHEMA = ("DR bigint, WECyc bigint, Page string, Block bigint, WL bigint, String bigint, Uid bigint, "
@@ -57,6 +64,13 @@ def test_stored_rows_of_an_address_lie_together(spark, scratch):
     assert may_hold["both"] * 10 < groups and max(may_hold.values()) * 3 < groups
 
 
+def test_rows_are_sorted_by_columns_only(spark, capsys):
+    facts = spark.createDataFrame([_row(0, 100, "Lower", i, 0, 1, wl=i) for i in range(50)], SCHEMA)
+    _laid_out(facts).explain()
+    sorts = [line for line in capsys.readouterr().out.splitlines() if "Sort [" in line]
+    assert len(sorts) == 1 and "CASE" not in sorts[0] and "_place" in sorts[0]
+
+
 def test_upsert_newest_wins_and_replays_do_nothing(spark, scratch):
     root = os.path.join(scratch, "store")
     b1 = spark.createDataFrame([_row(0, 100, "Lower", 5, 10, 11), _row(0, 100, "Upper", 9, 1, 2)], SCHEMA)
