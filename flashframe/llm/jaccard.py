@@ -11,10 +11,16 @@ The order takes a bitmap of frequent shingles, counted over the whole corpus.
 Any order that is the same everywhere gives right results, so its fixed size
 costs speed at most.
 
+If sets must be very similar, they are cut into parts by the shingles' hashes
+instead, a few more parts than the shingles in which similar sets can differ.
+Some part is then equal in both, and documents publish a hash of each part.  A
+part holds several shingles, so however large the corpus and however common its
+phrases, hardly any but similar documents meet.
+
 1. Documents with equal sets are one node.
-2. Shingles published by few documents give pairs, which must share enough of
-   them and are then compared in full.
-3. Documents that meet in widely shared shingles form clusters.  A cluster is
+2. Shingles or parts published by few documents give pairs, which must share
+   enough of them and are then compared in full.
+3. Documents that meet in widely shared ones form clusters.  A cluster is
    compared in blocks, as matrix products, and each pair of blocks returns only
    as many links as connect its documents.
 """
@@ -23,10 +29,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,6 +42,7 @@ from flashframe.operators.components import connected_components
 from flashframe.sources.sinks import stored
 
 FEW = 16  # documents that may meet in a shingle as pairs
+PARTS_FROM = 88  # percent of similarity from which a part holds about six shingles or more
 BITMAP_BITS = 1 << 26
 MAX_MATCHES = 4
 # A block of a cluster holds about so many shingles and documents at most.
@@ -91,17 +99,63 @@ def _map_sets(docs: DataFrame, words: int, columns: str, make) -> DataFrame:
     return docs.select("id", "text").mapInArrow(run, schema)
 
 
-def _describe(region: int):
-    """Set size, two order-free checksums of the set, and its shingles below ``region``."""
+def _below(region: int):
+    """The shingles of a set below ``region``."""
+    return lambda s, _: s[: np.searchsorted(s, np.uint64(region))]
+
+
+def _parts(percent: int):
+    """Hashes of a set's parts, at least one of which a similar set has too."""
+    if percent == 100:
+        return lambda s, _: s[:0]  # only an equal set is similar enough
+
+    @lru_cache(maxsize=None)
+    def cut(group: int) -> tuple[np.ndarray, np.ndarray] | None:
+        """Where parts end, and their names, for comparing the size classes ``group`` and ``group + 1``."""
+        largest = math.ceil((100 / percent) ** (group + 2))
+        differ = (100 - percent) * 2 * largest // (100 + percent)
+        if not differ:
+            return None
+        n = differ + 2  # so that two parts are equal at least
+        ends = np.array([(i << 64) // n for i in range(1, n)], dtype=np.uint64)
+        return ends, mix(np.arange(n, dtype=np.uint64) + np.uint64((group + 1) << 32))
+
+    def parts(s: np.ndarray, mixed: np.ndarray) -> np.ndarray:
+        if not len(s):
+            return s
+        sums = np.zeros(len(s) + 1, dtype=np.uint64)
+        np.cumsum(mixed, out=sums[1:])
+        # Sizes of similar sets lie in the same class or in neighbouring ones.
+        size_class = math.floor(math.log(len(s)) / math.log(100 / percent) + 1e-9)
+        found = [s[:0]]
+        for ends, names in filter(None, map(cut, (size_class - 1, size_class))):
+            at = np.concatenate([[0], np.searchsorted(s, ends), [len(s)]])
+            hashes = sums[at[1:]] - sums[at[:-1]] + names
+            full = at[1:] > at[:-1]
+            # One part may be left out for being empty, since another one is equal too.
+            found.append(hashes[full] if len(full) - np.count_nonzero(full) < 2 else hashes)
+        return np.concatenate(found)
+
+    return parts
+
+
+def _describe(chooser, argument: int):
+    """Set size, two order-free checksums of the set, and what ``chooser(argument)`` takes from it."""
+
+    def make():
+        choose = chooser(argument)
 
-    def work(sets: list[np.ndarray]) -> list[pa.Array]:
-        sums = np.array([mix(s + np.uint64(1)).sum(dtype=np.uint64) for s in sets], dtype=np.uint64)
-        folds = np.array([np.bitwise_xor.reduce(mix(s ^ np.uint64(0x5BD1E995))) for s in sets], dtype=np.uint64)
-        low = [s[: np.searchsorted(s, np.uint64(region))] for s in sets]
-        sizes = pa.array([len(s) for s in sets], pa.int64())
-        return [sizes, pa.array(sums.view(np.int64)), pa.array(folds.view(np.int64)), _lists(low)]
+        def work(sets: list[np.ndarray]) -> list[pa.Array]:
+            mixed = [mix(s + np.uint64(1)) for s in sets]
+            sums = np.array([m.sum(dtype=np.uint64) for m in mixed], dtype=np.uint64)
+            folds = np.array([np.bitwise_xor.reduce(mix(s ^ np.uint64(0x5BD1E995))) for s in sets], dtype=np.uint64)
+            sizes = pa.array([len(s) for s in sets], pa.int64())
+            chosen = _lists([choose(s, m) for s, m in zip(sets, mixed, strict=True)])
+            return [sizes, pa.array(sums.view(np.int64)), pa.array(folds.view(np.int64)), chosen]
 
-    return lambda: work
+        return work
+
+    return make
 
 
 def _publish(percent: int, bitmap, frequent: int):
@@ -263,6 +317,28 @@ def _cluster_links(published: DataFrame, sets: DataFrame, percent: int) -> DataF
     )
 
 
+def _shared_parts(chosen: DataFrame) -> DataFrame:
+    """Parts that several documents publish: ``shingle``, ``id``, ``n``, ``matches`` and ``documents``, their number."""
+    published = chosen.select(F.explode("chosen").alias("shingle"), "id", "n", F.lit(1).alias("matches"))
+    meeting = F.count(F.lit(1)).over(Window.partitionBy("shingle"))
+    return published.withColumn("documents", meeting).where("documents > 1")
+
+
+def _shared_shingles(docs: DataFrame, words: int, percent: int, chosen: DataFrame) -> DataFrame:
+    """The same for the shingles in the documents' prefixes; ``chosen`` holds some shingles of each node."""
+    bitmap, frequent = _frequent_bitmap(chosen.select(F.explode("chosen").alias("shingle")))
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+    prefixes = stored(
+        _map_sets(docs, words, "n bigint, matches int, prefix array<bigint>", _publish(percent, shared, frequent)),
+        "shingle-prefixes",
+    )
+    published = prefixes.join(chosen.select("id"), "id", "left_semi").select(
+        "id", "n", "matches", F.explode("prefix").alias("shingle")
+    )
+    meeting = published.groupBy("shingle").agg(F.count(F.lit(1)).alias("documents")).where("documents > 1")
+    return published.join(meeting, "shingle")
+
+
 def similar_documents(
     docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -276,25 +352,18 @@ def similar_documents(
     and stand alone.  Identifiers must be unique and not NULL.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    by_parts = percent >= PARTS_FROM
     region = min((1 << 64) - 1, int((1 << 64) * 1.6 * (100 - percent) / 100))
+    describe = _describe(_parts, percent) if by_parts else _describe(_below, region)
     described = stored(
-        _map_sets(docs, words, "n bigint, s1 bigint, s2 bigint, low array<bigint>", _describe(region)), "shingle-sets"
+        _map_sets(docs, words, "n bigint, s1 bigint, s2 bigint, chosen array<bigint>", describe), "shingle-sets"
     )
     equal = ["n", "s1", "s2"]
     nodes = stored(described.where("n > 0").groupBy(*equal).agg(F.min("id").alias("node")), "shingle-nodes")
-    alone = nodes.select(F.col("node").alias("id"))
-    low = described.join(alone, "id", "left_semi").select(F.explode("low").alias("shingle"))
-    bitmap, frequent = _frequent_bitmap(low)
-    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
-    prefixes = stored(
-        _map_sets(docs, words, "n bigint, matches int, prefix array<bigint>", _publish(percent, shared, frequent)),
-        "shingle-prefixes",
+    chosen = described.join(nodes.select(F.col("node").alias("id")), "id", "left_semi")
+    published = stored(
+        _shared_parts(chosen) if by_parts else _shared_shingles(docs, words, percent, chosen), "shared-shingles"
     )
-    published = prefixes.join(alone, "id", "left_semi").select(
-        "id", "n", "matches", F.explode("prefix").alias("shingle")
-    )
-    meeting = published.groupBy("shingle").agg(F.count(F.lit(1)).alias("documents")).where("documents > 1")
-    published = stored(published.join(meeting, "shingle"), "shared-shingles")
 
     few = published.where(F.col("documents") <= FEW).drop("documents")
     many = published.where(F.col("documents") > FEW)
@@ -328,7 +397,7 @@ def similar_documents(
     )
     components = connected_components(links.union(_cluster_links(many.select("shingle", "id"), sets, percent)))
     labels = nodes.join(components, "node", "left").select(*equal, F.coalesce("component", "node").alias("component"))
-    return described.drop("low").join(labels, equal, "left").select(
+    return described.drop("chosen").join(labels, equal, "left").select(
         F.col("id").alias("doc_id"),
         F.col("n").alias("n_shingles"),
         F.coalesce("component", "id").alias("component_id"),

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from flashframe.llm import exact_dedup
 from flashframe.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from flashframe.llm.jaccard import similar_documents
+from flashframe.llm.jaccard import _parts, similar_documents
 from flashframe.llm.lattice import lattice_blocks, lattice_cells, near_duplicate_vectors, nearest_e8, shortest_vectors
+from flashframe.llm.textbytes import mix
 from flashframe.operators.components import connected_components
 
 from .conftest import TEXTS
@@ -102,6 +103,25 @@ def test_similar_documents_match_brute_force(spark, documents, k, percent):
     assert got == {i: (len(sets[i]), want[i]) for i in sets}
 
 
+def test_only_similar_documents_share_parts():
+    """However common its shingles are, a document meets others only if most of them are the same."""
+    rng = np.random.default_rng(2)
+    parts = _parts(90)
+
+    def published(shingles):
+        s = np.unique(shingles)
+        return set(parts(s, mix(s + np.uint64(1))).tolist())
+
+    vocabulary = mix(np.arange(1, 2001, dtype=np.uint64))
+    unlike = [published(rng.choice(vocabulary, 300, replace=False)) for _ in range(200)]
+    assert sum(bool(a & b) for a, b in combinations(unlike, 2)) < 200
+    for n in range(10, 400):
+        s = mix(rng.integers(1, 1 << 62, n, dtype=np.uint64))
+        assert published(s) & published(s[n // 10 :])
+        changed = (n - 1) // 20
+        assert published(s) & published(np.concatenate([s[changed:], mix(s[:changed])]))
+
+
 def test_connected_components(spark):
     rng = random.Random(3)
     links = [(i, i + 1) for i in range(40)] + [(rng.randint(50, 120), rng.randint(50, 120)) for _ in range(40)]
