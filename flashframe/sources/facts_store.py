@@ -6,9 +6,10 @@
   Rows lie along a curve through (Block, WL), so a filter on either or both
   skips most row groups.
 * :func:`upsert_batch` merges a batch into the current table by cell, the
-  newest reading winning.  Only the conditions (WECyc, DR) that the batch
-  touches are read and written again, to a folder of their own.  A ledger then
-  records for each of them which folder is current.  A batch in the ledger is
+  newest reading winning.  Its cells go to a folder of their own, a run.  Only
+  conditions (WECyc, DR) that the batch touches and that have ``MOST_RUNS`` runs
+  with it are read and written again, as one run; :func:`current` merges the few
+  others.  A ledger records the runs of each condition.  A batch in the ledger is
   skipped, and a merge interrupted before its ledger rows is simply redone.
 * :func:`cell_history` tells what each cell's count was from when until when.
 """
@@ -28,7 +29,8 @@ from flashframe.sources.tables import FACT_CELL_KEY, FACT_COLUMNS
 
 PARTITION_COLUMNS = ("WECyc", "DR")
 ADDRESS_COLUMNS = ("Block", "WL")
-LEDGER_SCHEMA = "batch_id string, version long, run string, WECyc long, DR long"
+MOST_RUNS = 4  # of a condition, before they are written again as one
+LEDGER_SCHEMA = "batch_id string, version long, run string, WECyc long, DR long, whole boolean, each_reading boolean"
 
 
 def _laid_out(facts: DataFrame) -> DataFrame:
@@ -94,20 +96,33 @@ def _ledger(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], LEDGER_SCHEMA)
 
 
-def current(spark: SparkSession, root: str, facts_schema: StructType) -> DataFrame | None:
-    """The merged table with ``n_rows``, the rows seen per cell, or None before the first merge."""
-    ledger = _ledger(spark, root)
-    latest = (
-        ledger.where(F.col("WECyc").isNotNull()).groupBy(*PARTITION_COLUMNS).agg(F.max_by("run", "version").alias("run"))
-    )
-    if latest.isEmpty():
-        return None
+def _live_runs(ledger: DataFrame) -> DataFrame:
+    """The runs that make up each condition: its last whole one and those after it."""
+    # Ledgers without the column are from stores that wrote whole runs only.
+    whole = F.coalesce("whole", F.lit(True))
+    runs = ledger.where(F.col("WECyc").isNotNull())
+    last = runs.groupBy(*PARTITION_COLUMNS).agg(F.max(F.when(whole, F.col("version"))).alias("since"))
+    return runs.join(last, list(PARTITION_COLUMNS)).where("since is null or version >= since").select("run", *PARTITION_COLUMNS)
+
+
+def _stored_cells(spark: SparkSession, root: str, runs: DataFrame, facts_schema: StructType) -> DataFrame:
     types = {f.name: f.dataType for f in facts_schema.fields}
     schema = StructType()
     for name in FACT_COLUMNS:
         schema = schema.add(name, types[name])
     stored = spark.read.schema(schema.add("n_rows", "long").add("run", "string")).parquet(f"{root}/cells")
-    return stored.join(latest, ["run", *PARTITION_COLUMNS], "left_semi").select(*FACT_COLUMNS, "n_rows")
+    return stored.join(runs, ["run", *PARTITION_COLUMNS], "left_semi").select(*FACT_COLUMNS, "n_rows")
+
+
+def current(spark: SparkSession, root: str, facts_schema: StructType) -> DataFrame | None:
+    """The merged table with ``n_rows``, the rows seen per cell, or None before the first merge."""
+    ledger = _ledger(spark, root)
+    n_runs, each_reading = ledger.agg(F.count("WECyc"), F.bool_or("each_reading")).first()
+    if not n_runs:
+        return None
+    cells = _stored_cells(spark, root, _live_runs(ledger), facts_schema)
+    # Where no run tells, each is whole, and its rows differ in cell and time.
+    return _collapse(cells, each_reading is not False).select(*FACT_COLUMNS, "n_rows")
 
 
 def upsert_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: str, each_reading: bool = False) -> bool:
@@ -128,20 +143,27 @@ def upsert_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: str
     batch.where(~keyed).write.mode("overwrite").parquet(f"{root}/aside/batch={batch_id}")
     incoming = batch.where(keyed).select(*FACT_COLUMNS).withColumn("n_rows", F.lit(1).cast("long"))
     touched = incoming.select(*PARTITION_COLUMNS).distinct()
-    prior = current(spark, root, batch.schema)
+    live = _live_runs(ledger)
+    full = live.groupBy(*PARTITION_COLUMNS).count().where(F.col("count") >= MOST_RUNS - 1).drop("count")
+    full = full.join(touched, list(PARTITION_COLUMNS), "left_semi")
     rows = incoming
-    if prior is not None:
-        rows = rows.unionByName(prior.join(touched, list(PARTITION_COLUMNS), "left_semi"))
+    if not full.isEmpty():
+        prior = _stored_cells(spark, root, live.join(full, list(PARTITION_COLUMNS), "left_semi"), batch.schema)
+        rows = rows.unionByName(prior)
     run = uuid.uuid4().hex
     merged_rows = _collapse(rows, each_reading).hint("rebalance", *PARTITION_COLUMNS)
     write_partitioned(merged_rows, f"{root}/cells/run={run}", PARTITION_COLUMNS, mode="append")
     entry = spark.range(1).select(
         F.lit(batch_id).alias("batch_id"), F.lit((last or 0) + 1).cast("long").alias("version"), F.lit(run).alias("run")
     )
-    conditions = touched.select(*[F.col(c).cast("long") for c in PARTITION_COLUMNS], F.lit(run).alias("run"))
-    entry.join(conditions, "run", "left").select("batch_id", "version", "run", *PARTITION_COLUMNS).coalesce(
-        1
-    ).write.mode("append").parquet(f"{root}/ledger")
+    conditions = (
+        touched.select(*[F.col(c).cast("long") for c in PARTITION_COLUMNS], F.lit(run).alias("run"))
+        .join(full.withColumn("full", F.lit(True)), list(PARTITION_COLUMNS), "left")
+        .withColumns({"whole": F.col("full").isNotNull(), "each_reading": F.lit(each_reading)})
+    )
+    entry.join(conditions, "run", "left").select(
+        "batch_id", "version", "run", *PARTITION_COLUMNS, "whole", "each_reading"
+    ).coalesce(1).write.mode("append").parquet(f"{root}/ledger")
     return True
 
 

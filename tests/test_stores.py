@@ -116,6 +116,18 @@ def test_upsert_leaves_other_conditions_alone(spark, scratch):
     assert {(r.DR, r.FBC, r.n_rows) for r in rows} == {(0, 5, 1), (3, 2, 2)}
 
 
+def test_upsert_writes_stored_cells_again_only_now_and_then(spark, scratch):
+    root = os.path.join(scratch, "store")
+    written = []
+    for i in range(6):
+        batch = spark.createDataFrame([_row(0, 100, "Lower", i, i, i), _row(0, 100, "Top", i, 0, i, wl=i)], SCHEMA)
+        assert upsert_batch(spark, root, batch, f"b{i}")
+        written.append(spark.read.parquet(os.path.join(root, "cells")).count())
+        got = {(r.Page, r.WL, r.FBC, r.n_rows) for r in current(spark, root, batch.schema).collect()}
+        assert got == {("Lower", 1, i, i + 1), *(("Top", k, k, 1) for k in range(i + 1))}
+    assert written == [2, 4, 6, 11, 13, 15]  # the fourth batch writes all five cells as one run
+
+
 def test_streaming_daily_totals_resume_after_stop(spark, scratch):
     rows = [_row(0, 100 if i % 2 else 3000, "Lower", None if i % 5 == 0 else i, -24 * (i % 20), i) for i in range(60)]
     df = spark.createDataFrame(rows, SCHEMA)
