@@ -7,9 +7,11 @@ A border phrase that turns out frequent joins the proposals, and another pass
 counts what it makes countable, until no border phrase is frequent.  As every part
 of a frequent phrase is frequent too, none can be missed, whatever the sample held.
 
-These passes count phrases by their hash and remember proposals as a bitmap of fixed
-size.  Phrases that share a bit or a hash only cost a count that was not needed, because
-a last pass counts what was found frequent by its words.
+A phrase is counted under two 64-bit hashes, that of all its words but the last and that
+of the last one.  Proposals are remembered as a bitmap of fixed size; phrases that share a
+bit only cost a count that was not needed.  The sample also spells the frequent words; only
+words that it lacks are looked up in all texts.  A frequent phrase gets its spelling by joins,
+as it is a shorter frequent phrase and a word.
 
 A phrase lies within a piece of text between punctuation marks or line breaks.
 A-Z are lower-cased, NULL texts are empty and a NULL language is ``und``.  An empty
@@ -19,25 +21,26 @@ table gives no rows, and repeated rows count as often as they occur.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from flashframe.llm.textbytes import LOWER, Texts, mix, text_slices, word_bounds, word_hashes
 from flashframe.operators.ordering import top_n_per_group
 from flashframe.sources.sinks import stored
 
 FILTER_BITS = 26
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _LONG_PIECE = 256  # bytes
 _BUCKET_BITS = 1 << 15  # bits in one bitmap that Spark builds
-_HELD_BYTES = 64 << 20  # of phrases that a task counts before it hands them on
+_HELD_BYTES = 16 << 20  # of phrases that a task counts before it hands them on
 _BREAKS = np.zeros(256, dtype=bool)
 _BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 _SEPARATORS = _BREAKS.copy()
@@ -92,20 +95,43 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
 
+def _phrase_hashes(before: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hashes of phrases from those of all their words but the last, and of the last ones."""
+    return mix(before * np.uint64(0x9E3779B97F4A7C15) + last)
+
+
+@F.pandas_udf(LongType())
+def _phrase_key(before: pd.Series, last: pd.Series) -> pd.Series:
+    hashes = _phrase_hashes(before.to_numpy().view(np.uint64), last.to_numpy().view(np.uint64))
+    return pd.Series(hashes.view(np.int64))
+
+
+def _spelling_hashes(spelling: pa.Array) -> np.ndarray:
+    edges = np.frombuffer(spelling.buffers()[1], np.int32)[: len(spelling) + 1].astype(np.int64)
+    return word_hashes(np.frombuffer(spelling.buffers()[2] or b"", np.uint8), edges[:-1], edges[1:])
+
+
 def _countable(
     words: Words, langs: pa.Array, longest: int, proposed: np.ndarray, earlier: np.ndarray | None
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """The different phrases of each length whose parts are all ``proposed``, without those that
     ``earlier`` proposals had made countable before.
 
-    For each length: where each phrase stands first, its hash and its number of places.
+    For each length: the hash of each phrase without its last word (of its language if that
+    leaves none), the hash of the last word, and the phrase's number of places.  Length 0
+    stands for all words of a language, whose hash comes last.
     """
     word, spelling, piece, lang = words
-    edges = np.frombuffer(spelling.buffers()[1], np.int32)[: len(spelling) + 1].astype(np.int64)
-    word_hash = word_hashes(np.frombuffer(spelling.buffers()[2] or b"", np.uint8), edges[:-1], edges[1:])
+    word_hash = _spelling_hashes(spelling)
     at = np.arange(len(word))  # where a phrase of the current length starts
+    last = word
     key = lang * len(spelling) + word
-    hashes = mix(_text_hashes(langs)[lang] + word_hash[word])
+    lang_hash = _text_hashes(langs)
+    before = lang_hash[lang]
+    if earlier is None:
+        totals = np.bincount(lang, minlength=len(langs))
+        there = np.flatnonzero(totals)
+        yield 0, np.zeros(len(there), np.uint64), lang_hash[there], totals[there]
     counted_before = np.full(len(word), earlier is not None)
     for size in range(1, longest + 1):
         if not len(at):
@@ -114,11 +140,13 @@ def _countable(
         first = np.empty(len(unique), dtype=np.int64)
         first[ids[::-1]] = np.arange(len(ids))[::-1]
         new = np.flatnonzero(~counted_before[first])
-        yield size, at[first[new]], hashes[first[new]], np.bincount(ids, minlength=len(unique))[new]
+        first_before, first_last = before[first], word_hash[last[first]]
+        yield size, first_before[new], first_last[new], np.bincount(ids, minlength=len(unique))[new]
         if size == longest:
             return
         # A longer phrase counts where both this phrase and its right neighbour are proposed.
-        slots = _slots(hashes[first])
+        hashes = _phrase_hashes(first_before, first_last)
+        slots = _slots(hashes)
         known = _is_set(proposed, slots)[ids]
         known_before = counted_before & _is_set(earlier, slots)[ids] if earlier is not None else counted_before
         pairs = np.flatnonzero((at[1:] == at[:-1] + 1) & known[1:] & known[:-1])
@@ -126,7 +154,7 @@ def _countable(
         counted_before = known_before[pairs] & known_before[pairs + 1]
         last = word[at[pairs] + size]
         key = ids[pairs].astype(np.int64) * len(spelling) + last
-        hashes = mix(hashes[pairs] * np.uint64(0x9E3779B97F4A7C15) + word_hash[last])
+        before = hashes[ids[pairs]]
         at = at[pairs]
 
 
@@ -154,18 +182,17 @@ def _map_words(
 
 
 def _count(docs: DataFrame, longest: int, proposed: np.ndarray, earlier: np.ndarray | None) -> DataFrame:
-    """``key`` and total ``n`` of the phrases that ``proposed`` makes countable.
-
-    The key is a phrase's hash, its lowest bit telling whether the phrase has ``longest`` words.
-    """
+    """Total ``n`` of the phrases that ``proposed`` makes countable, by their ``n_words`` and the
+    hashes of the words ``before`` the last and of the ``last`` one."""
     shared = docs.sparkSession.sparkContext.broadcast((proposed, earlier))
 
     def count(words: Words, langs: pa.Array) -> Iterator[list[pa.Array]]:
-        for size, _, hashes, n in _countable(words, langs, longest, *shared.value):
-            key = (hashes & ~np.uint64(1)) | np.uint64(size == longest)
-            yield [pa.array(key.view(np.int64)), pa.array(n)]
+        for size, before, last, n in _countable(words, langs, longest, *shared.value):
+            n_words = pa.array(np.full(len(n), size, np.int32))
+            yield [pa.array(before.view(np.int64)), pa.array(last.view(np.int64)), n_words, pa.array(n)]
 
-    return _map_words(docs, "key long, n long", count).groupBy("key").agg(F.sum("n").alias("n"))
+    rows = _map_words(docs, "before long, last long, n_words int, n long", count)
+    return rows.groupBy("before", "last", "n_words").agg(F.sum("n").alias("n"))
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,30 +215,53 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 held, summed = [], 0
     if held:
         yield from total().to_batches()
+    held = []
+    pa.default_memory_pool().release_unused()  # Spark keeps the Python process for later tasks
 
 
-def _count_by_name(docs: DataFrame, longest: int, frequent: np.ndarray) -> DataFrame:
-    """``lang``, ``n_words``, ``phrase`` and total ``n`` of the phrases in ``frequent``, and of all
-    words of a language as the empty phrase."""
+def _spelled(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """``hash`` and ``text`` of each language (``n_words`` 0) and of each word that is ``frequent`` in one (1)."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
-    def count(words: Words, langs: pa.Array) -> Iterator[list[pa.Array]]:
-        def row(size: int, lang: np.ndarray, phrases: pa.Array, n: np.ndarray) -> list[pa.Array]:
-            return [langs.take(pa.array(lang)), pa.array(np.full(len(n), size, np.int32)), phrases, pa.array(n)]
-
-        totals = np.bincount(words.lang, minlength=len(langs))
-        there = np.flatnonzero(totals)
-        yield row(0, there, pa.array([""] * len(there), pa.string()), totals[there])
-        for size, places, hashes, n in _countable(words, langs, longest, shared.value, None):
-            found = _is_set(shared.value, _slots(hashes))
-            at = places[found]
-            parts = [words.spelling.take(pa.array(words.word[at + k])) for k in range(size)]
-            phrases = pc.binary_join_element_wise(*parts, " ") if size > 1 else parts[0]
-            yield row(size, words.lang[at], phrases, n[found])
-
-    schema = "lang string, n_words int, phrase string, n long"
-    rows = _map_words(docs, schema, count, _add_up)
-    return rows.groupBy("lang", "n_words", "phrase").agg(F.sum("n").alias("n"))
+    def spell(words: Words, langs: pa.Array) -> Iterator[list[pa.Array]]:
+        def rows(n_words: int, hashes: np.ndarray, texts: pa.Array) -> list[pa.Array]:
+            sizes, n = np.full(len(hashes), n_words, np.int32), np.ones(len(hashes), np.int64)
+            return [pa.array(sizes), pa.array(hashes.view(np.int64)), texts, pa.array(n)]
+
+        lang_hash, word_hash = _text_hashes(langs), _spelling_hashes(words.spelling)
+        yield rows(0, lang_hash, langs)
+        lang, word = np.divmod(pd.unique(words.lang * len(word_hash) + words.word), max(1, len(word_hash)))
+        word = np.unique(word[_is_set(shared.value, _slots(_phrase_hashes(lang_hash[lang], word_hash[word])))])
+        yield rows(1, word_hash[word], words.spelling.take(pa.array(word)))
+
+    return _map_words(docs, "n_words int, hash long, text string, n long", spell, _add_up).drop("n").distinct()
+
+
+def _spelling(counts: DataFrame, sample: DataFrame, docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """What :func:`_spelled` gives for all words in ``counts``: from the ``sample``, and from ``docs`` what it lacks."""
+    spelled = stored(_spelled(sample, frequent), "phrases")
+    known = spelled.where("n_words = 1").select(F.col("hash").alias("last"))
+    lacking = _bitmap(counts.where("n_words = 1").join(known, "last", "left_anti"))
+    if lacking.any():
+        spelled = stored(spelled.unionAll(_spelled(docs, lacking)).distinct(), "phrases")
+    return spelled
+
+
+def _named(counts: DataFrame, spelled: DataFrame, longest: int) -> DataFrame:
+    """``counts`` of all frequent phrases, and of all words of a language as the empty phrase, with
+    their ``lang`` and ``phrase`` in place of hashes."""
+    columns = ["lang", "n_words", "phrase", "n"]
+    langs = spelled.where("n_words = 0").select(F.col("hash").alias("last"), F.col("text").alias("lang"))
+    words = spelled.where("n_words = 1").select(F.col("hash").alias("last"), F.col("text").alias("word"))
+    named = counts.where("n_words = 0").join(langs, "last").withColumn("phrase", F.lit("")).select(columns)
+    shorter = langs.select(F.col("last").alias("before"), "lang", F.lit(None).cast("string").alias("start"))
+    for size in range(1, longest + 1):
+        phrases = counts.where(F.col("n_words") == size).join(shorter, "before").join(words, "last")
+        phrases = phrases.withColumn("phrase", F.concat_ws(" ", "start", "word")).select(*columns, "key")
+        phrases = stored(phrases, "phrases")
+        named = named.unionAll(phrases.select(columns))
+        shorter = phrases.select(F.col("key").alias("before"), "lang", F.col("phrase").alias("start"))
+    return named
 
 
 def _bitmap(keys: DataFrame) -> np.ndarray:
@@ -221,23 +271,26 @@ def _bitmap(keys: DataFrame) -> np.ndarray:
         F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")
     )
     bits = np.zeros((1 << FILTER_BITS) >> 3, dtype=np.uint8)
-    for bucket, part in parts.toLocalIterator():
+    for bucket, part in parts.collect():  # one job, where an iterator runs one for each partition
         start = (bucket - 1) * _BUCKET_BITS >> 3
         bits[start : start + len(part)] = np.frombuffer(part, np.uint8)
     return bits
 
 
-def _close(docs: DataFrame, least: int, longest: int, proposed: np.ndarray) -> np.ndarray:
-    """A bitmap of every phrase of ``docs`` with a count of ``least`` or more."""
+def _close(docs: DataFrame, least: int, longest: int, proposed: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+    """Counts of every phrase of ``docs`` that occurs ``least`` times or more, each with its ``key``, and
+    a bitmap of those that can be part of a longer one."""
+    found = []
     frequent = np.zeros_like(proposed)
     earlier = None
     while True:
-        counts = stored(_count(docs, longest, proposed, earlier).where(F.col("n") >= least), "phrases")
-        frequent |= _bitmap(counts)
-        more = _bitmap(counts.where("key & 1 = 0")) & ~proposed
-        if not more.any():
-            return frequent
-        earlier, proposed = proposed, proposed | more
+        counts = _count(docs, longest, proposed, earlier).where((F.col("n") >= least) | (F.col("n_words") == 0))
+        found.append(stored(counts, "phrases").withColumn("key", _phrase_key("before", "last")))
+        parts = _bitmap(found[-1].where(F.col("n_words").between(1, longest - 1)))
+        frequent |= parts
+        if not (parts & ~proposed).any():
+            return reduce(DataFrame.unionAll, found), frequent
+        earlier, proposed = proposed, proposed | parts
 
 
 def _some_pieces(docs: DataFrame, share: float, seed: int) -> DataFrame:
@@ -282,9 +335,10 @@ def frequent_phrases(
     none = np.zeros((1 << FILTER_BITS) >> 3, dtype=np.uint8)
     # So low that a frequent phrase is rarely missed: each pass for missed ones reads all texts again.
     likely = max(2, int(expected - 3.5 * expected**0.5))
-    proposed = _close(stored(_some_pieces(texts, sample, seed), "phrase-sample"), likely, longest, none)
-    frequent = _close(texts, least, longest, proposed)
-    return stored(_count_by_name(texts, longest, frequent).where((F.col("n") >= least) | (F.col("n_words") == 0)), "phrases")
+    some = stored(_some_pieces(texts, sample, seed), "phrase-sample")
+    _, proposed = _close(some, likely, longest, none)
+    counts, frequent = _close(texts, least, longest, proposed)
+    return _named(counts, _spelling(counts, some, texts, frequent), longest)
 
 
 def _part(first: Column | int, n_words: Column | int) -> Column:

@@ -82,6 +82,24 @@ def test_collocations_equal_plain_scores(spark, rows):
     assert {tuple(r) for r in found.collect()} == plain_collocations(plain_counts(rows, 5), 12, 30)
 
 
+def test_number_of_jobs_does_not_follow_the_partitions(spark, rows):
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    jobs = {}
+    try:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        for partitions in (2, 40):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            spark.sparkContext.setJobGroup(f"phrases-{partitions}", "phrases")
+            frequent_phrases(docs, least=12, longest=2, sample=1.0).count()
+            jobs[partitions] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"phrases-{partitions}"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert 0 < jobs[40] < jobs[2] + 20
+
+
 def test_scores_stay_exact_beyond_64_bits(spark):
     n, left, right, both = 9 * 10**17 + 7, 10**15 + 3, 10**14 + 9, 99_999_999_999_989
     rows = [("en", 0, "", n), ("en", 1, "a", left), ("en", 1, "b", right), ("en", 2, "a b", both)]
