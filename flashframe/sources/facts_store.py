fbc_fact_upsert: read each batch twice, not five times

Symptom: Merging six batches of a 2.6 M row table read 88.3 M rows.
Evidence: Each batch was scanned for the rows set aside, for the merge, and three more times for the list of conditions it touches; readers also opened runs that a later run had replaced.
Fix: The write of a batch's cells now reports its conditions, the ledger alone tells whether stored cells are due, and only folders of runs in use are listed and read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1193 -> 1028 s, shuffle 4.25 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 13.44 -> 8.27 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4184 -> 3604 s, shuffle 25.18 -> 25.16 GB, spill 0.00 -> 0.00 GB, read 80.38 -> 49.45 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1210 -> 987 s, shuffle 4.25 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 13.42 -> 8.25 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -9,17 +9,19 @@
   newest reading winning.  Its cells go to a folder of their own, a run.  Only
   conditions (WECyc, DR) that the batch touches and that have ``MOST_RUNS`` runs
   with it are read and written again, as one run; :func:`current` merges the few
-  others.  A ledger records the runs of each condition.  A batch in the ledger is
-  skipped, and a merge interrupted before its ledger rows is simply redone.
+  others.  A ledger records the runs of each condition, so runs that were merged into
+  a later one are not even listed.  A batch in the ledger is skipped, and a merge
+  interrupted before its ledger rows is simply redone.
 * :func:`cell_history` tells what each cell's count was from when until when.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -96,22 +98,30 @@ def _ledger(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], LEDGER_SCHEMA)
 
 
-def _live_runs(ledger: DataFrame) -> DataFrame:
-    """The runs that make up each condition: its last whole one and those after it."""
+def _live_runs(ledger: DataFrame) -> list[Row]:
+    """The runs that make up each condition: its last whole one and those after it.
+
+    These are fewer than ``MOST_RUNS`` rows per condition, each of which is a folder.
+    """
     # Ledgers without the column are from stores that wrote whole runs only.
     whole = F.coalesce("whole", F.lit(True))
     runs = ledger.where(F.col("WECyc").isNotNull())
     last = runs.groupBy(*PARTITION_COLUMNS).agg(F.max(F.when(whole, F.col("version"))).alias("since"))
-    return runs.join(last, list(PARTITION_COLUMNS)).where("since is null or version >= since").select("run", *PARTITION_COLUMNS)
+    live = runs.join(last, list(PARTITION_COLUMNS)).where("since is null or version >= since")
+    return live.select("run", *PARTITION_COLUMNS).collect()
 
 
-def _stored_cells(spark: SparkSession, root: str, runs: DataFrame, facts_schema: StructType) -> DataFrame:
+def _stored_cells(spark: SparkSession, root: str, runs: list[Row], facts_schema: StructType) -> DataFrame:
     types = {f.name: f.dataType for f in facts_schema.fields}
     schema = StructType()
     for name in FACT_COLUMNS:
         schema = schema.add(name, types[name])
-    stored = spark.read.schema(schema.add("n_rows", "long").add("run", "string")).parquet(f"{root}/cells")
-    return stored.join(runs, ["run", *PARTITION_COLUMNS], "left_semi").select(*FACT_COLUMNS, "n_rows")
+    cells = f"{root}/cells"
+    # Without any run the join drops all rows, whichever folder is read.
+    folders = [f"{cells}/run={run}" for run in sorted({r.run for r in runs})] or [cells]
+    stored = spark.read.schema(schema.add("n_rows", "long").add("run", "string")).option("basePath", cells).parquet(*folders)
+    wanted = F.broadcast(spark.createDataFrame(runs, "run string, WECyc long, DR long"))
+    return stored.join(wanted, ["run", *PARTITION_COLUMNS], "left_semi").select(*FACT_COLUMNS, "n_rows")
 
 
 def current(spark: SparkSession, root: str, facts_schema: StructType) -> DataFrame | None:
@@ -142,28 +152,26 @@ def upsert_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: str
         keyed = keyed & F.col("FBC").isNotNull()
     batch.where(~keyed).write.mode("overwrite").parquet(f"{root}/aside/batch={batch_id}")
     incoming = batch.where(keyed).select(*FACT_COLUMNS).withColumn("n_rows", F.lit(1).cast("long"))
-    touched = incoming.select(*PARTITION_COLUMNS).distinct()
     live = _live_runs(ledger)
-    full = live.groupBy(*PARTITION_COLUMNS).count().where(F.col("count") >= MOST_RUNS - 1).drop("count")
-    full = full.join(touched, list(PARTITION_COLUMNS), "left_semi")
+    n_runs = Counter((r.WECyc, r.DR) for r in live)
+    full = {condition for condition, n in n_runs.items() if n >= MOST_RUNS - 1}
+    if full:
+        full &= {tuple(r) for r in incoming.select(*PARTITION_COLUMNS).distinct().collect()}
     rows = incoming
-    if not full.isEmpty():
-        prior = _stored_cells(spark, root, live.join(full, list(PARTITION_COLUMNS), "left_semi"), batch.schema)
+    if full:
+        prior = _stored_cells(spark, root, [r for r in live if (r.WECyc, r.DR) in full], batch.schema)
         rows = rows.unionByName(prior)
     run = uuid.uuid4().hex
+    # The write itself tells which conditions it had, so the batch is not read again for them.
+    written = Observation()
+    condition = F.struct(*[F.col(c).cast("long").alias(c) for c in PARTITION_COLUMNS])
     merged_rows = _collapse(rows, each_reading).hint("rebalance", *PARTITION_COLUMNS)
+    merged_rows = merged_rows.observe(written, F.collect_set(condition).alias("conditions"))
     write_partitioned(merged_rows, f"{root}/cells/run={run}", PARTITION_COLUMNS, mode="append")
-    entry = spark.range(1).select(
-        F.lit(batch_id).alias("batch_id"), F.lit((last or 0) + 1).cast("long").alias("version"), F.lit(run).alias("run")
-    )
-    conditions = (
-        touched.select(*[F.col(c).cast("long") for c in PARTITION_COLUMNS], F.lit(run).alias("run"))
-        .join(full.withColumn("full", F.lit(True)), list(PARTITION_COLUMNS), "left")
-        .withColumns({"whole": F.col("full").isNotNull(), "each_reading": F.lit(each_reading)})
-    )
-    entry.join(conditions, "run", "left").select(
-        "batch_id", "version", "run", *PARTITION_COLUMNS, "whole", "each_reading"
-    ).coalesce(1).write.mode("append").parquet(f"{root}/ledger")
+    entry = (batch_id, (last or 0) + 1, run)
+    entries = [(*entry, c.WECyc, c.DR, (c.WECyc, c.DR) in full, each_reading) for c in written.get["conditions"]]
+    ledger_rows = spark.createDataFrame(entries or [(*entry, None, None, None, None)], LEDGER_SCHEMA)
+    ledger_rows.coalesce(1).write.mode("append").parquet(f"{root}/ledger")
     return True
 
 

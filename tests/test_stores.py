@@ -128,6 +128,48 @@ def test_upsert_writes_stored_cells_again_only_now_and_then(spark, scratch):
     assert written == [2, 4, 6, 11, 13, 15]  # the fourth batch writes all five cells as one run
 
 
+def test_upsert_reads_a_batch_once_for_the_rows_aside_and_once_to_merge(spark, scratch):
+    root = os.path.join(scratch, "store")
+    seen = spark.sparkContext.accumulator(0)
+
+    def read(row):
+        seen.add(1)
+        return row
+
+    reads = []
+    for i in range(5):
+        rows = [_row(0, 100, "Lower", i, i, i), _row(3, 100, "Top", i, i, i), _row(3, 100, None, i, i, i)]
+        before = seen.value
+        assert upsert_batch(spark, root, spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(read), SCHEMA), f"b{i}")
+        reads.append((seen.value - before) / len(rows))
+    assert reads == [2, 2, 2, 3, 2]  # the fourth also looks for conditions whose stored cells are due
+
+
+def test_cells_merged_into_a_later_run_are_not_read(spark, scratch):
+    root = os.path.join(scratch, "store")
+    runs = []
+    for i in range(5):
+        batch = spark.createDataFrame([_row(0, 100, "Lower", i, i, i)], SCHEMA)
+        assert upsert_batch(spark, root, batch, f"b{i}")
+        files = current(spark, root, batch.schema).inputFiles()
+        runs.append(len({f.split("run=")[1].split("/")[0] for f in files if "/cells/" in f}))
+    assert runs == [1, 2, 3, 1, 2]
+
+
+def test_upsert_of_batches_without_cells_or_conditions(spark, scratch):
+    root = os.path.join(scratch, "store")
+    empty = spark.createDataFrame([], SCHEMA)
+    unkeyed = spark.createDataFrame([_row(0, 100, None, 1, 0, 1)], SCHEMA)
+    assert upsert_batch(spark, root, empty, "empty") and upsert_batch(spark, root, unkeyed, "unkeyed")
+    assert not upsert_batch(spark, root, empty, "empty")
+    assert current(spark, root, empty.schema) is None
+    assert upsert_batch(spark, root, spark.createDataFrame([_row(None, 100, "Top", 1, 0, 1)], SCHEMA), "no DR")
+    assert current(spark, root, empty.schema).collect() == []
+    mixed = spark.createDataFrame([_row(0, None, "Top", 2, 0, 1), _row(0, 100, "Top", 3, 0, 1)], SCHEMA)
+    assert upsert_batch(spark, root, mixed, "mixed")
+    assert [(r.DR, r.WECyc, r.FBC) for r in current(spark, root, empty.schema).collect()] == [(0, 100, 3)]
+
+
 def test_streaming_daily_totals_resume_after_stop(spark, scratch):
     rows = [_row(0, 100 if i % 2 else 3000, "Lower", None if i % 5 == 0 else i, -24 * (i % 20), i) for i in range(60)]
     df = spark.createDataFrame(rows, SCHEMA)
