fbc_cell_history: shuffle and sort stored readings once

Symptom: A history over three loads read its input sixteen times, and then shuffled and sorted all stored readings twice.
Evidence: Each load was scanned five times. The merged readings were dealt by cell and time to drop repeats, then again by cell for the versions.
Fix: Stored readings are dealt by cell before repeats are dropped, and keep that order for the versions. The scans went with the preceding change to the shared store.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1217 -> 924 s, shuffle 4.16 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 7.04 -> 4.25 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 4657 -> 3602 s, shuffle 25.03 -> 19.19 GB, spill 0.00 -> 0.00 GB, read 42.15 -> 25.41 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 403 -> 268 MB; with hot keys, at 1 GB of input CPU 1241 -> 969 s, shuffle 4.15 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 7.03 -> 4.24 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -77,12 +77,13 @@ def _winner() -> F.Column:
 def _collapse(rows: DataFrame, each_reading: bool) -> DataFrame:
     """One row per cell (and time of measurement, if ``each_reading``): the winner's values and
     the number of rows seen."""
-    key = [*FACT_CELL_KEY, F.col("measured_at").alias("_at")] if each_reading else FACT_CELL_KEY
+    key = [*FACT_CELL_KEY, "measured_at"] if each_reading else FACT_CELL_KEY
     agg = rows.groupBy(*key).agg(_winner().alias("w"), F.sum("n_rows").alias("n_rows"))
     return agg.select(
         *FACT_CELL_KEY,
         F.col("w.f").alias("FBC"),
-        F.col("w.m").alias("measured_at"),
+        # As a grouping column it keeps the order of rows that the aggregate leaves.
+        "measured_at" if each_reading else F.col("w.m").alias("measured_at"),
         F.col("w.l").alias("loaded_at"),
         F.col("n_rows").cast("long"),
     )
@@ -132,7 +133,12 @@ def current(spark: SparkSession, root: str, facts_schema: StructType) -> DataFra
         return None
     cells = _stored_cells(spark, root, _live_runs(ledger), facts_schema)
     # Where no run tells, each is whole, and its rows differ in cell and time.
-    return _collapse(cells, each_reading is not False).select(*FACT_COLUMNS, "n_rows")
+    each_reading = each_reading is not False
+    if each_reading:
+        # Runs hold few readings in common, so aggregating before the shuffle saves nothing, and
+        # with a cell's readings in one place its history needs no other shuffle or sort.
+        cells = cells.repartition(*FACT_CELL_KEY)
+    return _collapse(cells, each_reading).select(*FACT_COLUMNS, "n_rows")
 
 
 def upsert_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: str, each_reading: bool = False) -> bool:

@@ -102,6 +102,17 @@ def test_late_readings_split_and_join_versions(spark, scratch):
         assert [(*h, r.FBC, r.n_readings) for h, r in zip(hours, got)] == versions
 
 
+def test_cell_history_shuffles_and_sorts_stored_readings_once(spark, scratch, capsys):
+    root = os.path.join(scratch, "store")
+    batch = spark.createDataFrame([_row(0, 100, "Top", 5, 0, 1), _row(0, 100, "Top", 5, 10, 11)], SCHEMA)
+    assert upsert_batch(spark, root, batch, "b", each_reading=True)
+    capsys.readouterr()
+    cell_history(current(spark, root, batch.schema)).explain()
+    plan = capsys.readouterr().out.splitlines()
+    assert len([line for line in plan if " Exchange " in line]) == 1
+    assert len([line for line in plan if " Sort [" in line]) == 1
+
+
 def test_upsert_leaves_other_conditions_alone(spark, scratch):
     root = os.path.join(scratch, "store")
 
