interpolate_linear: fill gaps across buckets without joining the rows

Symptom: Filling gaps in 2.6 M facts shuffled 587 MB.
Evidence: All rows were dealt by bucket and key for the windows, then dealt and sorted again for a join with the counted values that lie in other buckets.
Fix: Those few values now go to the buckets that need them as context rows, at most two per key and bucket, so one shuffle of the rows is enough and nothing is broadcast for it.
Effect: at 1 GB of input CPU 606 -> 551 s, shuffle 5.86 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 470 -> 436 MB; at 6 GB of input CPU 2418 -> 2162 s, shuffle 35.19 -> 23.17 GB, spill 0.31 -> 0.04 GB, read 3.47 -> 3.47 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 1342 -> 1074 MB; with hot keys, at 1 GB of input CPU 622 -> 590 s, shuffle 5.86 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 537 -> 436 MB.

@@ -138,41 +138,47 @@ def interpolate_by_position(
 
     The nearest counted rows are found inside each (bucket, key) window
     partition with running frames only (the "next" one over descending
-    positions); a per-(key, bucket) summary carries the last counted row of
-    earlier buckets and the first of later ones.
+    positions).  Where a key goes on in other buckets, its last counted row
+    before a bucket and its first one after it are sent there as context rows,
+    at most two per (key, bucket), so the rows themselves need no join.
     """
     cols = df.columns
     nb = _position_buckets(df, keys, order, bucket_rows)
     known = F.when(F.col(value_col).isNotNull(), F.struct(F.col("_pos").alias("p"), F.col(value_col).alias("v")))
-    part = Window.partitionBy("_b", *keys)
-    back = part.orderBy(F.col("_pos").asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ahead = part.orderBy(F.col("_pos").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = nb.withColumns({"_k0": F.last(known, True).over(back), "_k1": F.last(known, True).over(ahead)})
-
     summary = nb.groupBy(*keys, "_b").agg(F.max(known).alias("_last"), F.min(known).alias("_first"))
     per_key = Window.partitionBy(*keys)
     earlier = per_key.orderBy(F.col("_b").asc()).rowsBetween(Window.unboundedPreceding, -1)
     later = per_key.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(
-        *[F.col(k).alias(f"_ck_{k}") for k in keys],
-        F.col("_b").alias("_cb"),
-        F.last("_last", True).over(earlier).alias("_c0"),
-        F.last("_first", True).over(later).alias("_c1"),
+    nearest = F.array(F.last("_last", True).over(earlier), F.last("_first", True).over(later))
+    context = (
+        summary.select(*keys, "_b", nearest.alias("_nearest"))
+        .select(*keys, "_b", F.explode("_nearest").alias("_k"))
+        .where(F.col("_k").isNotNull())
+        .select(*keys, "_b", F.col("_k.p").alias("_pos"), F.col("_k.v").alias(value_col))
     )
-    same = [F.col(k).eqNullSafe(F.col(f"_ck_{k}")) for k in keys] + [F.col("_b") == F.col("_cb")]
-    joined = local.join(carry, same, "left")
 
-    k0 = F.coalesce(F.col("_k0"), F.col("_c0"))
-    k1 = F.coalesce(F.col("_k1"), F.col("_c1"))
-    v0, v1 = k0["v"].cast("double"), k1["v"].cast("double")
-    p0, p1, pp = k0["p"], k1["p"], F.col("_pos")
+    part = Window.partitionBy("_b", *keys)
+    back = part.orderBy(F.col("_pos").asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ahead = part.orderBy(F.col("_pos").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted_pos = F.when(F.col(value_col).isNotNull(), F.col("_pos"))
+    filled = nb.unionByName(context, allowMissingColumns=True).withColumns(
+        {
+            "_p0": F.last(counted_pos, True).over(back),
+            "_v0": F.last(value_col, True).over(back).cast("double"),
+            "_p1": F.last(counted_pos, True).over(ahead),
+            "_v1": F.last(value_col, True).over(ahead).cast("double"),
+        }
+    )
+    v0, v1, p0, p1 = (F.col(c) for c in ("_v0", "_v1", "_p0", "_p1"))
     value = (
         F.when(F.col(value_col).isNotNull(), F.col(value_col).cast("double"))
-        .when(k0.isNull(), F.lit(None).cast("double"))
-        .when(k1.isNull(), v0)
-        .otherwise(v0 + (v1 - v0) * (pp - p0).cast("double") / (p1 - p0).cast("double"))
+        .when(p0.isNull(), F.lit(None).cast("double"))
+        .when(p1.isNull(), v0)
+        .otherwise(v0 + (v1 - v0) * (F.col("_pos") - p0).cast("double") / (p1 - p0).cast("double"))
     )
-    return joined.select(*cols, value.alias(out_col))
+    # A context row's position lies in another bucket.
+    own = filled.where(F.expr(f"_pos div {int(bucket_rows)}") == F.col("_b"))
+    return own.select(*cols, value.alias(out_col))
 
 
 def cycle_position(

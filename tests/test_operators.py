@@ -117,6 +117,15 @@ def test_bucketed_interpolation_matches_per_key_positions(spark, bucket_rows):
         assert g[:3] == w[:3] and (g[3] is None) == (w[3] is None) and (g[3] is None or abs(g[3] - w[3]) < 1e-9)
 
 
+def test_interpolated_rows_are_not_joined_to_what_other_buckets_hold(spark, capsys):
+    order = ordering.order_spec(["t", "v"])
+    got = windows.interpolate_by_position(_positional_rows(spark), ["k"], order, "v", "f", bucket_rows=7)
+    capsys.readouterr()
+    got.explain()
+    plan = capsys.readouterr().out
+    assert "Window" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
 @pytest.mark.parametrize("bucket_rows", [1, 2, 5, 1 << 20])
 def test_bucketed_trailing_mean_matches_plain_window(spark, bucket_rows):
     df = _positional_rows(spark)
